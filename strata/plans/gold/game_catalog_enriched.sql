@@ -1,0 +1,43 @@
+-- One row per game with named type, status, genres, themes, platforms, modes, perspectives.
+WITH g AS (SELECT * FROM games QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) = 1),
+p AS (SELECT * FROM platforms QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) = 1),
+lk AS (SELECT * FROM lookups QUALIFY row_number() OVER (PARTITION BY entity, id ORDER BY updated_at DESC) = 1),
+entries AS (
+  SELECT id AS game_id, 'genres' AS kind, unnest(genres) AS ref FROM g
+  UNION ALL SELECT id, 'themes', unnest(themes) FROM g
+  UNION ALL SELECT id, 'game_modes', unnest(game_modes) FROM g
+  UNION ALL SELECT id, 'player_perspectives', unnest(player_perspectives) FROM g
+  UNION ALL SELECT id, 'platforms', unnest(platforms) FROM g),
+dim AS (
+  SELECT entity AS kind, id AS ref, name FROM lk
+  WHERE entity IN ('genres', 'themes', 'game_modes', 'player_perspectives')
+  UNION ALL SELECT 'platforms', id, name FROM p),
+named AS (
+  SELECT game_id,
+         list_sort(list(DISTINCT name) FILTER (WHERE kind = 'genres' AND name IS NOT NULL)) AS genres,
+         list_sort(list(DISTINCT name) FILTER (WHERE kind = 'themes' AND name IS NOT NULL)) AS themes,
+         list_sort(list(DISTINCT name) FILTER (WHERE kind = 'platforms' AND name IS NOT NULL)) AS platforms,
+         list_sort(list(DISTINCT name) FILTER (WHERE kind = 'game_modes' AND name IS NOT NULL)) AS game_modes,
+         list_sort(list(DISTINCT name) FILTER (WHERE kind = 'player_perspectives' AND name IS NOT NULL)) AS player_perspectives
+  FROM entries JOIN dim USING (kind, ref)
+  GROUP BY game_id)
+SELECT g.id, g.id AS game_id, g.name AS game_name, g.slug, g.summary, g.storyline,
+       gt.name AS game_type, gs.name AS game_status,
+       make_timestamp(g.first_release_date * 1000000) AS first_release_date,
+       g.rating AS user_rating, g.rating_count AS user_rating_count,
+       g.aggregated_rating AS critic_rating, g.aggregated_rating_count AS critic_rating_count,
+       g.total_rating, g.total_rating_count, g.hypes,
+       coalesce(named.genres, []::VARCHAR[]) AS genres,
+       coalesce(named.themes, []::VARCHAR[]) AS themes,
+       coalesce(named.platforms, []::VARCHAR[]) AS platforms,
+       coalesce(named.game_modes, []::VARCHAR[]) AS game_modes,
+       coalesce(named.player_perspectives, []::VARCHAR[]) AS player_perspectives,
+       CAST(coalesce(len(g.dlcs), 0) AS BIGINT) AS dlc_count,
+       CAST(coalesce(len(g.expansions), 0) AS BIGINT) AS expansion_count,
+       CAST(coalesce(len(g.remakes), 0) AS BIGINT) AS remake_count,
+       CAST(coalesce(len(g.remasters), 0) AS BIGINT) AS remaster_count,
+       g.url AS catalog_url
+FROM g
+LEFT JOIN (SELECT id, name FROM lk WHERE entity = 'game_types') gt ON gt.id = g.game_type
+LEFT JOIN (SELECT id, name FROM lk WHERE entity = 'game_statuses') gs ON gs.id = g.game_status
+LEFT JOIN named ON named.game_id = g.id

@@ -1,0 +1,20 @@
+-- Per known game with language rows: distinct languages overall and per type, with a tier.
+WITH ls AS (SELECT * FROM language_supports QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) = 1),
+g AS (SELECT * FROM games QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) = 1),
+lk AS (SELECT * FROM lookups QUALIFY row_number() OVER (PARTITION BY entity, id ORDER BY updated_at DESC) = 1),
+t AS (SELECT id, name FROM lk WHERE entity = 'language_support_types'),
+per_game AS (
+  SELECT g.id AS game_id, g.name AS game_name, g.total_rating, g.total_rating_count,
+         count(DISTINCT ls.language) AS total_languages,
+         count(DISTINCT CASE WHEN t.name = 'Audio' THEN ls.language END) AS audio_languages,
+         count(DISTINCT CASE WHEN t.name = 'Subtitles' THEN ls.language END) AS subtitle_languages,
+         count(DISTINCT CASE WHEN t.name = 'Interface' THEN ls.language END) AS interface_languages
+  FROM ls JOIN g ON g.id = ls.game LEFT JOIN t ON t.id = ls.language_support_type
+  GROUP BY g.id, g.name, g.total_rating, g.total_rating_count)
+SELECT game_id AS id, game_id, game_name, total_rating, total_rating_count, total_languages,
+       audio_languages, subtitle_languages, interface_languages,
+       CASE WHEN total_languages >= 15 THEN 'Extensive (15+)'
+            WHEN total_languages >= 8 THEN 'Broad (8-14)'
+            WHEN total_languages >= 3 THEN 'Moderate (3-7)'
+            ELSE 'Limited (1-2)' END AS localization_tier
+FROM per_game
