@@ -182,14 +182,16 @@ CATALOG_NAMED_ARRAYS = {
 }
 
 
-def game_catalog_enriched_mart(games: DataFrame, lookups: DataFrame, platforms: DataFrame,
-                               game_types: DataFrame, game_statuses: DataFrame) -> DataFrame:
+def game_catalog_enriched_mart(games: DataFrame, named: dict[str, DataFrame],
+                               platforms: DataFrame, game_types: DataFrame,
+                               game_statuses: DataFrame) -> DataFrame:
     """One row per game with named types, statuses, genres, themes, platforms, modes.
 
-    The five id arrays are resolved in a single pass: every (kind, id) entry
-    of a game becomes one row, joined once to a combined dimension of all
-    named kinds, and the five name sets are collected in one aggregate keyed
-    by game.  Lookups ``lookups`` carries ``entity``, ``id``, ``name``.
+    ``named`` maps each of genres, themes, game_modes, player_perspectives to
+    its (id, name) dimension.  The five id arrays are resolved in a single
+    pass: every (kind, id) entry of a game becomes one row, joined once to a
+    combined dimension of all named kinds, and the five name sets are
+    collected in one aggregate keyed by game.
     """
     kinds = list(CATALOG_NAMED_ARRAYS) + ["platforms"]
 
@@ -201,10 +203,10 @@ def game_catalog_enriched_mart(games: DataFrame, lookups: DataFrame, platforms:
         for k in kinds]))
     entries = games.select(F.col("id").alias("game_id"),
                            F.explode(tagged).alias("e")).select("game_id", "e.kind", "e.ref")
-    dim = (lookups.where(F.col("entity").isin(list(CATALOG_NAMED_ARRAYS.values())))
-           .select(F.col("entity").alias("kind"), F.col("id").alias("ref"), "name")
-           .unionByName(platforms.select(F.lit("platforms").alias("kind"),
-                                         F.col("id").alias("ref"), "name")))
+    dim = platforms.select(F.lit("platforms").alias("kind"), F.col("id").alias("ref"), "name")
+    for kind in CATALOG_NAMED_ARRAYS:
+        dim = dim.unionByName(named[kind].select(F.lit(kind).alias("kind"),
+                                                 F.col("id").alias("ref"), "name"))
     named = (entries.join(dim, ["kind", "ref"])
              .groupBy("game_id")
              .agg(*[F.sort_array(F.collect_set(F.when(F.col("kind") == k, F.col("name"))))
@@ -417,37 +419,55 @@ def release_timeline_mart(release_dates: DataFrame, games: DataFrame, platforms:
 # jobs over a landing folder
 # --------------------------------------------------------------------------
 
-def build_marts(cat: Catalog) -> dict[str, DataFrame]:
-    """All ten marts over the current rows of a catalog, keyed by table name."""
-    games, platforms = cat.current("games"), cat.current("platforms")
+def _builders(cat: Catalog) -> dict:
+    games = cat.current
     lk = cat.lookup
     return {
-        "company_scorecard": company_scorecard_mart(
-            cat.current("involved_companies"), games, cat.current("companies"),
+        "company_scorecard": lambda: company_scorecard_mart(
+            cat.current("involved_companies"), games("games"), cat.current("companies"),
             lk("company_statuses"), lk("genres")),
-        "engine_adoption_trends": engine_adoption_trends_mart(games, lk("game_engines"), platforms),
-        "franchise_performance": franchise_performance_mart(cat.current("franchises"), games),
-        "game_catalog_enriched": game_catalog_enriched_mart(
-            games, cat.current("lookups"), platforms, lk("game_types"), lk("game_statuses")),
-        "game_content_scoring": game_content_scoring_mart(
-            games, cat.current("age_ratings"), lk("age_rating_organizations"),
+        "engine_adoption_trends": lambda: engine_adoption_trends_mart(
+            games("games"), lk("game_engines"), cat.current("platforms")),
+        "franchise_performance": lambda: franchise_performance_mart(
+            cat.current("franchises"), games("games")),
+        "game_catalog_enriched": lambda: game_catalog_enriched_mart(
+            games("games"), {kind: lk(entity) for kind, entity in CATALOG_NAMED_ARRAYS.items()},
+            cat.current("platforms"), lk("game_types"), lk("game_statuses")),
+        "game_content_scoring": lambda: game_content_scoring_mart(
+            games("games"), cat.current("age_ratings"), lk("age_rating_organizations"),
             lk("age_rating_categories")),
-        "genre_popularity_analysis": genre_popularity_analysis_mart(
-            games, lk("genres"), cat.current("game_time_to_beats")),
-        "localization_coverage": localization_coverage_mart(
-            cat.current("language_supports"), lk("language_support_types"), games),
-        "multiplayer_insights": multiplayer_insights_mart(
-            cat.current("multiplayer_modes"), games, platforms),
-        "platform_market_share": platform_market_share_mart(
-            platforms, lk("platform_types"), lk("platform_families"), games),
-        "release_timeline": release_timeline_mart(
-            cat.current("release_dates"), games, platforms, lk("regions")),
+        "genre_popularity_analysis": lambda: genre_popularity_analysis_mart(
+            games("games"), lk("genres"), cat.current("game_time_to_beats")),
+        "localization_coverage": lambda: localization_coverage_mart(
+            cat.current("language_supports"), lk("language_support_types"), games("games")),
+        "multiplayer_insights": lambda: multiplayer_insights_mart(
+            cat.current("multiplayer_modes"), games("games"), cat.current("platforms")),
+        "platform_market_share": lambda: platform_market_share_mart(
+            cat.current("platforms"), lk("platform_types"), lk("platform_families"),
+            games("games")),
+        "release_timeline": lambda: release_timeline_mart(
+            cat.current("release_dates"), games("games"), cat.current("platforms"),
+            lk("regions")),
     }
 
 
+def build_mart(cat: Catalog, name: str) -> DataFrame:
+    """One mart over the current rows of a catalog.
+
+    ``cat`` is a landing ``Catalog`` or any object with the same ``current``
+    and ``lookup`` methods, such as a catalog over published silver tables.
+    """
+    return _builders(cat)[name]()
+
+
+def build_marts(cat: Catalog) -> dict[str, DataFrame]:
+    """All ten marts over the current rows of a catalog, keyed by table name."""
+    return {name: build() for name, build in _builders(cat).items()}
+
+
 def _mart_job(name: str):
     def job(spark: SparkSession, root: str) -> DataFrame:
-        return build_marts(Catalog(spark, root))[name]
+        return build_mart(Catalog(spark, root), name)
     job.__name__ = name
     job.__doc__ = f"The {name.replace('_', ' ')} mart over the landing folder ``root``."
     return job

@@ -92,3 +92,21 @@ class Catalog:
     @cached_property
     def platforms(self) -> DataFrame:
         return self.current("platforms")
+
+
+class PublishedCatalog:
+    """Access to published silver tables (already one current row per key).
+
+    Same interface as ``Catalog``: ``current(name)`` reads the silver table
+    ``<root>/<name>``; ``lookup(entity)`` reads the entity's own silver table.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def current(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/{name}")
+
+    def lookup(self, entity: str) -> DataFrame:
+        return self.current(entity).select("id", "name", "description")
