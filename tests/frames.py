@@ -7,6 +7,7 @@ are compared with a tolerance.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 from pathlib import Path
@@ -49,6 +50,10 @@ def _canon(v):
     if isinstance(v, (list, tuple, np.ndarray)):
         items = [_canon(x) for x in list(v)]
         return tuple(sorted(items, key=lambda x: (x is None, str(type(x)), x if x is not None else 0)))
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return pd.Timestamp(v)
+    if isinstance(v, dt.datetime) and not isinstance(v, pd.Timestamp):
+        v = pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
         if v is pd.NaT:
             return None
