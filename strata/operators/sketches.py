@@ -1,0 +1,60 @@
+"""Small-memory summaries: heavy hitters (Misra-Gries).
+
+Distinct counts and quantiles use Spark's own sketches
+(``approx_count_distinct`` is HyperLogLog++, ``percentile_approx`` is a
+Greenwald-Khanna summary), both merged with partial aggregation.  Spark has
+no heavy-hitter aggregate, so ``heavy_hitters`` builds Misra-Gries summaries
+per partition with ``mapInPandas`` and merges them; the merged summary keeps
+at most ``k`` counters and undercounts any key by at most N / (k + 1)
+(Agarwal et al., "Mergeable Summaries", PODS 2012).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows folded into a partition's summary at a time.
+CHUNK_ROWS = 1 << 16
+
+
+def _reduce(counts: pd.Series, k: int) -> pd.Series:
+    """Keep at most k counters: subtract the (k+1)-th largest, drop non-positive."""
+    if len(counts) <= k:
+        return counts
+    cut = counts.nlargest(k + 1).iloc[-1]
+    counts = counts - cut
+    return counts[counts > 0]
+
+
+def _partition_summary(key: str, k: int):
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        for batch in batches:
+            values = batch[key].dropna()
+            for start in range(0, len(values), CHUNK_ROWS):
+                chunk = values.iloc[start:start + CHUNK_ROWS].value_counts()
+                summary = _reduce(summary.add(chunk, fill_value=0).astype("int64"), k)
+        yield pd.DataFrame({key: summary.index.astype("int64"),
+                            "counter": summary.to_numpy(dtype="int64")})
+    return summarise
+
+
+def heavy_hitters(df: DataFrame, key: str, k: int) -> DataFrame:
+    """(key, counter): Misra-Gries counters of the non-NULL values of ``key``.
+
+    ``counter`` <= true count <= ``counter`` + N / (k + 1).  Each partition
+    sends at most ``k`` counters; the merge sums them and applies one more
+    reduction with the (k+1)-th largest merged counter.
+    """
+    partials = df.select(key).mapInPandas(_partition_summary(key, k),
+                                          f"{key} bigint, counter bigint")
+    merged = partials.groupBy(key).agg(F.sum("counter").alias("counter"))
+    cut = (merged.orderBy(F.col("counter").desc()).limit(k + 1)
+           .agg(F.when(F.count(F.lit(1)) > k, F.min("counter")).otherwise(F.lit(0))
+                .alias("cut")))
+    return (merged.select(key, (F.col("counter") - cut.scalar()).alias("counter"))
+            .where(F.col("counter") > 0))
