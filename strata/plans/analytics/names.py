@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from strata.tables import Catalog
 
@@ -34,7 +35,7 @@ def normalize_name_text(name: str | None) -> str | None:
     return _INNER_BLANKS.sub(" ", text.strip(" \t\r\n\f\v"))
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _normalize_udf(names: pd.Series) -> pd.Series:
     return names.map(normalize_name_text, na_action="ignore")
 
