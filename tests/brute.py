@@ -117,3 +117,61 @@ def pagerank(root: str, damping: float = 0.85, tol: float = 1e-12) -> dict[int,
 
 def jaccard(a: set, b: set) -> float:
     return len(a & b) / len(a | b) if a or b else math.nan
+
+
+def normalized(name: str | None) -> str | None:
+    """NFKC, simple lower-case, trimmed, inner runs of spaces and tabs made one space."""
+    if name is None:
+        return None
+    import re
+    import unicodedata
+    text = unicodedata.normalize("NFKC", name).lower()
+    return re.sub(r"[ \t]+", " ", text.strip(" \t\n\r\f\v"))
+
+
+def name_groups(root: str, table: str) -> dict[str, list[int]]:
+    groups = defaultdict(set)
+    for row in current(root, table):
+        key = normalized(row["name"])
+        if key is not None:
+            groups[key].add(row["id"])
+    return {k: sorted(v) for k, v in groups.items() if len(v) >= 2}
+
+
+def late_versions(root: str) -> list[tuple[int, int, int, int]]:
+    con = duckdb.connect()
+    rows = con.execute(f"SELECT id, updated_at, file_row_number FROM read_parquet("
+                       f"'{root}/games.parquet', file_row_number = true) "
+                       f"ORDER BY file_row_number").fetchall()
+    newest = {}
+    out = []
+    for gid, updated, pos in rows:
+        seen = newest.get(gid)
+        if seen is not None and updated is not None and seen > updated:
+            out.append((gid, updated, seen, pos))
+        if updated is not None and (seen is None or updated > seen):
+            newest[gid] = updated
+    return out
+
+
+def shingle_set(text: str | None, k: int = 5) -> frozenset | None:
+    if text is None:
+        return None
+    words = text.lower().split()
+    if len(words) < k:
+        return None
+    return frozenset(" ".join(words[i:i + k]) for i in range(len(words) - k + 1))
+
+
+def near_duplicates(root: str, threshold: float = 0.8) -> dict[tuple[int, int], float]:
+    docs = [(g["id"], shingle_set(g["summary"])) for g in current(root, "games")]
+    docs = sorted((i, s) for i, s in docs if s)
+    out = {}
+    for x in range(len(docs)):
+        ia, sa = docs[x]
+        for y in range(x + 1, len(docs)):
+            ib, sb = docs[y]
+            j = jaccard(sa, sb)
+            if j >= threshold:
+                out[(min(ia, ib), max(ia, ib))] = j
+    return out
