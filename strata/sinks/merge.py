@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.current import keep_latest
@@ -32,10 +32,19 @@ def bucket_of(keys: Sequence[str], buckets: int):
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
 
-def create_keyed_table(df: DataFrame, path: str, keys: Sequence[str], sequence: str,
-                       buckets: int) -> None:
+def _sequence(sequence: Sequence[str] | str) -> list[str]:
+    return [sequence] if isinstance(sequence, str) else list(sequence)
+
+
+def _order_key(columns: Sequence[str], prefix: str = "") -> Column:
+    """A struct of the sequence columns: structs compare field by field."""
+    return F.struct(*[F.col(prefix + c).alias(c) for c in columns])
+
+
+def create_keyed_table(df: DataFrame, path: str, keys: Sequence[str],
+                       sequence: Sequence[str] | str, buckets: int) -> None:
     """Write the current rows of ``df`` as a new bucketed table."""
-    (keep_latest(df, keys, sequence)
+    (keep_latest(df, keys, _sequence(sequence))
      .withColumn(BUCKET, bucket_of(keys, buckets))
      .write.mode("overwrite").partitionBy(BUCKET).parquet(path))
 
@@ -45,15 +54,26 @@ def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def merge_latest(spark: SparkSession, delivery: DataFrame, path: str, keys: Sequence[str],
-                 sequence: str, buckets: int) -> int:
-    """Merge a delivery into the keyed table at ``path``; returns touched buckets."""
+                 sequence: Sequence[str] | str, buckets: int,
+                 replace_equal: bool = False) -> int:
+    """Merge a delivery into the keyed table at ``path``; returns touched buckets.
+
+    A delivery row replaces the table's row of its key when its sequence
+    (one column, or several compared in order) is greater, or also when
+    equal with ``replace_equal`` (for deliveries that carry recomputed
+    values under the same sequence, such as a replayed micro-batch).
+    """
     keys = list(keys)
+    seq = _sequence(sequence)
     target = spark.read.parquet(path)
-    incoming = keep_latest(delivery, keys, sequence).withColumn(BUCKET, bucket_of(keys, buckets))
-    existing = target.select(*keys, F.col(sequence).alias("__old_seq"))
+    incoming = keep_latest(delivery, keys, seq).withColumn(BUCKET, bucket_of(keys, buckets))
+    existing = target.select(*keys, *[F.col(c).alias(f"__old_{c}") for c in seq],
+                             F.lit(True).alias("__present"))
+    new_key, old_key = _order_key(seq), _order_key(seq, "__old_")
+    wins = new_key >= old_key if replace_equal else new_key > old_key
     newer = (incoming.join(existing, keys, "left")
-             .where(F.col("__old_seq").isNull() | (F.col(sequence) > F.col("__old_seq")))
-             .drop("__old_seq"))
+             .where(F.col("__present").isNull() | wins)
+             .drop("__present", *[f"__old_{c}" for c in seq]))
     staging = work_path(spark, "merge-staging")
     newer.write.mode("overwrite").parquet(staging)
     newer = spark.read.parquet(staging)
