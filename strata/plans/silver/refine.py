@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.sinks.merge import create_keyed_table, merge_latest
+
 from strata.plans.silver.profiles import apply_transformations, transformations_for
 from strata.tables import TABLES, current_rows, read_table
 
@@ -30,6 +32,25 @@ def refine(bronze: DataFrame, entity: str) -> DataFrame:
     return apply_transformations(current_rows(delivered, entity), transformations_for(entity))
 
 
+def upsert_silver(spark: SparkSession, delivered: DataFrame, path: str, entity: str,
+                  buckets: int = 64, exists: bool = True) -> int:
+    """Merge a delivery into the silver table of ``entity`` at ``path``.
+
+    The delivery is refined like a full load; a refined row replaces the
+    stored row of its key only when its ``updated_at`` is greater, and only
+    the key buckets holding such rows are rewritten.  With ``exists=False``
+    the table is created from the delivery.  Returns the buckets written.
+    """
+    spec = TABLES[entity]
+    if spec.sequence is None:
+        raise ValueError(f"{entity} has no change stamp to merge by")
+    refined = refine(delivered, entity)
+    if not exists:
+        create_keyed_table(refined, path, spec.keys, spec.sequence, buckets)
+        return buckets
+    return merge_latest(spark, refined, path, spec.keys, spec.sequence, buckets)
+
+
 def silver_entity(spark: SparkSession, root: str, entity: str) -> DataFrame:
     """Silver rows of one landing table read from the folder ``root``."""
     return refine(read_table(spark, root, entity), entity)

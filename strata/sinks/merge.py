@@ -77,6 +77,8 @@ def merge_latest(spark: SparkSession, delivery: DataFrame, path: str, keys: Sequ
     staging = work_path(spark, "merge-staging")
     newer.write.mode("overwrite").parquet(staging)
     newer = spark.read.parquet(staging)
+    if newer.isEmpty():
+        return 0
     touched = newer.select(BUCKET).distinct()
     kept = (target.join(F.broadcast(touched), BUCKET, "left_semi")
             .join(newer.select(*keys), keys, "left_anti"))

@@ -63,7 +63,7 @@ def register_table(spark: SparkSession, database: str, table: str, path: str) ->
 
     Returns True when the table was created by this call.
     """
-    if spark.catalog.tableExists(table, database):
+    if spark.catalog.tableExists(f"`{database}`.`{table}`"):
         return False
     spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` USING parquet "
               f"LOCATION '{path}'")
