@@ -12,6 +12,9 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # Settings every job needs; the cluster may add its own on top.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -31,6 +34,9 @@ def build_session(master: str | None = None, app_name: str = "strata",
         builder = builder.master(master)
     for key, value in REQUIRED_CONF.items():
         builder = builder.config(key, value)
+    # Streaming state (seen ids, window totals) is kept in RocksDB on local disk
+    # rather than in executor memory, so exact dedup state can outgrow the heap.
+    builder = builder.config(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
     builder = builder.config("spark.ui.enabled", "false")
     builder = builder.config("spark.ui.showConsoleProgress", "false")
     if shuffle_partitions is not None:

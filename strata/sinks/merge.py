@@ -46,6 +46,7 @@ def create_keyed_table(df: DataFrame, path: str, keys: Sequence[str],
     """Write the current rows of ``df`` as a new bucketed table."""
     (keep_latest(df, keys, _sequence(sequence))
      .withColumn(BUCKET, bucket_of(keys, buckets))
+     .repartition(BUCKET)
      .write.mode("overwrite").partitionBy(BUCKET).parquet(path))
 
 
@@ -83,8 +84,10 @@ def merge_latest(spark: SparkSession, delivery: DataFrame, path: str, keys: Sequ
     kept = (target.join(F.broadcast(touched), BUCKET, "left_semi")
             .join(newer.select(*keys), keys, "left_anti"))
     merged_path = work_path(spark, "merge-buckets")
-    kept.unionByName(newer.select(*target.columns)).write.mode("overwrite") \
-        .partitionBy(BUCKET).parquet(merged_path)
+    # One task per bucket writes it, so a rewrite leaves one file per bucket
+    # instead of one per (task, bucket).
+    (kept.unionByName(newer.select(*target.columns)).repartition(BUCKET)
+     .write.mode("overwrite").partitionBy(BUCKET).parquet(merged_path))
     merged = spark.read.parquet(merged_path)
     n_touched = merged.select(BUCKET).distinct().count()
     if n_touched:
