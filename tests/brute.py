@@ -1,4 +1,4 @@
-"""Plain-Python reference computations for queries that SQL cannot state.
+"""Plain-Python computations for queries that SQL cannot state.
 
 They load current rows with DuckDB and compute the answer with simple loops,
 so they are only meant for the small test scales.
