@@ -1,4 +1,5 @@
-"""Release-date analytics: yearly counts with subtotals, platform lag, exclusives."""
+"""Release-date analytics: yearly counts with subtotals, platform lag, exclusives,
+per-game release footprint and per-franchise release cadence."""
 
 from __future__ import annotations
 
@@ -6,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions import epoch_timestamp
+from strata.operators.bridge import explode_distinct_ids
 from strata.tables import Catalog
 
 SECONDS_PER_DAY = 86400
@@ -57,6 +59,72 @@ def region_exclusive_releases_report(release_dates: DataFrame, games: DataFrame)
             .select("game_id", "region_id", "release_rows"))
 
 
+def game_release_footprint_report(release_dates: DataFrame, games: DataFrame) -> DataFrame:
+    """Per known game with release rows: how widely and over how long it was released.
+
+    release_rows counts the game's current release rows; platform_count and
+    region_count the distinct non-NULL platforms and regions among them;
+    first_release and last_release are its earliest and latest dated
+    release; span_days the whole days between them (NULL without a date).
+    One aggregate per game: partial aggregation folds a hot game's rows per
+    map task before the shuffle, and the two distinct counts are planned
+    as one expand-and-aggregate instead of two passes.
+    """
+    known = release_dates.join(games.select(F.col("id").alias("game")), "game", "left_semi")
+    out = known.groupBy(F.col("game").alias("game_id")).agg(
+        F.count(F.lit(1)).alias("release_rows"),
+        F.countDistinct("platform").alias("platform_count"),
+        F.countDistinct("release_region").alias("region_count"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"))
+    return out.select(
+        "game_id", "release_rows", "platform_count", "region_count",
+        epoch_timestamp("first_date").alias("first_release"),
+        epoch_timestamp("last_date").alias("last_release"),
+        F.floor((F.col("last_date") - F.col("first_date")) / SECONDS_PER_DAY).cast("bigint")
+        .alias("span_days"))
+
+
+def franchise_release_cadence_report(franchises: DataFrame, games: DataFrame) -> DataFrame:
+    """Per franchise with dated known titles: how often a new title comes out.
+
+    A title is a known game listed by the franchise (each once) with a
+    first_release_date.  dated_titles counts them; first_release and
+    latest_release bound them; mean_gap_days is the average number of days
+    between consecutive titles' release days, (last day - first day) /
+    (titles - 1); max_gap_days the longest such gap.  Both are NULL for a
+    single title.  The gaps are taken between distinct release days per
+    franchise, so a franchise's window holds at most one row per calendar
+    day however many titles share a day.
+    """
+    titles = (explode_distinct_ids(franchises, "games", "game_id",
+                                   carry=[F.col("id").alias("franchise_id")])
+              .join(games.where(F.col("first_release_date").isNotNull())
+                    .select(F.col("id").alias("game_id"), "first_release_date"), "game_id"))
+    titles = titles.withColumn(
+        "day", F.floor(F.col("first_release_date") / SECONDS_PER_DAY).cast("bigint"))
+    days = titles.select("franchise_id", "day").distinct()
+    gaps = (days.select("franchise_id",
+                        (F.col("day") - F.lag("day").over(
+                            Window.partitionBy("franchise_id").orderBy("day"))).alias("gap"))
+            .groupBy("franchise_id").agg(F.max("gap").alias("max_gap_days")))
+    summary = titles.groupBy("franchise_id").agg(
+        F.count(F.lit(1)).alias("dated_titles"),
+        F.min("first_release_date").alias("first_date"),
+        F.max("first_release_date").alias("last_date"),
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    mean_gap = F.when(F.col("dated_titles") > 1,
+                      (F.col("last_day") - F.col("first_day")) / (F.col("dated_titles") - 1))
+    return (summary.join(gaps, "franchise_id")
+            .join(franchises.select(F.col("id").alias("franchise_id"),
+                                    F.col("name").alias("franchise_name")), "franchise_id")
+            .select("franchise_id", "franchise_name", "dated_titles",
+                    epoch_timestamp("first_date").alias("first_release"),
+                    epoch_timestamp("last_date").alias("latest_release"),
+                    mean_gap.cast("double").alias("mean_gap_days"),
+                    F.col("max_gap_days").cast("bigint")))
+
+
 def platform_year_release_counts(spark: SparkSession, root: str) -> DataFrame:
     """Release rows and distinct games per year and platform with subtotals."""
     return platform_year_release_counts_report(Catalog(spark, root).current("release_dates"))
@@ -71,3 +139,15 @@ def region_exclusive_releases(spark: SparkSession, root: str) -> DataFrame:
     """Games released in exactly one region."""
     cat = Catalog(spark, root)
     return region_exclusive_releases_report(cat.current("release_dates"), cat.current("games"))
+
+
+def game_release_footprint(spark: SparkSession, root: str) -> DataFrame:
+    """Per game: release rows, distinct platforms and regions, first and last release."""
+    cat = Catalog(spark, root)
+    return game_release_footprint_report(cat.current("release_dates"), cat.current("games"))
+
+
+def franchise_release_cadence(spark: SparkSession, root: str) -> DataFrame:
+    """Per franchise: dated titles, release span, mean and longest gap between titles."""
+    cat = Catalog(spark, root)
+    return franchise_release_cadence_report(cat.current("franchises"), cat.current("games"))
