@@ -6,7 +6,8 @@ key (or whose key is new), and rewrites only the buckets holding such keys:
 
 1. the touched buckets' new contents (old rows not replaced, plus the newer
    delivery rows) are written to a staging folder, which also cuts lineage
-   between reading and overwriting the target;
+   between reading and overwriting the target; only the buckets the
+   delivery's keys fall in are read from the target;
 2. those buckets are overwritten in the target with dynamic partition
    overwrite; files of untouched buckets are left as they are.
 
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.current import keep_latest
-from strata.sinks.tables import work_path
+from strata.sinks.tables import remove_work_folder, work_path
 
 BUCKET = "_bucket"
 
@@ -63,38 +64,54 @@ def merge_latest(spark: SparkSession, delivery: DataFrame, path: str, keys: Sequ
     (one column, or several compared in order) is greater, or also when
     equal with ``replace_equal`` (for deliveries that carry recomputed
     values under the same sequence, such as a replayed micro-batch).
+
+    The delivery is evaluated once (staged), and only the target buckets
+    its keys fall in are read: their ids (at most ``buckets`` values) become
+    a partition filter, so a small delivery into a large table scans a
+    small part of it.  The staging folders are removed at the end.
     """
     keys = list(keys)
     seq = _sequence(sequence)
-    target = spark.read.parquet(path)
-    incoming = keep_latest(delivery, keys, seq).withColumn(BUCKET, bucket_of(keys, buckets))
-    existing = target.select(*keys, *[F.col(c).alias(f"__old_{c}") for c in seq],
-                             F.lit(True).alias("__present"))
-    new_key, old_key = _order_key(seq), _order_key(seq, "__old_")
-    wins = new_key >= old_key if replace_equal else new_key > old_key
-    newer = (incoming.join(existing, keys, "left")
-             .where(F.col("__present").isNull() | wins)
-             .drop("__present", *[f"__old_{c}" for c in seq]))
-    staging = work_path(spark, "merge-staging")
-    newer.write.mode("overwrite").parquet(staging)
-    newer = spark.read.parquet(staging)
-    if newer.isEmpty():
-        return 0
-    touched = newer.select(BUCKET).distinct()
-    kept = (target.join(F.broadcast(touched), BUCKET, "left_semi")
-            .join(newer.select(*keys), keys, "left_anti"))
-    merged_path = work_path(spark, "merge-buckets")
-    # One task per bucket writes it, so a rewrite leaves one file per bucket
-    # instead of one per (task, bucket).
-    (kept.unionByName(newer.select(*target.columns)).repartition(BUCKET)
-     .write.mode("overwrite").partitionBy(BUCKET).parquet(merged_path))
-    merged = spark.read.parquet(merged_path)
-    n_touched = merged.select(BUCKET).distinct().count()
-    if n_touched:
+    staged = []
+
+    def stage(df: DataFrame, name: str, partition: bool = False) -> DataFrame:
+        folder = work_path(spark, name)
+        staged.append(folder)
+        writer = df.write.mode("overwrite")
+        if partition:
+            # One task per bucket writes it: one file per bucket, not per (task, bucket).
+            writer = df.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET)
+        writer.parquet(folder)
+        return spark.read.parquet(folder)
+
+    try:
+        incoming = stage(keep_latest(delivery, keys, seq)
+                         .withColumn(BUCKET, bucket_of(keys, buckets)), "merge-incoming")
+        delivered = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
+        if not delivered:
+            return 0
+        target = spark.read.parquet(path).where(F.col(BUCKET).isin(delivered))
+        existing = target.select(*keys, *[F.col(c).alias(f"__old_{c}") for c in seq],
+                                 F.lit(True).alias("__present"))
+        new_key, old_key = _order_key(seq), _order_key(seq, "__old_")
+        wins = new_key >= old_key if replace_equal else new_key > old_key
+        newer = stage(incoming.join(existing, keys, "left")
+                      .where(F.col("__present").isNull() | wins)
+                      .drop("__present", *[f"__old_{c}" for c in seq]), "merge-newer")
+        touched = sorted(r[0] for r in newer.select(BUCKET).distinct().collect())
+        if not touched:
+            return 0
+        kept = (target.where(F.col(BUCKET).isin(touched))
+                .join(newer.select(*keys), keys, "left_anti"))
+        merged = stage(kept.unionByName(newer.select(*target.columns)), "merge-buckets",
+                       partition=True)
         previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
             merged.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
         finally:
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return n_touched
+        return len(touched)
+    finally:
+        for folder in staged:
+            remove_work_folder(spark, folder)

@@ -52,6 +52,16 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([base, "strata-work", *parts, uuid.uuid4().hex])
 
 
+def remove_work_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process made with ``work_path`` (and nothing else)."""
+    marker = "/strata-work/"
+    if marker not in path:
+        raise ValueError(f"{path} is not a work folder")
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+
+
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the layer database if it does not exist."""
     where = f" LOCATION '{location}'" if location else ""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from frames import assert_same_rows
 from strata.plans.pipeline import load_settings, render, table_settings
 from strata.plans.silver.profiles import apply_transformations
+from strata.sinks.merge import bucket_of, create_keyed_table, merge_latest, read_keyed_table
 from strata.sinks.tables import work_path
 from strata.streaming.ingest import distinct_versions, landing_file_stream, \
     release_dates_upsert_sink
@@ -140,3 +141,28 @@ def test_distinct_versions_pass_once(spark):
     _run(distinct_versions(stream).writeStream.format("parquet")
          .option("path", out).option("checkpointLocation", work_path(spark, "test-ckpt")))
     assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == sorted(set(RELEASES))
+
+
+def _bucket_files(spark, path):
+    rows = (spark.read.parquet(path).select("_bucket", F.input_file_name().alias("f"))
+            .distinct().collect())
+    out: dict[int, set[str]] = {}
+    for r in rows:
+        out.setdefault(r["_bucket"], set()).add(r["f"])
+    return out
+
+
+def test_merge_rewrites_only_buckets_with_newer_keys(spark):
+    # Versions made up for the test: 200 keys at version 1.
+    base = spark.range(200).select(F.col("id"), F.lit(1).alias("v"), F.lit("a").alias("payload"))
+    path = work_path(spark, "test-merge")
+    create_keyed_table(base, path, ["id"], "v", 8)
+    before = _bucket_files(spark, path)
+    # Key 7 gets version 2, key 8 an older version 0 (ignored).
+    delivery = spark.createDataFrame([(7, 2, "b"), (8, 0, "old")], "id bigint, v int, payload string")
+    assert merge_latest(spark, delivery, path, ["id"], "v", 8) == 1
+    after = _bucket_files(spark, path)
+    hot = spark.range(7, 8).select(bucket_of(["id"], 8)).first()[0]
+    assert {b for b in before if before[b] != after.get(b)} == {hot}
+    rows = {r.id: (r.v, r.payload) for r in read_keyed_table(spark, path).collect()}
+    assert len(rows) == 200 and rows[7] == (2, "b") and rows[8] == (1, "a")
