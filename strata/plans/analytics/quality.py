@@ -36,70 +36,108 @@ class RequiredColumnViolation(ValueError):
 
 def check_required_columns(cat: Catalog) -> None:
     """Fail when a promised non-null column of any landing table holds NULL."""
-    parts = []
-    for table, cols in REQUIRED_COLUMNS.items():
-        df = cat.raw(table)
-        parts.append(df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-                     .select(F.lit(table).alias("table_name"),
-                             F.explode(F.map_from_arrays(
-                                 F.array(*[F.lit(c) for c in cols]),
-                                 F.array(*[F.col(c) for c in cols]))).alias("column", "nulls")))
-    found = parts[0]
-    for p in parts[1:]:
-        found = found.unionByName(p)
-    bad = found.where(F.col("nulls") > 0).collect()
+    bad = null_violations(table_summaries(cat))
     if bad:
-        detail = ", ".join(f"{r.table_name}.{r.column}: {r.nulls}" for r in bad)
+        detail = ", ".join(f"{t}.{c}: {n}" for t, c, n in bad)
         raise RequiredColumnViolation(f"NULL in promised columns: {detail}")
 
 
-def _count(df: DataFrame, check: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).cast("bigint").alias("value")) \
-        .select(F.lit(check).alias("check_name"), "value")
-
-
-def _difference(plus: DataFrame, minus: DataFrame, check: str) -> DataFrame:
-    """Row count of ``plus`` minus row count of ``minus`` as one aggregate."""
-    weights = plus.select(F.lit(1).alias("w")).unionByName(minus.select(F.lit(-1).alias("w")))
-    return weights.agg(F.coalesce(F.sum("w"), F.lit(0)).cast("bigint").alias("value")) \
-        .select(F.lit(check).alias("check_name"), "value")
-
-
-def _metrics(table: str, raw: DataFrame, current: DataFrame,
-             games: DataFrame | None) -> DataFrame:
-    distinct = raw.dropDuplicates()
-    parts = [
-        _count(raw, "delivered_rows"),
-        _difference(raw, distinct, "exact_duplicates"),
-        # The current row of a key is one of its distinct rows, so the
-        # superseded versions are the distinct rows minus the current ones.
-        _difference(distinct, current, "superseded_versions"),
-        _count(current, "current_rows"),
-    ]
-    ref = TABLES[table].game_ref
-    if ref and games is not None:
-        orphans = (current.where(F.col(ref).isNotNull())
-                   .join(games.select(F.col("id").alias(ref)), ref, "left_anti"))
-        parts.append(_count(orphans, "orphan_game"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(F.lit(table).alias("table_name"), "check_name", "value")
+def _per_key(table: str, raw: DataFrame) -> DataFrame:
+    """One row per current record of a landing table, from one pass over its rows.
 
-
-def data_quality_report_frame(cat: Catalog) -> DataFrame:
-    """(table_name, check_name, value) for all landing tables.
-
-    Each figure is a one-row aggregate; the report is their union.
+    The delivered rows are first grouped on all columns (the distinct rows,
+    each with its multiplicity; map-side combine folds re-sent copies before
+    the shuffle).  Tables with a change stamp are then grouped by key: the
+    key's distinct versions are counted and the current version's game
+    reference is taken with ``max_by``.  Tables without one keep the
+    distinct rows as current rows.  NULL counts of the promised columns ride
+    along as sums of multiplicities.
+    """
+    spec = TABLES[table]
+    distinct = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("__mult"))
+    nulls = [F.when(F.col(c).isNull(), F.col("__mult")).otherwise(F.lit(0)).alias(f"__null_{c}")
+             for c in REQUIRED_COLUMNS[table]]
+    ref = [F.col(spec.game_ref).alias("__ref")] if spec.game_ref else []
+    rows = distinct.select(*spec.keys, *([spec.sequence] if spec.sequence else []),
+                           "__mult", F.lit(1).alias("__versions"), *nulls, *ref)
+    if not spec.sequence:
+        return rows
+    aggs = [F.sum("__mult").alias("__mult"), F.count(F.lit(1)).alias("__versions")]
+    aggs += [F.sum(f"__null_{c}").alias(f"__null_{c}") for c in REQUIRED_COLUMNS[table]]
+    if spec.game_ref:
+        aggs.append(F.max_by("__ref", spec.sequence).alias("__ref"))
+    return rows.groupBy(*spec.keys).agg(*aggs)
+
+
+def _table_summary(table: str, per_key: DataFrame, known_games: DataFrame) -> DataFrame:
+    """One row: the table's checks and its promised columns' NULL counts."""
+    if TABLES[table].game_ref:
+        per_key = per_key.join(known_games, F.col("__ref") == F.col("__game"), "left")
+        orphans = F.count_if(F.col("__ref").isNotNull() & F.col("__known").isNull())
+    else:
+        orphans = None
+    totals = per_key.agg(
+        F.sum("__mult").alias("delivered"), F.sum("__versions").alias("distinct_rows"),
+        F.count(F.lit(1)).alias("current"),
+        *[F.sum(f"__null_{c}").alias(f"__null_{c}") for c in REQUIRED_COLUMNS[table]],
+        *([orphans.alias("orphans")] if orphans is not None else []))
+
+    def check(name: str, value) -> F.Column:
+        return F.struct(F.lit(name).alias("check_name"),
+                        F.coalesce(value, F.lit(0)).cast("bigint").alias("value"))
+
+    checks = [check("delivered_rows", F.col("delivered")),
+              check("exact_duplicates", F.col("delivered") - F.col("distinct_rows")),
+              check("superseded_versions", F.col("distinct_rows") - F.col("current")),
+              check("current_rows", F.col("current"))]
+    if orphans is not None:
+        checks.append(check("orphan_game", F.col("orphans")))
+    null_counts = [F.struct(F.lit(c).alias("column"),
+                            F.coalesce(F.col(f"__null_{c}"), F.lit(0)).cast("bigint")
+                            .alias("nulls"))
+                   for c in REQUIRED_COLUMNS[table]]
+    return totals.select(F.lit(table).alias("table_name"), F.array(*checks).alias("checks"),
+                         F.array(*null_counts).alias("null_counts"))
+
+
+def table_summaries(cat: Catalog) -> DataFrame:
+    """(table_name, checks, null_counts): one row per landing table.
+
+    Each table is read once.  The current games (the reference target of
+    the orphan checks) come from the games table's own per-key pass.
     """
-    games = cat.current("games")
+    games_keys = _per_key("games", cat.raw("games"))
+    known_games = games_keys.select(F.col("id").alias("__game"), F.lit(True).alias("__known"))
     out = None
     for table in TABLES:
-        part = _metrics(table, cat.raw(table), cat.current(table), games)
+        per_key = games_keys if table == "games" else _per_key(table, cat.raw(table))
+        part = _table_summary(table, per_key, known_games)
         out = part if out is None else out.unionByName(part)
     return out
 
 
+def report_from_summaries(summaries: DataFrame) -> DataFrame:
+    """(table_name, check_name, value) rows of the table summaries."""
+    return (summaries.select("table_name", F.explode("checks").alias("c"))
+            .select("table_name", "c.check_name", "c.value"))
+
+
+def null_violations(summaries: DataFrame) -> list[tuple[str, str, int]]:
+    """(table, column, NULL rows) for every promised column holding NULL.
+
+    Brings at most one row per promised column to the driver.
+    """
+    bad = (summaries.select("table_name", F.explode("null_counts").alias("n"))
+           .where(F.col("n.nulls") > 0)
+           .select("table_name", "n.column", "n.nulls").collect())
+    return [(r[0], r[1], r[2]) for r in bad]
+
+
+def data_quality_report_frame(cat: Catalog) -> DataFrame:
+    """(table_name, check_name, value) for all landing tables."""
+    return report_from_summaries(table_summaries(cat))
+
+
 # Reference links checked for orphans: (child table, column, parent table, kind).
 ORPHAN_LINKS = (
     ("release_dates", "game", "games", "scalar"),
@@ -178,9 +216,15 @@ def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
     Raises ``RequiredColumnViolation`` if a promised column holds NULL.
     """
-    cat = Catalog(spark, root)
-    check_required_columns(cat)
-    return data_quality_report_frame(cat)
+    # The summaries are twelve small rows; they are cached so the NULL gate
+    # and the report share one pass over the landing tables.
+    summaries = table_summaries(Catalog(spark, root)).cache()
+    bad = null_violations(summaries)
+    if bad:
+        summaries.unpersist()
+        detail = ", ".join(f"{t}.{c}: {n}" for t, c, n in bad)
+        raise RequiredColumnViolation(f"NULL in promised columns: {detail}")
+    return report_from_summaries(summaries)
 
 
 def orphan_reference_report(spark: SparkSession, root: str) -> DataFrame:
