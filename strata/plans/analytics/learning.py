@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import epoch_timestamp
 from strata.operators.similarity import shingles, similar_pairs, words
+from strata.session import checkpoint_dir
 from strata.tables import Catalog, read_table
 
 log = logging.getLogger(__name__)
@@ -48,6 +49,8 @@ RATING_ID_ARRAYS = ("genres", "themes")
 # Ridge strengths tried by cross-validation on the training games.
 RATING_REG_GRID = (0.03, 0.1, 0.2, 0.3, 0.5, 1.0)
 CV_FOLDS = 3
+# Grid points fitted at the same time (each fit is its own set of Spark jobs).
+CV_PARALLELISM = 3
 
 
 def rating_features(games: DataFrame) -> DataFrame:
@@ -86,8 +89,12 @@ def fit_rating_model(games: DataFrame,
     The ridge strength is chosen by cross-validation inside the training
     games, so the holdout games are used only for the reported error.
     """
-    feats = rating_features(games)
-    rated = feats.where(F.col("total_rating").isNotNull())
+    # The rated games' features are written once to the checkpoint folder:
+    # every fold and grid point then reads these narrow rows instead of
+    # recomputing the current-row window over the games table.
+    checkpoint_dir(games.sparkSession)
+    rated = (rating_features(games).where(F.col("total_rating").isNotNull())
+             .checkpoint(eager=True))
     train = rated.where(F.col("id") % HOLDOUT_MODULUS != 0)
     holdout = rated.where(F.col("id") % HOLDOUT_MODULUS == 0)
     pipeline, regression = _rating_pipeline()
@@ -96,7 +103,7 @@ def fit_rating_model(games: DataFrame,
         estimatorParamMaps=ParamGridBuilder().addGrid(regression.regParam,
                                                       list(reg_grid)).build(),
         evaluator=RegressionEvaluator(labelCol="total_rating", metricName="rmse"),
-        numFolds=CV_FOLDS, seed=5)
+        numFolds=CV_FOLDS, seed=5, parallelism=CV_PARALLELISM)
     model = search.fit(train).bestModel
     lo, hi = RATING_RANGE
     scored = model.transform(holdout).withColumn(
