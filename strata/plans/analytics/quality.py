@@ -103,14 +103,15 @@ def _table_summary(table: str, per_key: DataFrame, known_games: DataFrame) -> Da
 def table_summaries(cat: Catalog) -> DataFrame:
     """(table_name, checks, null_counts): one row per landing table.
 
-    Each table is read once.  The current games (the reference target of
-    the orphan checks) come from the games table's own per-key pass.
+    Each table is read once for its checks.  The known games (the target of
+    the orphan checks) are the distinct ids of the games table, since every
+    delivered id has exactly one current row: a one-column scan.
     """
-    games_keys = _per_key("games", cat.raw("games"))
-    known_games = games_keys.select(F.col("id").alias("__game"), F.lit(True).alias("__known"))
+    known_games = (cat.raw("games").select(F.col("id").alias("__game")).distinct()
+                   .withColumn("__known", F.lit(True)))
     out = None
     for table in TABLES:
-        per_key = games_keys if table == "games" else _per_key(table, cat.raw(table))
+        per_key = _per_key(table, cat.raw(table))
         part = _table_summary(table, per_key, known_games)
         out = part if out is None else out.unionByName(part)
     return out
