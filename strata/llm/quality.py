@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from strata.llm.textbatch import TextBatch, repeated
 
-SAMPLE_ROWS = 2000
+SAMPLE_ROWS = 500
 REPEAT_WINDOW = 5
 _SYMBOL = np.zeros(256, dtype=bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -127,27 +127,21 @@ MEASURES = {"n_words": n_words, "word_chars": word_chars, "n_symbols": n_symbols
 
 def plan_cascade(docs: DataFrame, rules: Sequence[Rule] = RULES,
                  sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """The rules, most rejections per second first, as timed on up to ``sample_rows`` documents.
+    """The rules, most rejections per second first, as timed on ``sample_rows`` documents.
 
-    Only the order depends on the sample, so any rows will do.
+    Only the order depends on the sample, so any rows will do: Spark reads no
+    more of the table than it takes to find them.
     """
-    def trial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            for _, _, chunk in TextBatch.from_arrow(rows.column("text")).chunks():
-                for i, rule in enumerate(rules):
-                    began = time.process_time()
-                    fresh = TextBatch(chunk.data, chunk.offsets)
-                    rejected = int(rule.rejects(fresh).sum())
-                    yield pa.RecordBatch.from_pydict(
-                        {"rule": [i], "rejected": [rejected],
-                         "seconds": [time.process_time() - began]})
-
-    tried = (docs.select("text").limit(sample_rows)
-             .mapInArrow(trial, "rule bigint, rejected bigint, seconds double")
-             .groupBy("rule").agg((F.sum("rejected") / F.greatest(F.sum("seconds"), F.lit(1e-6)))
-                                  .alias("gain")))
-    gain = {r["rule"]: r["gain"] for r in tried.collect()}
-    return [rules[i] for i in sorted(range(len(rules)), key=lambda i: -gain.get(i, 0.0))]
+    texts = [r["text"] for r in docs.select("text").take(sample_rows)]
+    gain = {}
+    for rule in rules:
+        rejected, seconds = 0, 1e-6
+        for _, _, chunk in TextBatch.from_texts(texts).chunks():
+            began = time.process_time()
+            rejected += int(rule.rejects(chunk).sum())
+            seconds += time.process_time() - began
+        gain[rule.name] = rejected / seconds
+    return sorted(rules, key=lambda r: -gain[r.name])
 
 
 def judge(batch: TextBatch, rules: Sequence[Rule]) -> np.ndarray:
