@@ -143,9 +143,12 @@ class TextBatch:
     def word_hashes(self) -> np.ndarray:
         return self.hashes(*self.words)
 
-    def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """(first word, hash) of every run of ``width`` words within one text."""
-        h = self.word_hashes
+    def shingles(self, width: int, of: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """(first word, hash) of every run of ``width`` words within one text.
+
+        ``of`` gives the words other hashes than their own.
+        """
+        h = self.word_hashes if of is None else of
         n = len(h) - width + 1
         if n <= 0:
             return np.zeros(0, np.int64), np.zeros(0, np.uint64)
@@ -157,6 +160,26 @@ class TextBatch:
             total = total * _BASE + h[first + i]
         return first, mix(total)
 
+    def shingle_sets(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """(text, hash) of the distinct runs of ``width`` words of every text, sorted.
+
+        A text with fewer words, but any, has one: all its words.
+        """
+        first, value = self.shingles(width)
+        text = np.searchsorted(self.word_bounds, first, side="right") - 1
+        n, h = np.diff(self.word_bounds), self.word_hashes
+        for few in range(1, width):
+            short = np.flatnonzero(n == few)
+            total = np.full(len(short), few, dtype=np.uint64)
+            for i in range(few):
+                total = total * _BASE + h[self.word_bounds[short] + i]
+            text, value = np.concatenate((text, short)), np.concatenate((value, mix(total)))
+        order = np.lexsort((value, text))
+        text, value = text[order], value[order]
+        new = np.ones(len(text), dtype=bool)
+        new[1:] = (text[1:] != text[:-1]) | (value[1:] != value[:-1])
+        return text[new], value[new]
+
     def lines(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(text, start, end) of every line, split at line feeds."""
         breaks = np.flatnonzero(self.data == 10)
