@@ -37,12 +37,3 @@ def keep_latest(df: DataFrame, keys: Sequence[str], sequence: Sequence[str] | st
     return (df.withColumn(_RN, F.row_number().over(window))
               .where(F.col(_RN) == 1)
               .drop(_RN))
-
-
-def superseded(df: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
-    """Distinct rows that are not the current row of their key."""
-    newest = df.groupBy(*keys).agg(F.max(sequence).alias("__newest"))
-    return (df.dropDuplicates()
-              .join(newest, list(keys), "inner")
-              .where(F.col(sequence) < F.col("__newest"))
-              .drop("__newest"))

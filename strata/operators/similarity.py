@@ -70,7 +70,8 @@ def similar_pairs(docs: DataFrame, threshold: float, bands: int = BANDS,
     reps = keyed.groupBy("k1", "k2").agg(F.min("id").alias("rep"), F.first("set").alias("set"))
     members = keyed.join(reps.select("k1", "k2", "rep"), ["k1", "k2"]).select("id", "rep")
 
-    tokens = reps.select("rep", F.explode("set").alias("sh"))
+    # Each shingle text is hashed once; the signature hashes the number again.
+    tokens = reps.select("rep", F.explode(F.transform("set", lambda s: F.xxhash64(s))).alias("sh"))
     n = bands * rows
     sig = tokens.groupBy("rep").agg(*[F.min(F.xxhash64(F.lit(i), "sh")).alias(f"h{i}")
                                       for i in range(n)])

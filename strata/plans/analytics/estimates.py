@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.bridge import explode_distinct_ids
-from strata.operators.sketches import heavy_hitters
 from strata.tables import Catalog
 
 # DataSketches HLL with 2^14 buckets: relative standard error about 0.8 %,
@@ -20,7 +19,7 @@ QUANTILES = (0.25, 0.5, 0.75, 0.9)
 # Heavy platforms: report shares >= 2 % (never < 1 %), estimates within 0.5 %.
 HEAVY_SHARE = 0.02
 LIGHT_SHARE = 0.01
-HEAVY_COUNTERS = 400
+HEAVY_COUNTERS = 4096
 
 
 def distinct_games_per_platform_year_report(release_dates: DataFrame) -> DataFrame:
@@ -42,19 +41,17 @@ def rating_quantiles_by_genre_report(games: DataFrame, genres: DataFrame) -> Dat
 
 
 def heavy_platforms_report(release_dates: DataFrame) -> DataFrame:
-    """Platforms with a large share of release rows, from a Misra-Gries summary.
+    """Platforms with a large share of release rows, from a summary of the most frequent ones.
 
-    With ``HEAVY_COUNTERS`` counters the undercount is below N / 401 < 0.25 %
-    of N; returning counters >= 1.5 % of N keeps every platform >= 2 % and
-    none < 1 %.
+    At most 1 / ``HEAVY_SHARE`` platforms can have that share, and the summary's
+    counts are off by less than its rows over a third of ``HEAVY_COUNTERS``.
     """
-    rows = release_dates.where(F.col("platform").isNotNull()).select("platform")
-    total = rows.agg(F.count(F.lit(1)).alias("n"))
-    cutoff = (HEAVY_SHARE + LIGHT_SHARE) / 2
-    summary = heavy_hitters(rows, "platform", HEAVY_COUNTERS)
-    return (summary.where(F.col("counter") >= F.lit(cutoff) * total.scalar())
-            .select(F.col("platform").alias("platform_id"),
-                    F.col("counter").alias("estimated_rows")))
+    rows = release_dates.where(F.col("platform").isNotNull())
+    top = F.expr(f"approx_top_k(platform, {int(1 / LIGHT_SHARE)}, {HEAVY_COUNTERS})")
+    found = rows.agg(F.count(F.lit(1)).alias("n"), top.alias("top"))
+    return (found.select("n", F.explode("top").alias("p"))
+            .where(F.col("p.count") >= (HEAVY_SHARE + LIGHT_SHARE) / 2 * F.col("n"))
+            .select(F.col("p.item").alias("platform_id"), F.col("p.count").alias("estimated_rows")))
 
 
 def approx_distinct_games_per_platform_year(spark: SparkSession, root: str) -> DataFrame:

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions import epoch_timestamp
-from strata.tables import read_table, table_path
+from strata.session import checkpoint_dir
+from strata.sinks.merge import merge_latest, read_keyed_table
+from strata.sinks.tables import path_exists, work_path
+from strata.tables import read_table
 
 # Rows per position chunk of the late-arrival scan; a key's running maximum
 # is computed inside chunks and carried between them, so no task has to
@@ -27,7 +32,7 @@ def with_file_position(df: DataFrame) -> DataFrame:
     offsets = sizes.select("__file", (F.sum("__n").over(
         Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("__offset"))
-    return (rows.join(F.broadcast(offsets), "__file")
+    return (rows.join(offsets, "__file")
             .withColumn("position", (F.coalesce("__offset", F.lit(0)) + F.col("__row"))
                         .cast("bigint"))
             .drop("__file", "__row", "__offset"))
@@ -68,6 +73,34 @@ def scd2_history_report(companies: DataFrame) -> DataFrame:
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
+HISTORY_KEYS = ("id", "valid_from")
+_VERSION = ("id", "updated_at", "name", "status", "parent")
+
+
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """The history table at ``path``: every version with its interval."""
+    return read_keyed_table(spark, path, HISTORY_KEYS, "_merged_at").drop("_merged_at", "updated_at")
+
+
+def merge_history(spark: SparkSession, companies: DataFrame, path: str, delivery: str) -> None:
+    """Merge the versions of a delivery into the history table at ``path``.
+
+    The history of each delivered id is written anew, which closes the interval
+    before a new version, also where that arrives after a later one.  All other
+    ids stay as they are.  The same delivery may be merged again.
+    """
+    versions = companies.select(*_VERSION)
+    if path_exists(spark, path):
+        known = read_keyed_table(spark, path, HISTORY_KEYS, "_merged_at").select(*_VERSION)
+        versions = versions.unionByName(known.join(versions.select("id").distinct(), "id", "left_semi"))
+    rows = (scd2_history_report(versions)
+            .withColumn("updated_at", F.unix_seconds("valid_from"))
+            .withColumn("_merged_at", F.lit(time.time_ns())))
+    # The table is read and written at once, so the new rows are settled first.
+    checkpoint_dir(spark)
+    merge_latest(rows.checkpoint(), path, HISTORY_KEYS, "_merged_at", delivery)
+
+
 def version_change_report(games: DataFrame) -> DataFrame:
     """Per game with two or more versions: count, first/last stamp and rating change."""
     versions = games.select("id", "updated_at", "total_rating").dropDuplicates(["id", "updated_at"])
@@ -87,13 +120,15 @@ def version_change_report(games: DataFrame) -> DataFrame:
 
 def late_game_versions(spark: SparkSession, root: str) -> DataFrame:
     """Game versions that arrived after a newer version of the same game."""
-    games = spark.read.parquet(table_path(root, "games"))
+    games = read_table(spark, root, "games")
     return late_versions_report(with_file_position(games))
 
 
 def companies_scd2_history(spark: SparkSession, root: str) -> DataFrame:
-    """Full change history of companies as validity intervals."""
-    return scd2_history_report(read_table(spark, root, "companies"))
+    """Full change history of companies as validity intervals, kept as a history table."""
+    path = work_path(spark, "companies-history")
+    merge_history(spark, read_table(spark, root, "companies"), path, "1")
+    return read_history(spark, path)
 
 
 def game_version_history(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions import epoch_timestamp
@@ -70,15 +70,20 @@ def rating_features(games: DataFrame) -> DataFrame:
     return games.select(*cols, "total_rating")
 
 
-def _rating_pipeline() -> tuple[Pipeline, LinearRegression]:
-    vectorizers = [CountVectorizer(inputCol=f"{c}_tokens", outputCol=f"{c}_vec", binary=True)
-                   for c in RATING_ID_ARRAYS]
+#: Keep every id, however rare.
+WHOLE_VOCABULARY = 1 << 30
+
+
+def _rating_stages() -> tuple[Pipeline, LinearRegression]:
+    """The feature vectors, and the regression over them."""
+    vectorizers = [CountVectorizer(inputCol=f"{c}_tokens", outputCol=f"{c}_vec", binary=True,
+                                   vocabSize=WHOLE_VOCABULARY) for c in RATING_ID_ARRAYS]
     assembler = VectorAssembler(
         inputCols=["log_hypes", "hypes_missing", *[f"{c}_vec" for c in RATING_ID_ARRAYS]],
         outputCol="features")
     model = LinearRegression(labelCol="total_rating", featuresCol="features",
                              elasticNetParam=0.0, standardization=False)
-    return Pipeline(stages=[*vectorizers, assembler, model]), model
+    return Pipeline(stages=[*vectorizers, assembler]), model
 
 
 def fit_rating_model(games: DataFrame,
@@ -97,14 +102,16 @@ def fit_rating_model(games: DataFrame,
              .checkpoint(eager=True))
     train = rated.where(F.col("id") % HOLDOUT_MODULUS != 0)
     holdout = rated.where(F.col("id") % HOLDOUT_MODULUS == 0)
-    pipeline, regression = _rating_pipeline()
+    pipeline, regression = _rating_stages()
+    vectors = pipeline.fit(train)
+    features = vectors.transform(train).select("total_rating", "features").checkpoint()
     search = CrossValidator(
-        estimator=pipeline,
+        estimator=regression,
         estimatorParamMaps=ParamGridBuilder().addGrid(regression.regParam,
                                                       list(reg_grid)).build(),
         evaluator=RegressionEvaluator(labelCol="total_rating", metricName="rmse"),
         numFolds=CV_FOLDS, seed=5, parallelism=CV_PARALLELISM)
-    model = search.fit(train).bestModel
+    model = PipelineModel([*vectors.stages, search.fit(features).bestModel])
     lo, hi = RATING_RANGE
     scored = model.transform(holdout).withColumn(
         "prediction", F.least(F.greatest("prediction", F.lit(lo)), F.lit(hi)))
@@ -147,8 +154,8 @@ def feature_clusters_report(games: DataFrame, k: int = CLUSTERS) -> DataFrame:
         for c in CLUSTER_ARRAYS])
     tokens = tokens.select("id", F.flatten(F.array(*CLUSTER_ARRAYS)).alias("tokens"))
     pipeline = Pipeline(stages=[
-        CountVectorizer(inputCol="tokens", outputCol="features", binary=True, minDF=2.0),
-        KMeans(k=k, seed=11, featuresCol="features", predictionCol="cluster_id", maxIter=30),
+        CountVectorizer(inputCol="tokens", outputCol="features", binary=True, vocabSize=WHOLE_VOCABULARY),
+        KMeans(k=k, seed=11, featuresCol="features", predictionCol="cluster_id", maxIter=1000),
     ])
     model = pipeline.fit(tokens)
     out = model.transform(tokens)
@@ -163,35 +170,39 @@ def feature_clusters_report(games: DataFrame, k: int = CLUSTERS) -> DataFrame:
 # --------------------------------------------------------------------------
 
 FORECAST_WEEKS = 4
-TREND_WEEKS = 12
+#: A week this much older than a series' last one counts half in its trend.
+HALF_LIFE_WEEKS = 6
 
 
 def popularity_forecast_report(popularity: DataFrame, horizon: int = FORECAST_WEEKS,
-                               history: int = TREND_WEEKS) -> DataFrame:
+                               half_life: float = HALF_LIFE_WEEKS) -> DataFrame:
     """Weekly forecasts per (game, popularity type) from a linear trend.
 
-    Weekly means over the last ``history`` weeks of each series are fitted
-    with least squares (``regr_slope`` / ``regr_intercept``, aggregated
-    per series); a series with one week is carried flat.  Forecasts are
-    clipped at 0.
+    Weekly means of each whole series are fitted with least squares, recent weeks
+    weighing more, from sums per series; a series with one week is carried flat.
+    Forecasts are clipped at 0.
     """
     week = F.date_trunc("week", epoch_timestamp("calculated_at")).cast("date")
-    weekly = (popularity.dropDuplicates()
+    weekly = (popularity.dropDuplicates(["id"] if "id" in popularity.columns else None)
               .groupBy("game_id", "popularity_type", week.alias("week"))
-              .agg(F.avg("value").alias("mean_value")))
-    t = F.floor(F.unix_date("week") / 7).cast("double")
-    weekly = weekly.withColumn("t", t)
-    last = weekly.groupBy("game_id", "popularity_type").agg(F.max("t").alias("last_t"))
-    recent = weekly.join(last, ["game_id", "popularity_type"]).where(
-        F.col("t") > F.col("last_t") - history)
-    fit = recent.groupBy("game_id", "popularity_type", "last_t").agg(
-        F.regr_slope("mean_value", "t").alias("slope"),
-        F.regr_intercept("mean_value", "t").alias("intercept"),
-        F.max_by("mean_value", "t").alias("last_value"))
+              .agg(F.avg("value").alias("y")))
+    series = ["game_id", "popularity_type"]
+    number = F.floor(F.unix_date("week") / 7).cast("double")
+    last = F.max("t").over(Window.partitionBy(*series))
+    aged = (weekly.withColumn("t", number).withColumn("last_t", last)
+            .withColumn("x", F.col("t") - F.col("last_t")))
+    w, x, y = F.pow(F.lit(0.5), -F.col("x") / half_life), F.col("x"), F.col("y")
+    sums = aged.groupBy(*series, "last_t").agg(
+        F.sum(w).alias("w"), F.sum(w * x).alias("wx"), F.sum(w * y).alias("wy"),
+        F.sum(w * x * x).alias("wxx"), F.sum(w * x * y).alias("wxy"),
+        F.max_by("y", "t").alias("last_value"), F.count(F.lit(1)).alias("weeks"))
+    slope = F.expr("(w * wxy - wx * wy) / (w * wxx - wx * wx)")
+    fit = (sums.withColumn("slope", F.when(F.col("weeks") > 1, slope))
+           .withColumn("level", F.expr("(wy - slope * wx) / w")))
     ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
     target_t = F.col("last_t") + F.col("step")
     value = F.when(F.col("slope").isNull(), F.col("last_value")).otherwise(
-        F.col("intercept") + F.col("slope") * target_t)
+        F.col("level") + F.col("slope") * F.col("step"))
     return ahead.select(
         "game_id", "popularity_type", F.col("step").cast("bigint").alias("weeks_ahead"),
         F.date_from_unix_date((target_t * 7).cast("int")).alias("week_start"),

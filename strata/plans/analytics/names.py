@@ -19,9 +19,9 @@ from pyspark.sql.types import StringType
 from strata.tables import Catalog
 
 _INNER_BLANKS = re.compile(r"[ \t]+")
-# The one character whose full lower-case mapping (two characters) differs
-# from its simple mapping; all others map one-to-one.
-_SIMPLE_LOWER = {"\u0130": "i"}
+# Letters that lower() maps otherwise than one by one: a dotted capital I to two
+# characters, a capital sigma by its place in the word.
+_SIMPLE_LOWER = str.maketrans({"\u0130": "i", "\u03a3": "\u03c3"})
 
 
 def normalize_name_text(name: str | None) -> str | None:
@@ -29,9 +29,7 @@ def normalize_name_text(name: str | None) -> str | None:
     if name is None:
         return None
     text = unicodedata.normalize("NFKC", name)
-    # Lowered character by character: the simple mapping ignores context
-    # (a final sigma stays σ).
-    text = "".join(_SIMPLE_LOWER.get(ch) or ch.lower() for ch in text)
+    text = text.translate(_SIMPLE_LOWER).lower()
     return _INNER_BLANKS.sub(" ", text.strip(" \t\r\n\f\v"))
 
 
@@ -48,8 +46,7 @@ def normalized_name(col: Column | str) -> Column:
 def name_groups(records: DataFrame, id_alias: str) -> DataFrame:
     """Normalized names shared by two or more distinct ids, with sorted ids."""
     norm = (records.where(F.col("name").isNotNull())
-            .select("id", normalized_name("name").alias("normalized_name"))
-            .dropDuplicates(["normalized_name", "id"]))
+            .select("id", normalized_name("name").alias("normalized_name")))
     return (norm.groupBy("normalized_name")
             .agg(F.sort_array(F.collect_list("id")).alias(id_alias),
                  F.count(F.lit(1)).alias("n"))

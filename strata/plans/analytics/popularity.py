@@ -68,6 +68,30 @@ def moving_average_report(popularity: DataFrame, days: int = MOVING_AVERAGE_DAYS
                         F.avg("daily_mean").over(frame).alias("ma7"))
 
 
+def game_as_of_report(popularity: DataFrame, games: DataFrame) -> DataFrame:
+    """Every measurement with the game version that was valid when it was taken.
+
+    A game has few versions, so each measurement meets those up to its time and
+    keeps the latest; it stays, with NULLs, if there is none.
+    """
+    taken = popularity.select("id", "game_id", "popularity_type", "calculated_at", "value")
+    version = F.struct(F.col("updated_at").alias("game_updated_at"), "total_rating", "total_rating_count",
+                       "hypes")
+    versions = games.select(F.col("id").alias("game"), version.alias("version"))
+    valid = ((F.col("game_id") == F.col("game"))
+             & (F.col("version.game_updated_at") <= F.col("calculated_at")))
+    return (taken.join(versions, valid, "left").groupBy("id")
+            .agg(*[F.first(c).alias(c) for c in taken.columns if c != "id"],
+                 F.max_by("version", "version.game_updated_at").alias("version"))
+            .select(*taken.columns, "version.*"))
+
+
+def popularity_game_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Popularity measurements with the rating, votes and hype known at their time."""
+    return game_as_of_report(read_table(spark, root, "popularity_primitives"),
+                             read_table(spark, root, "games"))
+
+
 def popularity_latest_per_game_type(spark: SparkSession, root: str) -> DataFrame:
     """Latest popularity measurement per game and popularity type."""
     return latest_per_game_type_report(read_table(spark, root, "popularity_primitives"))

@@ -6,10 +6,14 @@ brought to the driver are the handful of counts of the non-null gate.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.tables import TABLES, Catalog
+from strata.plans.silver.refine import refine
+from strata.sinks.tables import published, work_path
+from strata.tables import TABLES, Catalog, read_table
 
 # Columns each landing table promises never to leave NULL.
 REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
@@ -34,32 +38,24 @@ class RequiredColumnViolation(ValueError):
     """A promised non-null column holds NULL."""
 
 
-def check_required_columns(cat: Catalog) -> None:
-    """Fail when a promised non-null column of any landing table holds NULL."""
-    bad = null_violations(table_summaries(cat))
-    if bad:
-        detail = ", ".join(f"{t}.{c}: {n}" for t, c, n in bad)
-        raise RequiredColumnViolation(f"NULL in promised columns: {detail}")
-
-
 def _per_key(table: str, raw: DataFrame) -> DataFrame:
     """One row per current record of a landing table, from one pass over its rows.
 
-    The delivered rows are first grouped on all columns (the distinct rows,
-    each with its multiplicity; map-side combine folds re-sent copies before
-    the shuffle).  Tables with a change stamp are then grouped by key: the
+    The delivered rows are first grouped by key, stamp and a 128-bit digest of
+    the whole row, so texts aren't shuffled; re-sent copies fold before the
+    shuffle.  Tables with a change stamp are then grouped by key: the
     key's distinct versions are counted and the current version's game
     reference is taken with ``max_by``.  Tables without one keep the
     distinct rows as current rows.  NULL counts of the promised columns ride
     along as sums of multiplicities.
     """
     spec = TABLES[table]
-    distinct = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("__mult"))
-    nulls = [F.when(F.col(c).isNull(), F.col("__mult")).otherwise(F.lit(0)).alias(f"__null_{c}")
-             for c in REQUIRED_COLUMNS[table]]
-    ref = [F.col(spec.game_ref).alias("__ref")] if spec.game_ref else []
-    rows = distinct.select(*spec.keys, *([spec.sequence] if spec.sequence else []),
-                           "__mult", F.lit(1).alias("__versions"), *nulls, *ref)
+    order = [spec.sequence] if spec.sequence else []
+    same = [*spec.keys, *order, F.md5(F.to_json(F.struct(*raw.columns)).cast("binary")).alias("__row")]
+    nulls = [F.count_if(F.col(c).isNull()).alias(f"__null_{c}") for c in REQUIRED_COLUMNS[table]]
+    ref = [F.first(spec.game_ref).alias("__ref")] if spec.game_ref else []
+    rows = (raw.groupBy(*same).agg(F.count(F.lit(1)).alias("__mult"), *nulls, *ref)
+            .drop("__row").withColumn("__versions", F.lit(1)))
     if not spec.sequence:
         return rows
     aggs = [F.sum("__mult").alias("__mult"), F.count(F.lit(1)).alias("__versions")]
@@ -134,11 +130,6 @@ def null_violations(summaries: DataFrame) -> list[tuple[str, str, int]]:
     return [(r[0], r[1], r[2]) for r in bad]
 
 
-def data_quality_report_frame(cat: Catalog) -> DataFrame:
-    """(table_name, check_name, value) for all landing tables."""
-    return report_from_summaries(table_summaries(cat))
-
-
 # Reference links checked for orphans: (child table, column, parent table, kind).
 ORPHAN_LINKS = (
     ("release_dates", "game", "games", "scalar"),
@@ -201,15 +192,19 @@ def classify_release_dates(release_dates: DataFrame, games: DataFrame,
     return rows.select("id", "game", "platform", "y", "m", reason.alias("reject_reason"))
 
 
-def write_release_quarantine(classified: DataFrame, current_rows: DataFrame, silver_path: str,
-                             quarantine_path: str) -> None:
-    """Valid rows (full current rows) to silver, rejected ones to quarantine."""
-    verdict = classified.select("id", "reject_reason")
-    tagged = current_rows.join(verdict, "id")
-    tagged.where(F.col("reject_reason").isNull()).drop("reject_reason") \
-        .write.mode("overwrite").parquet(silver_path)
-    tagged.where(F.col("reject_reason").isNotNull()) \
-        .write.mode("overwrite").parquet(quarantine_path)
+def write_release_quarantine(cat: Catalog, silver_path: str, quarantine_path: str) -> DataFrame:
+    """Valid release rows to silver, rejected ones with their reason to a quarantine table.
+
+    Returns the verdict on every row, as both tables hold it.
+    """
+    current = cat.current("release_dates")
+    verdict = classify_release_dates(current, cat.current("games"), cat.current("platforms"))
+    tagged = current.join(verdict.select("id", "reject_reason"), "id")
+    valid = refine(tagged.where(F.col("reject_reason").isNull()).drop("reject_reason"), "release_dates")
+    columns = ["id", "game", "platform", "y", "m"]
+    passed = published(valid, silver_path).select(*columns, F.lit(None).cast("string").alias("reject_reason"))
+    rejected = published(tagged.where(F.col("reject_reason").isNotNull()), quarantine_path)
+    return passed.unionByName(rejected.select(*columns, "reject_reason"))
 
 
 def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
@@ -225,16 +220,41 @@ def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
         summaries.unpersist()
         detail = ", ".join(f"{t}.{c}: {n}" for t, c, n in bad)
         raise RequiredColumnViolation(f"NULL in promised columns: {detail}")
-    return report_from_summaries(summaries)
+    return published(report_from_summaries(summaries), work_path(spark, "quality-report"))
+
+
+def arrival_lag_report(table: str, rows: DataFrame) -> DataFrame:
+    """One row: how many rows of a landing table were re-sent, and how late its rows arrive.
+
+    The delay runs from creation to the update that was delivered; measurements
+    are created when they arrive, so theirs runs from when they were taken.
+    """
+    spec = TABLES[table]
+    since = "calculated_at" if "calculated_at" in rows.columns else "created_at"
+    delay = f"updated_at - {since}" if spec.sequence else "CAST(NULL AS BIGINT)"
+    resent = F.col("delivered_rows") - F.col("ids")
+    return (rows.agg(F.count(F.lit(1)).alias("delivered_rows"),
+                     F.countDistinct(F.struct(*spec.keys)).alias("ids"),
+                     *[F.expr(f"percentile_disc({p / 100}) WITHIN GROUP (ORDER BY {delay})")
+                       .cast("bigint").alias(f"delay_p{p}") for p in (50, 90, 99)],
+                     F.max(F.expr(delay)).alias("delay_max"))
+            .select(F.lit(table).alias("table_name"), "delivered_rows", resent.alias("resent_rows"),
+                    F.try_divide(resent, "delivered_rows").alias("resent_share"),
+                    "delay_p50", "delay_p90", "delay_p99", "delay_max"))
+
+
+def landing_arrival_lag_report(spark: SparkSession, root: str) -> DataFrame:
+    """Arrival delays and re-sent rows of every landing table."""
+    return reduce(DataFrame.unionByName,
+                  [arrival_lag_report(t, read_table(spark, root, t)) for t in TABLES])
 
 
 def orphan_reference_report(spark: SparkSession, root: str) -> DataFrame:
     """Every current record whose reference points to no known record."""
-    return orphan_reference_report_frame(Catalog(spark, root))
+    return published(orphan_reference_report_frame(Catalog(spark, root)), work_path(spark, "orphans"))
 
 
 def release_dates_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Current release rows with the reason they are rejected (NULL if valid)."""
-    cat = Catalog(spark, root)
-    return classify_release_dates(cat.current("release_dates"), cat.current("games"),
-                                  cat.current("platforms"))
+    return write_release_quarantine(Catalog(spark, root), work_path(spark, "silver", "release_dates"),
+                                    work_path(spark, "quarantine", "release_dates"))

@@ -91,9 +91,8 @@ def franchise_release_cadence_report(franchises: DataFrame, games: DataFrame) ->
     A title is a known game listed by the franchise (each once) with a
     first_release_date.  dated_titles counts them; first_release and
     latest_release bound them; mean_gap_days is the average number of days
-    between consecutive titles' release days, (last day - first day) /
-    (titles - 1); max_gap_days the longest such gap.  Both are NULL for a
-    single title.  The gaps are taken between distinct release days per
+    between consecutive release days and max_gap_days the longest such gap.
+    Both are NULL if all titles came out on one day.  The gaps are taken between distinct release days per
     franchise, so a franchise's window holds at most one row per calendar
     day however many titles share a day.
     """
@@ -107,24 +106,44 @@ def franchise_release_cadence_report(franchises: DataFrame, games: DataFrame) ->
     gaps = (days.select("franchise_id",
                         (F.col("day") - F.lag("day").over(
                             Window.partitionBy("franchise_id").orderBy("day"))).alias("gap"))
-            .groupBy("franchise_id").agg(F.max("gap").alias("max_gap_days")))
+            .groupBy("franchise_id").agg(F.max("gap").alias("max_gap_days"),
+                                         F.avg("gap").alias("mean_gap_days")))
     summary = titles.groupBy("franchise_id").agg(
         F.count(F.lit(1)).alias("dated_titles"),
         F.min("first_release_date").alias("first_date"),
-        F.max("first_release_date").alias("last_date"),
-        F.min("day").alias("first_day"), F.max("day").alias("last_day"))
-    mean_gap = F.when(F.col("dated_titles") > 1,
-                      (F.col("last_day") - F.col("first_day")) / (F.col("dated_titles") - 1))
+        F.max("first_release_date").alias("last_date"))
     return (summary.join(gaps, "franchise_id")
             .join(franchises.select(F.col("id").alias("franchise_id"),
                                     F.col("name").alias("franchise_name")), "franchise_id")
             .select("franchise_id", "franchise_name", "dated_titles",
                     epoch_timestamp("first_date").alias("first_release"),
                     epoch_timestamp("last_date").alias("latest_release"),
-                    mean_gap.cast("double").alias("mean_gap_days"),
+                    "mean_gap_days",
                     F.col("max_gap_days").cast("bigint")))
 
 
+def platform_generation_lifecycle_report(release_dates: DataFrame, games: DataFrame,
+                                         platforms: DataFrame) -> DataFrame:
+    """Per platform generation: release years, distinct games, and the year with most of them.
+
+    Platforms without a generation form one group.  Each game counts once per
+    year and once overall, so its releases are first reduced to one row a year.
+    """
+    released = (release_dates.where(F.col("y") > 0)
+                .join(games.select(F.col("id").alias("game")), "game", "left_semi")
+                .join(platforms.select(F.col("id").alias("platform"), "generation"), "platform")
+                .select("generation", "game", "y").distinct())
+    years = released.groupBy("generation", "y").agg(F.count(F.lit(1)).alias("n"))
+    spans = years.groupBy("generation").agg(
+        F.min("y").alias("first_release_year"), F.max("y").alias("last_release_year"),
+        F.max(F.struct("n", (-F.col("y")).alias("minus_y"))).alias("peak"))
+    totals = (released.select("generation", "game").distinct()
+              .groupBy(F.col("generation").alias("of")).agg(F.count(F.lit(1)).alias("games")))
+    return (spans.join(totals, F.col("generation").eqNullSafe(F.col("of")))
+            .select("generation", "first_release_year", "last_release_year", "games",
+                    (-F.col("peak.minus_y")).alias("peak_year"), F.col("peak.n").alias("peak_year_games")))
+
+
 def platform_year_release_counts(spark: SparkSession, root: str) -> DataFrame:
     """Release rows and distinct games per year and platform with subtotals."""
     return platform_year_release_counts_report(Catalog(spark, root).current("release_dates"))
@@ -151,3 +170,10 @@ def franchise_release_cadence(spark: SparkSession, root: str) -> DataFrame:
     """Per franchise: dated titles, release span, mean and longest gap between titles."""
     cat = Catalog(spark, root)
     return franchise_release_cadence_report(cat.current("franchises"), cat.current("games"))
+
+
+def platform_generation_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    """First and last release year, peak year and games of each platform generation."""
+    cat = Catalog(spark, root)
+    return platform_generation_lifecycle_report(
+        cat.current("release_dates"), cat.current("games"), cat.current("platforms"))

@@ -2,7 +2,6 @@
 
 from strata.plans.gold.marts import (
     build_mart,
-    build_marts,
     company_scorecard,
     engine_adoption_trends,
     franchise_performance,
@@ -20,7 +19,7 @@ MART_NAMES = ("company_scorecard", "engine_adoption_trends", "franchise_performa
               "localization_coverage", "multiplayer_insights", "platform_market_share",
               "release_timeline")
 
-__all__ = ["MART_NAMES", "build_mart", "build_marts", "company_scorecard", "engine_adoption_trends",
+__all__ = ["MART_NAMES", "build_mart", "company_scorecard", "engine_adoption_trends",
            "franchise_performance", "game_catalog_enriched", "game_content_scoring",
            "genre_popularity_analysis", "localization_coverage", "multiplayer_insights",
            "platform_market_share", "release_timeline"]

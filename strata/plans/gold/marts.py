@@ -460,11 +460,6 @@ def build_mart(cat: Catalog, name: str) -> DataFrame:
     return _builders(cat)[name]()
 
 
-def build_marts(cat: Catalog) -> dict[str, DataFrame]:
-    """All ten marts over the current rows of a catalog, keyed by table name."""
-    return {name: build() for name, build in _builders(cat).items()}
-
-
 def _mart_job(name: str):
     def job(spark: SparkSession, root: str) -> DataFrame:
         return build_mart(Catalog(spark, root), name)

@@ -1,10 +1,9 @@
-"""Silver refinement profiles: ordered groups of SQL expressions per entity.
+"""What silver adds to a table's columns, from the roles declared in ``tables``.
 
-A table's settings list its transformations as groups keyed by a numeric
-prefix (``"10-audit"``, ``"20-dates"``, ``"30-..."``).  Groups run in prefix
-order; each adds its columns to the frame and keeps every existing column,
-so a later group may use a column an earlier group made.  The fold becomes
-one projection after Catalyst collapses the stacked selects.
+Added columns are SQL expressions in groups with a numeric prefix
+(``"10-run"``, ``"20-columns"``), as settings documents list them.  Groups run in
+prefix order and keep every existing column, so a later group may use a column
+that an earlier one made.  Catalyst folds them into one projection.
 """
 
 from __future__ import annotations
@@ -13,66 +12,31 @@ import re
 
 from pyspark.sql import DataFrame
 
-AUDIT_GROUP = {"10-audit": ["current_timestamp() AS _silver_created_at"]}
-STAMP_DATES_GROUP = {"20-dates": [
-    "from_unixtime(created_at) AS created_at_ts",
-    "from_unixtime(updated_at) AS updated_at_ts",
-]}
+from strata.tables import table_spec
 
-# Entity-specific third groups.
-ENTITY_GROUPS: dict[str, dict[str, list[str]]] = {
-    "games": {"30-games": [
-        "from_unixtime(CAST(first_release_date AS BIGINT)) AS first_release_date_ts",
-        "ROUND(rating, 2) AS rating_fr",
-        "ROUND(total_rating, 2) AS total_rating_fr",
-        "ROUND(aggregated_rating, 2) AS aggregated_rating_fr",
-    ]},
-    "companies": {"30-companies": [
-        "from_unixtime(start_date) AS start_date_ts",
-        "from_unixtime(change_date) AS change_date_ts",
-    ]},
-    "game_time_to_beats": {"30-hours": [
-        "normally / 3600 AS normally_hours",
-        "hastily / 3600 AS hastily_hours",
-        "completely / 3600 AS completely_hours",
-    ]},
-    "popularity_primitives": {"30-popularity": [
-        "from_unixtime(calculated_at) AS calculated_at_ts",
-        "ROUND(value, 4) AS popularity_value",
-    ]},
-    "release_dates": {"30-release": [
-        "from_unixtime(date) AS release_date_ts",
-    ]},
-}
+RUN_STAMP = "current_timestamp() AS _silver_created_at"
 
-# Entities delivered without change stamps: passed through with the run stamp.
-PASS_THROUGH = {"multiplayer_modes", "age_ratings"}
 
-
-def transformations_for(entity: str) -> dict[str, list[str]]:
+def added_columns(entity: str) -> dict[str, list[str]]:
     """The expression groups of one entity's bronze-to-silver step."""
-    if entity in PASS_THROUGH:
-        return dict(AUDIT_GROUP)
-    groups = dict(AUDIT_GROUP)
-    groups.update(STAMP_DATES_GROUP)
-    groups.update(ENTITY_GROUPS.get(entity, {}))
-    return groups
-
-
-_PREFIX = re.compile(r"^(\d+)")
+    spec = table_spec(entity)
+    by_role = [
+        *(f"from_unixtime({column}) AS {text}" for column, text in spec.times.items()),
+        *(f"round({column}, {digits}) AS {name}" for column, (name, digits) in spec.rounded.items()),
+        *(f"{column} / 3600 AS {column}_hours" for column in spec.durations),
+    ]
+    return {"10-run": [RUN_STAMP], "20-columns": by_role}
 
 
-def _order(key: str) -> tuple[int, str]:
-    m = _PREFIX.match(key)
-    if not m:
-        raise ValueError(f"transformation group {key!r} has no numeric prefix")
-    return int(m.group(1)), key
+def _order(group: str) -> tuple[int, str]:
+    number = re.match(r"\d+", group)
+    if not number:
+        raise ValueError(f"transformation group {group!r} has no numeric prefix")
+    return int(number[0]), group
 
 
 def apply_transformations(df: DataFrame, groups: dict[str, list[str]]) -> DataFrame:
     """Apply expression groups in numeric-prefix order, keeping all columns."""
-    for key in sorted(groups, key=_order):
-        exprs = groups[key]
-        if exprs:
-            df = df.selectExpr("*", *exprs)
+    for group in sorted(groups, key=_order):
+        df = df.selectExpr("*", *groups[group])
     return df

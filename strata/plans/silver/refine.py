@@ -10,45 +10,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.sinks.merge import create_keyed_table, merge_latest
-
-from strata.plans.silver.profiles import apply_transformations, transformations_for
-from strata.tables import TABLES, current_rows, read_table
-
-# Entities of the lookups table, each published as its own silver table.
-LOOKUP_ENTITIES = (
-    "genres", "themes", "game_modes", "player_perspectives", "game_types", "game_statuses",
-    "platform_types", "platform_families", "company_statuses", "age_rating_organizations",
-    "age_rating_categories", "language_support_types", "languages", "regions",
-    "popularity_types", "game_engines",
-)
+from strata.plans.silver.profiles import added_columns, apply_transformations
+from strata.sinks.merge import merge_latest, read_keyed_table
+from strata.tables import current_rows, read_table, table_spec
 
 
 def refine(bronze: DataFrame, entity: str) -> DataFrame:
     """The silver rows of one entity from its delivered (bronze) rows."""
-    if entity not in TABLES:
-        raise KeyError(f"unknown entity {entity!r}")
-    delivered = bronze.select(*[c for c in bronze.columns if not c.startswith("_bronze")])
-    return apply_transformations(current_rows(delivered, entity), transformations_for(entity))
+    delivered = bronze.select(*[c for c in bronze.columns if not c.startswith("_")])
+    return apply_transformations(current_rows(delivered, entity), added_columns(entity))
 
 
-def upsert_silver(spark: SparkSession, delivered: DataFrame, path: str, entity: str,
-                  buckets: int = 64, exists: bool = True) -> int:
-    """Merge a delivery into the silver table of ``entity`` at ``path``.
+def upsert_silver(delivered: DataFrame, path: str, entity: str, delivery: str) -> None:
+    """Merge the delivery of that name into the silver table of ``entity`` at ``path``.
 
-    The delivery is refined like a full load; a refined row replaces the
-    stored row of its key only when its ``updated_at`` is greater, and only
-    the key buckets holding such rows are rewritten.  With ``exists=False``
-    the table is created from the delivery.  Returns the buckets written.
+    The delivery is refined like a full load; a refined row counts only if its
+    ``updated_at`` is greater than that of earlier deliveries.  What is stored
+    stays as it is.
     """
-    spec = TABLES[entity]
+    spec = table_spec(entity)
     if spec.sequence is None:
         raise ValueError(f"{entity} has no change stamp to merge by")
-    refined = refine(delivered, entity)
-    if not exists:
-        create_keyed_table(refined, path, spec.keys, spec.sequence, buckets)
-        return buckets
-    return merge_latest(spark, refined, path, spec.keys, spec.sequence, buckets)
+    merge_latest(refine(delivered, entity), path, spec.keys, spec.sequence, delivery)
+
+
+def read_silver(spark: SparkSession, path: str, entity: str) -> DataFrame:
+    """The current rows of a table kept by ``upsert_silver``."""
+    spec = table_spec(entity)
+    return read_keyed_table(spark, path, spec.keys, spec.sequence)
 
 
 def silver_entity(spark: SparkSession, root: str, entity: str) -> DataFrame:

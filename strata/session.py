@@ -8,6 +8,7 @@ the runtime size of one side is small, and skewed partitions are split.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -57,7 +58,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder used to cut lineage of iterative jobs.
 
     The cluster names it in ``spark.checkpoint.dir``; it is only set here when
-    the session has none (local runs and tests), and then to a fresh folder.
+    the session has none, and then to a fresh folder.  That folder is on this
+    machine only, so it serves local runs; on a cluster the setting is required.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     current = spark.sparkContext.getCheckpointDir()
@@ -66,6 +68,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return configured
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="strata-ckpt-", dir=os.environ.get("TMPDIR", "/tmp"))
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)

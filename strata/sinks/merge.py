@@ -1,117 +1,61 @@
-"""Keep-latest merge into a Parquet table (copy-on-write by key bucket).
-
-The target table is partitioned by ``_bucket = pmod(xxhash64(key), n)``.  A
-merge finds the delivery rows that are newer than the target's row of their
-key (or whose key is new), and rewrites only the buckets holding such keys:
-
-1. the touched buckets' new contents (old rows not replaced, plus the newer
-   delivery rows) are written to a staging folder, which also cuts lineage
-   between reading and overwriting the target; only the buckets the
-   delivery's keys fall in are read from the target;
-2. those buckets are overwritten in the target with dynamic partition
-   overwrite; files of untouched buckets are left as they are.
-
-Merging the same delivery twice changes nothing (no row is newer the second
-time), and the result does not depend on how deliveries are split, because
-the table always holds the row with the greatest sequence per key.
+"""Keyed tables that keep the newest row per key, without rewriting what is there.
+
+Each delivery has its own folder below the table (``_delivery=<name>``), written
+once.  Readers take, per key, the row with the greatest sequence; of rows with
+equal ones that of the earlier delivery counts, by name.  So a merge leaves every
+existing file as it is, whatever it delivers:
+
+- a delivery that is written again replaces only its own folder, so a run that
+  stopped halfway is repaired by running it again;
+- delivering rows again under another name changes nothing;
+- the order and the split of deliveries don't matter.
+
+``compact`` writes the current rows to a new table once many deliveries slow
+reading down.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.current import keep_latest
-from strata.sinks.tables import remove_work_folder, work_path
-
-BUCKET = "_bucket"
-
-
-def bucket_of(keys: Sequence[str], buckets: int):
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-
-
-def _sequence(sequence: Sequence[str] | str) -> list[str]:
-    return [sequence] if isinstance(sequence, str) else list(sequence)
-
-
-def _order_key(columns: Sequence[str], prefix: str = "") -> Column:
-    """A struct of the sequence columns: structs compare field by field."""
-    return F.struct(*[F.col(prefix + c).alias(c) for c in columns])
-
-
-def create_keyed_table(df: DataFrame, path: str, keys: Sequence[str],
-                       sequence: Sequence[str] | str, buckets: int) -> None:
-    """Write the current rows of ``df`` as a new bucketed table."""
-    (keep_latest(df, keys, _sequence(sequence))
-     .withColumn(BUCKET, bucket_of(keys, buckets))
-     .repartition(BUCKET)
-     .write.mode("overwrite").partitionBy(BUCKET).parquet(path))
-
-
-def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BUCKET)
-
-
-def merge_latest(spark: SparkSession, delivery: DataFrame, path: str, keys: Sequence[str],
-                 sequence: Sequence[str] | str, buckets: int,
-                 replace_equal: bool = False) -> int:
-    """Merge a delivery into the keyed table at ``path``; returns touched buckets.
-
-    A delivery row replaces the table's row of its key when its sequence
-    (one column, or several compared in order) is greater, or also when
-    equal with ``replace_equal`` (for deliveries that carry recomputed
-    values under the same sequence, such as a replayed micro-batch).
-
-    The delivery is evaluated once (staged), and only the target buckets
-    its keys fall in are read: their ids (at most ``buckets`` values) become
-    a partition filter, so a small delivery into a large table scans a
-    small part of it.  The staging folders are removed at the end.
-    """
-    keys = list(keys)
-    seq = _sequence(sequence)
-    staged = []
-
-    def stage(df: DataFrame, name: str, partition: bool = False) -> DataFrame:
-        folder = work_path(spark, name)
-        staged.append(folder)
-        writer = df.write.mode("overwrite")
-        if partition:
-            # One task per bucket writes it: one file per bucket, not per (task, bucket).
-            writer = df.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET)
-        writer.parquet(folder)
-        return spark.read.parquet(folder)
-
-    try:
-        incoming = stage(keep_latest(delivery, keys, seq)
-                         .withColumn(BUCKET, bucket_of(keys, buckets)), "merge-incoming")
-        delivered = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
-        if not delivered:
-            return 0
-        target = spark.read.parquet(path).where(F.col(BUCKET).isin(delivered))
-        existing = target.select(*keys, *[F.col(c).alias(f"__old_{c}") for c in seq],
-                                 F.lit(True).alias("__present"))
-        new_key, old_key = _order_key(seq), _order_key(seq, "__old_")
-        wins = new_key >= old_key if replace_equal else new_key > old_key
-        newer = stage(incoming.join(existing, keys, "left")
-                      .where(F.col("__present").isNull() | wins)
-                      .drop("__present", *[f"__old_{c}" for c in seq]), "merge-newer")
-        touched = sorted(r[0] for r in newer.select(BUCKET).distinct().collect())
-        if not touched:
-            return 0
-        kept = (target.where(F.col(BUCKET).isin(touched))
-                .join(newer.select(*keys), keys, "left_anti"))
-        merged = stage(kept.unionByName(newer.select(*target.columns)), "merge-buckets",
-                       partition=True)
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            merged.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-        return len(touched)
-    finally:
-        for folder in staged:
-            remove_work_folder(spark, folder)
+
+DELIVERY = "_delivery"
+
+
+def delivery_path(path: str, name: str) -> str:
+    return f"{path.rstrip('/')}/{DELIVERY}=d{name}"
+
+
+def write_delivery(df: DataFrame, path: str, name: str) -> None:
+    """Write ``df`` as the delivery ``name`` of the table, in place of an earlier try."""
+    df.write.mode("overwrite").parquet(delivery_path(path, name))
+
+
+def merge_latest(delivered: DataFrame, path: str, keys: Sequence[str],
+                 sequence: Sequence[str] | str, name: str) -> None:
+    """Merge a delivery into the keyed table at ``path``, which may not exist yet."""
+    write_delivery(keep_latest(delivered, keys, sequence), path, name)
+
+
+def withdraw_delivery(spark: SparkSession, path: str, name: str) -> None:
+    """Take a delivery's rows out of the table as if it had never arrived."""
+    folder = delivery_path(path, name)
+    empty = spark.createDataFrame([], spark.read.parquet(folder).schema)
+    empty.write.mode("overwrite").parquet(folder)
+
+
+def read_keyed_table(spark: SparkSession, path: str, keys: Sequence[str],
+                     sequence: Sequence[str] | str) -> DataFrame:
+    """The current row of each key, with the columns of all deliveries."""
+    rows = spark.read.option("mergeSchema", True).parquet(path)
+    return keep_latest(rows, keys, sequence, [F.col(DELIVERY).asc()]).drop(DELIVERY)
+
+
+def compact(spark: SparkSession, path: str, new_path: str, keys: Sequence[str],
+            sequence: Sequence[str] | str) -> None:
+    """Write the current rows as the first delivery of a new table at ``new_path``."""
+    write_delivery(read_keyed_table(spark, path, keys, sequence), new_path, "0-compacted")

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.session import checkpoint_dir
 
@@ -39,13 +40,24 @@ def read_merged(spark: SparkSession, path: str, columns: Sequence[str] | None =
 
     A column absent from some files reads as NULL in their rows.
     """
-    df = spark.read.option("mergeSchema", True).parquet(path)
+    df = spark.read.option("mergeSchema", True).parquet(path).drop("_delivery")
     if columns:
         first = [c for c in columns if c in df.columns]
         df = df.select(*first, *[c for c in df.columns if c not in first])
     return df
 
 
+def published(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the table at ``path``, in place of its earlier version, and read it back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A fresh folder below the shared checkpoint folder for one run's tables."""
     base = checkpoint_dir(spark).rstrip("/")
@@ -69,15 +81,30 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
 
 
 def register_table(spark: SparkSession, database: str, table: str, path: str) -> bool:
-    """Register the Parquet folder ``path`` as ``database.table`` if absent.
+    """Register the Parquet folder ``path`` as ``database.table``, or bring the entry up to date.
 
-    Returns True when the table was created by this call.
+    A table that is there already gains the columns and deliveries that came
+    since.  Returns True when the table was created by this call.
     """
-    if spark.catalog.tableExists(f"`{database}`.`{table}`"):
-        return False
-    spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` USING parquet "
-              f"LOCATION '{path}'")
-    return True
+    name = f"`{database}`.`{table}`"
+    stored = spark.read.option("mergeSchema", True).parquet(path).schema
+    created = not spark.catalog.tableExists(name)
+    if created:
+        by = " PARTITIONED BY (_delivery)" if "_delivery" in stored.names else ""
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(stored.fields)}) USING parquet{by} "
+                  f"LOCATION '{path}'")
+    else:
+        known = spark.table(name).columns
+        if new := [f for f in stored.fields if f.name not in known]:
+            spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({_ddl(new)})")
+    if "_delivery" in stored.names:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(name)
+    return created
+
+
+def _ddl(fields: Sequence[T.StructField]) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
 
 
 def table_row_counts(spark: SparkSession, database: str) -> DataFrame:

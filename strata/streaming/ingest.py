@@ -2,11 +2,10 @@
 
 * ``landing_file_stream`` reads files as they appear in a landing folder.
   The file source records every file it has taken in the checkpoint, so a
-  restarted query only reads files it has not committed.
-* ``bronze_file_sink`` appends each micro-batch to a bronze Parquet table.
-  The Parquet sink commits a batch's files in its metadata log together
-  with the checkpoint; readers of the table see committed batches only, so
-  an interrupted batch leaves nothing visible and is redone on restart.
+  restarted query only reads files it has not committed, however old they are.
+* ``bronze_file_sink`` appends each micro-batch to a bronze table, in a folder
+  named by the batch, so an interrupted batch is replaced on restart.
+* ``load_new_files`` is both at once, for scheduled loads.
 * ``distinct_versions`` passes each (key, version) once, remembering the
   versions it has seen in checkpointed state.
 * ``release_dates_upsert_sink`` keeps a silver release-date table current.
@@ -17,14 +16,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from strata.plans.silver.profiles import ENTITY_GROUPS, apply_transformations
-from strata.streaming.upsert import upsert_sink
+from strata.functions import epoch_text
+from strata.sinks.merge import read_keyed_table
+from strata.schemas import declared_schema
+from strata.streaming.upsert import append_sink, upsert_sink
 
 BRONZE_STAMP = "_bronze_created_at"
+#: Without it the source forgets files a week older than the newest one, and never reads them.
+ANY_AGE = "3650000d"
 
 
 def landing_file_stream(spark: SparkSession, path: str, schema: T.StructType,
@@ -33,12 +35,13 @@ def landing_file_stream(spark: SparkSession, path: str, schema: T.StructType,
     """Rows of the files arriving below ``path`` (a folder or a glob).
 
     JSON landing files are whole documents (one array of row objects each),
-    read with ``multiLine``.  A stream needs its schema up front; use
-    ``infer_landing_schema`` to take it from the files already delivered.
+    read with ``multiLine``; a broken one stops the stream.  A stream needs its
+    schema up front; use ``infer_landing_schema`` to take it from the files
+    already delivered.
     """
-    reader = spark.readStream.format(fmt).schema(schema)
+    reader = spark.readStream.format(fmt).schema(schema).option("maxFileAge", ANY_AGE)
     if fmt == "json":
-        reader = reader.option("multiLine", True)
+        reader = reader.option("multiLine", True).option("mode", "FAILFAST")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     for key, value in (options or {}).items():
@@ -47,13 +50,18 @@ def landing_file_stream(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def infer_landing_schema(spark: SparkSession, path: str, fmt: str = "json",
-                         sampling_ratio: float = 1.0) -> T.StructType:
-    """The schema Spark infers from the landing files present below ``path``."""
-    reader = (spark.read.format(fmt).option("samplingRatio", sampling_ratio)
-              .option("recursiveFileLookup", True))
+                         table: str | None = None) -> T.StructType:
+    """The schema of the landing files present below ``path``.
+
+    Columns that ``table`` declares have the declared types, whatever a delivery
+    happens to hold; only others are inferred.
+    """
+    reader = spark.read.format(fmt).option("recursiveFileLookup", True)
     if fmt == "json":
-        reader = reader.option("multiLine", True)
-    return reader.load(path).schema
+        reader = reader.option("multiLine", True).option("mode", "FAILFAST")
+    else:
+        reader = reader.option("mergeSchema", True)
+    return declared_schema(table, reader.load(path).schema)
 
 
 def bronze_file_sink(stream: DataFrame, path: str, checkpoint: str,
@@ -62,11 +70,16 @@ def bronze_file_sink(stream: DataFrame, path: str, checkpoint: str,
 
     ``stamp`` is the micro-batch's time: one value per committed batch.
     """
-    return (stream.withColumn(stamp, F.current_timestamp())
-            .writeStream.format("parquet")
-            .outputMode("append")
-            .option("path", path)
-            .option("checkpointLocation", checkpoint))
+    return append_sink(stream, path, checkpoint, stamp)
+
+
+def load_new_files(spark: SparkSession, landing: str, path: str, checkpoint: str, table: str | None = None,
+                   fmt: str = "json", stamp: str = BRONZE_STAMP) -> None:
+    """Append the files below ``landing`` that no earlier run loaded to the table at ``path``."""
+    schema = infer_landing_schema(spark, landing, fmt, table)
+    stream = landing_file_stream(spark, landing, schema, fmt, options={"recursiveFileLookup": "true"})
+    query = bronze_file_sink(stream, path, checkpoint, stamp).trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
 def distinct_versions(stream: DataFrame, keys: Sequence[str] = ("id", "updated_at")) -> DataFrame:
@@ -79,8 +92,8 @@ def distinct_versions(stream: DataFrame, keys: Sequence[str] = ("id", "updated_a
     return stream.dropDuplicates(list(keys))
 
 
-def _silver_release_dates(batch: DataFrame) -> DataFrame:
-    return apply_transformations(batch, ENTITY_GROUPS["release_dates"])
+def _with_date_text(batch: DataFrame) -> DataFrame:
+    return batch.withColumn("release_date_ts", epoch_text("date"))
 
 
 def release_dates_upsert_sink(stream: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
@@ -88,4 +101,9 @@ def release_dates_upsert_sink(stream: DataFrame, path: str, checkpoint: str) ->
     ``release_date_ts`` (UTC text of ``date``); a late older version never
     replaces a newer one."""
     return upsert_sink(stream, path, ["id"], ["updated_at"], checkpoint,
-                       prepare=_silver_release_dates)
+                       prepare=_with_date_text)
+
+
+def read_release_dates(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a ``release_dates_upsert_sink`` table."""
+    return read_keyed_table(spark, path, ["id"], "updated_at")

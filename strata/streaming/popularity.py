@@ -22,13 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from strata.streaming.upsert import read_upserted, upsert_sink
+from strata.sinks.merge import read_keyed_table
+from strata.streaming.upsert import upsert_sink
 
 # Allowed delay between a measurement's event time and its arrival: 3 days in seconds.
 ALLOWED_LATENESS_SECONDS = 259200
 
 WINDOW_KEYS = ["game_id", "popularity_type", "window_start"]
 LATEST_KEYS = ["game_id", "popularity_type"]
+LATEST_SEQUENCE = ["calculated_at", "id"]
 # Column carrying the micro-batch id in the window table.
 BATCH = "_batch"
 
@@ -61,7 +63,7 @@ def daily_windows_sink(stream: DataFrame, path: str, checkpoint: str,
 
 def read_daily_windows(spark: SparkSession, path: str) -> DataFrame:
     """The window totals held by a ``daily_windows_sink`` table."""
-    return read_upserted(spark, path).drop(BATCH)
+    return read_keyed_table(spark, path, WINDOW_KEYS, BATCH).drop(BATCH)
 
 
 def latest_measurements(stream: DataFrame) -> DataFrame:
@@ -72,5 +74,9 @@ def latest_measurements(stream: DataFrame) -> DataFrame:
 def latest_measurements_sink(stream: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
     """Keep, per game and popularity type, the measurement with the greatest
     ``calculated_at`` (ties to the greatest id) in the table at ``path``."""
-    return upsert_sink(latest_measurements(stream), path, LATEST_KEYS,
-                       ["calculated_at", "id"], checkpoint)
+    return upsert_sink(latest_measurements(stream), path, LATEST_KEYS, LATEST_SEQUENCE, checkpoint)
+
+
+def read_latest_measurements(spark: SparkSession, path: str) -> DataFrame:
+    """The measurements held by a ``latest_measurements_sink`` table."""
+    return read_keyed_table(spark, path, LATEST_KEYS, LATEST_SEQUENCE)

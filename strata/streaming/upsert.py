@@ -1,71 +1,72 @@
-"""Micro-batch upserts into a keyed Parquet table (``foreachBatch`` sinks).
+"""Micro-batch upserts into a keyed table (``foreachBatch`` sinks).
 
-Structured Streaming replays a micro-batch after a failure with the same
-batch id and the same rows.  Each upsert here keeps, per key, the row with
-the greatest sequence and lets an equal sequence replace the stored row, so
-a replayed batch writes what the first attempt wrote: the table ends the
-same whether a batch ran once or several times.
+Structured Streaming replays a micro-batch after a failure with the same batch
+id and the same rows.  Each batch is a delivery of its own, named by the stream
+and the batch id, so a replay replaces what the first attempt left and no other
+file is touched.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from strata.sinks.merge import create_keyed_table, merge_latest, read_keyed_table
+from strata.sinks.merge import merge_latest, read_keyed_table, write_delivery
 
-# Buckets of a streaming upsert table; a batch rewrites only the buckets its keys fall in.
-DEFAULT_BUCKETS = 64
 
+def _batch_name(checkpoint: str, batch_id: int) -> str:
+    """Names of one stream sort by batch; another stream into the same table has its own."""
+    return f"{hashlib.md5(checkpoint.encode()).hexdigest()[:8]}-{batch_id:012d}"
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
-    return True
+
+def append_sink(source: DataFrame, path: str, checkpoint: str, stamp: str) -> DataStreamWriter:
+    """A stream writer that appends each micro-batch to ``path`` exactly once, stamped."""
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        write_delivery(batch.withColumn(stamp, F.current_timestamp()), path,
+                       _batch_name(checkpoint, batch_id))
+
+    return source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
 
 
-def upsert(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str],
-           sequence: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge one batch into the keyed table at ``path`` (created on first use)."""
-    if not table_exists(spark, path):
-        create_keyed_table(batch, path, keys, sequence, buckets)
-    else:
-        merge_latest(spark, batch, path, keys, sequence, buckets, replace_equal=True)
+DELETED = "_deleted"
 
 
-def upsert_sink(writer_source: DataFrame, path: str, keys: Sequence[str],
-                sequence: Sequence[str], checkpoint: str,
-                prepare: Callable[[DataFrame], DataFrame] | None = None,
-                output_mode: str = "append",
-                batch_column: str | None = None,
-                buckets: int = DEFAULT_BUCKETS) -> DataStreamWriter:
-    """A stream writer whose micro-batches are upserted into ``path``.
+def changes_sink(changes: DataFrame, path: str, keys: Sequence[str], sequence: Sequence[str],
+                 is_delete: Column, checkpoint: str) -> DataStreamWriter:
+    """Apply a stream of inserts, updates and deletes to the table at ``path``.
 
-    ``prepare`` shapes each micro-batch (as a batch DataFrame) before the
-    merge.  With ``batch_column`` each row also carries its micro-batch id
-    under that name (use it as the sequence when a later batch's row must
-    replace an earlier one, as for running aggregates in update mode).  The
-    checkpoint records which batches committed, so a restarted query
-    resumes after the last committed batch.
+    Every change carries the whole row.  A delete stays in the table as a mark, so
+    that older changes which arrive after it don't bring the row back.
+    """
+    return upsert_sink(changes.withColumn(DELETED, is_delete), path, keys, sequence, checkpoint)
+
+
+def read_changed_table(spark: SparkSession, path: str, keys: Sequence[str],
+                       sequence: Sequence[str]) -> DataFrame:
+    """The rows of a ``changes_sink`` table whose newest change is not a delete."""
+    return read_keyed_table(spark, path, keys, sequence).where(~F.col(DELETED)).drop(DELETED)
+
+
+def upsert_sink(source: DataFrame, path: str, keys: Sequence[str], sequence: Sequence[str],
+                checkpoint: str, prepare: Callable[[DataFrame], DataFrame] | None = None,
+                output_mode: str = "append", batch_column: str | None = None) -> DataStreamWriter:
+    """A stream writer whose micro-batches are merged into the keyed table at ``path``.
+
+    ``prepare`` shapes each micro-batch (as a batch DataFrame) before the merge.
+    With ``batch_column`` each row also carries its micro-batch id under that
+    name (use it as the sequence when a later batch's row must replace an
+    earlier one, as for running aggregates in update mode).  The checkpoint
+    records which batches committed, so a restarted query resumes after the last.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = prepare(batch) if prepare else batch
         if batch_column:
             rows = rows.withColumn(batch_column, F.lit(batch_id).cast("bigint"))
-        upsert(batch.sparkSession, rows, path, keys, sequence, buckets)
-
-    return (writer_source.writeStream
-            .outputMode(output_mode)
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(write_batch))
-
+        merge_latest(rows, path, keys, sequence, _batch_name(checkpoint, batch_id))
 
-def read_upserted(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of an upsert table."""
-    return read_keyed_table(spark, path)
+    return (source.writeStream.outputMode(output_mode)
+            .option("checkpointLocation", checkpoint).foreachBatch(write_batch))

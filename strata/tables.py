@@ -9,53 +9,77 @@ regions, ...) live together in ``lookups`` and are served per entity.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.current import keep_latest
+from strata.session import apply_required_conf
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """Key, change stamp and game reference of one landing table."""
+    """Key, change stamp and game reference of a landing table, and roles of its columns.
+
+    ``times`` maps columns of epoch seconds to the names of their texts,
+    ``rounded`` maps columns to the name and digits of their rounded values, and
+    ``durations`` are columns of seconds that silver also gives in hours.
+    """
     name: str
-    keys: tuple[str, ...]
-    sequence: str | None
+    keys: tuple[str, ...] = ("id",)
+    sequence: str | None = "updated_at"
     game_ref: str | None = None
+    times: Mapping[str, str] = field(default_factory=lambda: dict(STAMPS))
+    rounded: Mapping[str, tuple[str, int]] = field(default_factory=dict)
+    durations: tuple[str, ...] = ()
+
+
+def _texts(*columns: str) -> dict[str, str]:
+    return {**STAMPS, **{c: f"{c}_ts" for c in columns}}
 
 
+STAMPS = {"created_at": "created_at_ts", "updated_at": "updated_at_ts"}
+
 # The twelve landing entities of the catalog, in load order.
 TABLES: dict[str, TableSpec] = {spec.name: spec for spec in [
-    TableSpec("games", ("id",), "updated_at"),
-    TableSpec("release_dates", ("id",), "updated_at", "game"),
-    TableSpec("popularity_primitives", ("id",), "updated_at", "game_id"),
-    TableSpec("language_supports", ("id",), "updated_at", "game"),
-    TableSpec("involved_companies", ("id",), "updated_at", "game"),
-    TableSpec("companies", ("id",), "updated_at"),
-    TableSpec("game_time_to_beats", ("id",), "updated_at", "game_id"),
-    TableSpec("multiplayer_modes", ("id",), None, "game"),
-    TableSpec("age_ratings", ("id",), None),
-    TableSpec("franchises", ("id",), "updated_at"),
-    TableSpec("platforms", ("id",), "updated_at"),
-    TableSpec("lookups", ("entity", "id"), "updated_at"),
+    TableSpec("games", times=_texts("first_release_date"),
+              rounded={c: (f"{c}_fr", 2) for c in ("rating", "total_rating", "aggregated_rating")}),
+    TableSpec("release_dates", game_ref="game", times={**STAMPS, "date": "release_date_ts"}),
+    TableSpec("popularity_primitives", game_ref="game_id", times=_texts("calculated_at"),
+              rounded={"value": ("popularity_value", 4)}),
+    TableSpec("language_supports", game_ref="game"),
+    TableSpec("involved_companies", game_ref="game"),
+    TableSpec("companies", times=_texts("start_date", "change_date")),
+    TableSpec("game_time_to_beats", game_ref="game_id", durations=("normally", "hastily", "completely")),
+    TableSpec("multiplayer_modes", sequence=None, game_ref="game", times={}),
+    TableSpec("age_ratings", sequence=None, times={}),
+    TableSpec("franchises"),
+    TableSpec("platforms"),
+    TableSpec("lookups", keys=("entity", "id")),
 ]}
 
 
+def table_spec(name: str) -> TableSpec:
+    """A table's declaration; one that isn't declared has an id and change stamps."""
+    return TABLES.get(name) or TableSpec(name)
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """All delivered rows of one landing table."""
+    """All delivered rows of one landing table, in a session that renders times in UTC."""
+    apply_required_conf(spark)
     return spark.read.parquet(table_path(root, name))
 
 
 def current_rows(df: DataFrame, name: str) -> DataFrame:
     """Current rows of a landing table given its delivered rows."""
-    spec = TABLES[name]
+    spec = table_spec(name)
     return keep_latest(df, spec.keys, spec.sequence)
 
 
@@ -98,10 +122,11 @@ class PublishedCatalog:
     """Access to published silver tables (already one current row per key).
 
     Same interface as ``Catalog``: ``current(name)`` reads the silver table
-    ``<root>/<name>``; ``lookup(entity)`` reads the entity's own silver table.
+    ``<root>/<name>``; ``lookup(entity)`` reads the entity's rows of ``lookups``.
     """
 
     def __init__(self, spark: SparkSession, root: str):
+        apply_required_conf(spark)
         self.spark = spark
         self.root = root.rstrip("/")
 
@@ -109,4 +134,5 @@ class PublishedCatalog:
         return self.spark.read.parquet(f"{self.root}/{name}")
 
     def lookup(self, entity: str) -> DataFrame:
-        return self.current(entity).select("id", "name", "description")
+        return (self.current("lookups").where(F.col("entity") == entity)
+                .select("id", "name", "description"))

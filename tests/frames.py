@@ -18,7 +18,7 @@ import pandas as pd
 
 TABLE_NAMES = ["games", "release_dates", "popularity_primitives", "language_supports",
                "involved_companies", "companies", "game_time_to_beats", "multiplayer_modes",
-               "age_ratings", "franchises", "platforms", "lookups"]
+               "age_ratings", "franchises", "platforms", "lookups", "nation", "customer", "orders"]
 
 
 def data_dir(scale: str) -> str:

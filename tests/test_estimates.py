@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 
 from frames import data_dir, duckdb_result
-from strata.operators.sketches import heavy_hitters
 from strata.plans.analytics import estimates
 
 SCALES = ["sf0.01", "odd", "sf0.1"]
@@ -66,11 +65,3 @@ def test_heavy_platforms(spark, scale):
     for p, est in got.items():
         assert counts.get(p, 0) >= 0.01 * total
         assert abs(est - counts[p]) <= 0.005 * total
-
-
-def test_heavy_hitters_hot_key(spark):
-    """One key holding a third of the rows, spread over many partitions."""
-    rows = [(1,)] * 3000 + [(k % 200 + 2,) for k in range(6000)]
-    df = spark.createDataFrame(rows, "key bigint").repartition(16)
-    got = {r.key: r.counter for r in heavy_hitters(df, "key", 100).collect()}
-    assert 1 in got and abs(got[1] - 3000) <= 0.005 * len(rows) + 60

@@ -8,19 +8,22 @@ final tables with results computed directly.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
 
-from frames import assert_same_rows
+from frames import assert_same_rows, data_dir
 from strata.plans.pipeline import load_settings, render, table_settings
 from strata.plans.silver.profiles import apply_transformations
-from strata.sinks.merge import bucket_of, create_keyed_table, merge_latest, read_keyed_table
-from strata.sinks.tables import work_path
+from strata.plans.pipeline import full_refresh, run_step
+from strata.sinks.merge import compact, merge_latest, read_keyed_table, withdraw_delivery
+from strata.sinks.tables import read_merged, table_row_counts, work_path
 from strata.streaming.ingest import distinct_versions, landing_file_stream, \
-    release_dates_upsert_sink
+    read_release_dates, release_dates_upsert_sink
 from strata.streaming.popularity import daily_windows_sink, latest_measurements_sink, \
-    read_daily_windows
-from strata.streaming.upsert import read_upserted
+    read_daily_windows, read_latest_measurements
 
 DAY = 86400
 
@@ -47,7 +50,7 @@ def test_render_fills_nested_variables():
     bronze = out["step_raw_to_bronze"]
     assert bronze["source"]["path"] == "s3a://bucket/landing/games"
     assert bronze["target"]["path"] == "s3a://bucket/lake/bronze/games"
-    assert bronze["target"]["database"] == "games_analytics_bronze"
+    assert bronze["target"]["database"] == "strata_bronze"
     assert out["step_bronze_to_silver"]["target"]["options"]["primary_key"] == ["id"]
     assert "${" not in str(out)
 
@@ -59,6 +62,13 @@ def test_render_rejects_unknown_variables():
         load_settings('{"layer": "silver", "project": "p"}')
 
 
+def test_render_fills_any_depth_and_refuses_circles():
+    chain = {f"v{i}": f"${{v{i + 1}}}" for i in range(30)} | {"v30": "end"}
+    assert render({"path": "${v0}"}, **chain)["path"] == "end"
+    with pytest.raises(ValueError):
+        render({"path": "${a}"}, a="${b}", b="${a}")
+
+
 def test_expression_groups_run_in_prefix_order(spark):
     df = spark.createDataFrame([(1,), (2,)], "x bigint")
     groups = {"30-last": ["y * 10 AS z"], "9-first": ["x + 1 AS y"]}
@@ -110,7 +120,7 @@ def test_latest_measurement_per_key(spark, files):
                                  max_files_per_trigger=1)
     out = work_path(spark, "test-latest")
     _run(latest_measurements_sink(stream, out, work_path(spark, "test-ckpt")))
-    got = {(r.game_id, r.popularity_type): r.id for r in read_upserted(spark, out).collect()}
+    got = {(r.game_id, r.popularity_type): r.id for r in read_latest_measurements(spark, out).collect()}
     # (10, 1): id 3 is newest in event time; lateness does not apply to this table.
     assert got == {(10, 1): 3, (10, 2): 4, (11, 1): 6}
 
@@ -128,7 +138,7 @@ def test_release_upsert_keeps_newest_and_restarts_cleanly(spark):
                                      max_files_per_trigger=2)
         _run(release_dates_upsert_sink(stream, out, ckpt))
         rows = {r.id: (r.updated_at, r.release_date_ts)
-                for r in read_upserted(spark, out).collect()}
+                for r in read_release_dates(spark, out).collect()}
         assert rows == {1: (20, "1970-01-02 00:00:00"), 2: (5, "1970-01-01 01:00:00")}
 
 
@@ -143,26 +153,77 @@ def test_distinct_versions_pass_once(spark):
     assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == sorted(set(RELEASES))
 
 
-def _bucket_files(spark, path):
-    rows = (spark.read.parquet(path).select("_bucket", F.input_file_name().alias("f"))
-            .distinct().collect())
-    out: dict[int, set[str]] = {}
-    for r in rows:
-        out.setdefault(r["_bucket"], set()).add(r["f"])
-    return out
-
-
-def test_merge_rewrites_only_buckets_with_newer_keys(spark):
-    # Versions made up for the test: 200 keys at version 1.
-    base = spark.range(200).select(F.col("id"), F.lit(1).alias("v"), F.lit("a").alias("payload"))
-    path = work_path(spark, "test-merge")
-    create_keyed_table(base, path, ["id"], "v", 8)
-    before = _bucket_files(spark, path)
-    # Key 7 gets version 2, key 8 an older version 0 (ignored).
-    delivery = spark.createDataFrame([(7, 2, "b"), (8, 0, "old")], "id bigint, v int, payload string")
-    assert merge_latest(spark, delivery, path, ["id"], "v", 8) == 1
-    after = _bucket_files(spark, path)
-    hot = spark.range(7, 8).select(bucket_of(["id"], 8)).first()[0]
-    assert {b for b in before if before[b] != after.get(b)} == {hot}
-    rows = {r.id: (r.v, r.payload) for r in read_keyed_table(spark, path).collect()}
-    assert len(rows) == 200 and rows[7] == (2, "b") and rows[8] == (1, "a")
+def _files(spark, path):
+    return {r[0] for r in spark.read.parquet(path).select(F.input_file_name()).distinct().collect()}
+
+
+def test_merge_leaves_stored_files_and_keeps_the_newest(spark):
+    schema = "id bigint, v int, payload string"
+    path, keys = work_path(spark, "test-merge"), ["id"]
+
+    def rows(table=path):
+        return {r["id"]: (r["v"], r["payload"]) for r in read_keyed_table(spark, table, keys, "v").collect()}
+
+    merge_latest(spark.range(200).selectExpr("id", "1 as v", "'a' as payload"), path, keys, "v", "1")
+    before = _files(spark, path)
+    # Made up for the test: a newer row, an older one, and one that is sent again.
+    second = spark.createDataFrame([(7, 2, "b"), (8, 0, "old"), (9, 1, "again")], schema)
+    for _ in range(2):  # a delivery may be written again
+        merge_latest(second, path, keys, "v", "2")
+        assert before <= _files(spark, path)
+        assert len(rows()) == 200 and rows()[7] == (2, "b")
+        assert rows()[8] == (1, "a") and rows()[9] == (1, "a")
+    compact(spark, path, f"{path}-compacted", keys, "v")
+    assert rows(f"{path}-compacted") == rows()
+    withdraw_delivery(spark, path, "2")
+    assert rows()[7] == (1, "a") and len(rows()) == 200
+
+
+def _drop(spark, folder, name, text, days_old=0):
+    """One landing file with the given text and age."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(path)
+    out.write(bytearray(text.encode()))
+    out.close()
+    at = int((time.time() - days_old * DAY) * 1000)
+    fs.setTimes(path, at, at)
+
+
+def test_landing_files_load_once_whatever_their_age_and_number_types(spark):
+    landing, lake = work_path(spark, "test-landing"), work_path(spark, "test-lake")
+    project = f"test_{uuid.uuid4().hex[:8]}"
+    doc = render(table_settings("games", project=project), datalake_path=lake, landing_path=landing)
+
+    def load():
+        path = run_step(spark, doc, "step_raw_to_bronze")
+        return {r["id"]: r["rating"] for r in read_merged(spark, path).collect()}
+
+    _drop(spark, landing, "a.json", '[{"id": 1, "rating": 80, "genres": []}]')
+    assert load() == load() == {1: 80.0}
+    _drop(spark, landing, "b.json", '[{"id": 2, "rating": 80.5, "genres": [3], "new_column": "x"}]', 30)
+    assert load() == {1: 80.0, 2: 80.5}
+    table = spark.table(f"{project}_bronze.games")
+    assert table.where("new_column = 'x'").count() == 1 and table.count() == 2
+    assert table_row_counts(spark, f"{project}_bronze").first()["row_count"] == 2
+    _drop(spark, landing, "broken.json", '[{"id": 3, "rating"')
+    with pytest.raises(Exception, match="(?i)malformed"):
+        load()
+
+
+def test_scheduled_load_may_run_again(spark):
+    lake, project = work_path(spark, "test-lake"), f"test_{uuid.uuid4().hex[:8]}"
+    counts = [sorted(map(tuple, full_refresh(spark, data_dir("sf0.001"), lake, project=project).collect()))
+              for _ in range(2)]
+    assert counts[0] == counts[1] and len(counts[0]) == 34
+
+
+def test_a_mart_may_be_sql_text(spark):
+    lake, project = work_path(spark, "test-lake"), f"test_{uuid.uuid4().hex[:8]}"
+    spark.createDataFrame([(1, "a"), (2, "a")], "id int, kind string").createOrReplaceTempView("kinds_of_test")
+    doc = {"project": project, "table": "kinds", "layer": "gold", "step_silver_to_gold": {
+        "source": {"query": "SELECT kind AS id, count(*) AS n FROM kinds_of_test GROUP BY kind"},
+        "target": {"path": f"{lake}/gold/kinds", "database": f"{project}_gold"}}}
+    for _ in range(2):
+        run_step(spark, doc, "step_silver_to_gold")
+        assert [(r["id"], r["n"]) for r in spark.table(f"{project}_gold.kinds").collect()] == [("a", 2)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from frames import data_dir
 from strata.plans.analytics import quality
 from strata.sinks.tables import work_path
-from strata.tables import TABLES, read_table
+from strata.tables import TABLES, Catalog, read_table
 
 
 def test_report_fails_on_null_in_promised_column(spark):
@@ -27,3 +27,13 @@ def test_report_fails_on_null_in_promised_column(spark):
     # The untouched tables pass the gate.
     rows = quality.data_quality_report(spark, source).collect()
     assert {r.table_name for r in rows} == set(TABLES)
+
+
+def test_quarantine_splits_the_current_rows(spark):
+    cat = Catalog(spark, data_dir("odd"))
+    silver, aside = work_path(spark, "test-silver"), work_path(spark, "test-quarantine")
+    verdict = quality.write_release_quarantine(cat, silver, aside)
+    good, bad = spark.read.parquet(silver), spark.read.parquet(aside)
+    assert good.count() + bad.count() == verdict.count() == cat.current("release_dates").count()
+    assert bad.where("reject_reason is null").count() == 0 < bad.count()
+    assert "release_date_ts" in good.columns

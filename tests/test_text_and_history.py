@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
 import brute
 from frames import data_dir
-from strata.plans.analytics import history, names
+from strata.plans.analytics import history, names, popularity, releases
+from strata.plans.silver import refine
+from strata.sinks.tables import work_path
 
 SCALES = ["sf0.01", "odd"]
 
@@ -50,3 +54,37 @@ def test_late_versions_across_chunks(spark):
          (3, None, 7), (1, 8, 8)], "id bigint, updated_at bigint, position bigint")
     got = sorted(tuple(r) for r in history.late_versions_report(rows, chunk=2).collect())
     assert got == [(1, 3, 5, 2), (1, 4, 5, 4), (1, 8, 9, 8)]
+
+
+def test_history_merge_closes_the_interval_before(spark):
+    """Versions made up for the test: a later delivery brings a newer and an older one."""
+    schema = "id bigint, updated_at bigint, name string, status bigint, parent bigint"
+    first = spark.createDataFrame([(1, 10, "a", 1, None), (2, 10, "b", None, 1)], schema)
+    second = spark.createDataFrame([(1, 30, "c", 1, None), (1, 5, "z", 1, None), (1, 10, "a", 1, None)], schema)
+    path = work_path(spark, "test-history")
+    for delivery, rows in (("1", first), ("2", second), ("2", second)):
+        history.merge_history(spark, rows, path, delivery)
+    columns = ["id", "version", "name", "valid_from", "valid_to", "is_current"]
+    got = sorted(tuple(r) for r in history.read_history(spark, path).select(
+        *columns[:3], F.unix_seconds("valid_from"), F.coalesce(F.unix_seconds("valid_to"), F.lit(0)),
+        "is_current").collect())
+    assert got == [(1, 1, "z", 5, 10, False), (1, 2, "a", 10, 30, False), (1, 3, "c", 30, 0, True),
+                   (2, 1, "b", 10, 0, True)]
+
+
+def test_cadence_counts_gaps_between_days(spark):
+    """Three titles on two days: one gap of 100 days."""
+    franchises = spark.createDataFrame([(1, "f", [1, 2, 3])], "id bigint, name string, games array<bigint>")
+    games = spark.createDataFrame([(1, 86400), (2, 86500), (3, 101 * 86400)],
+                                  "id bigint, first_release_date bigint")
+    row = releases.franchise_release_cadence_report(franchises, games).first()
+    assert (row["dated_titles"], row["mean_gap_days"], row["max_gap_days"]) == (3, 100.0, 100)
+
+
+def test_times_are_utc_in_any_session(spark):
+    root = data_dir("sf0.001")
+    jobs = [refine.silver_companies, releases.platform_release_lag, popularity.popularity_daily_top100]
+    wanted = [sorted(map(str, job(spark, root).drop("_silver_created_at").collect())) for job in jobs]
+    for job, rows in zip(jobs, wanted):
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert sorted(map(str, job(spark, root).drop("_silver_created_at").collect())) == rows
