@@ -4,7 +4,10 @@ A document is the set of its five-word shingles, and two are linked when their
 sets overlap by three quarters or more.  Documents with equal sets are
 represented by one of them.  The signatures of the representatives are sorted in
 several orders; documents that share a prefix there are candidates.  Where many
-do, the prefix has to be longer, so that no region forms too many pairs.
+do, each is compared with its neighbours, which share the longest prefixes, and
+then with the region's hubs, the documents most like all others there.  Copies that
+were changed in different places are less like each other than like those that
+were hardly changed, so hubs find the links that neighbours miss.
 
 Candidates are confirmed on the full sets in two steps.  Direct neighbours in a few
 orders come first and already join most of a large group.  After that only
@@ -24,25 +27,23 @@ from pyspark.sql import functions as F
 from strata.llm.sieve import sieve_of
 from strata.llm.stored import stored
 from strata.llm.textbatch import TextBatch, mix
-from strata.operators.graph import connected_components
 
 WIDTH = 5
 SIMILARITY = 0.75
-#: A pair of similarity 0.75 shares two leading values in none of 20 orders once in 10 million.
-ORDERS = 20
+#: A pair of similarity 0.75 shares two leading values in none of 24 orders once in 400 million.
+ORDERS = 24
 LEAST_DEPTH = 2
 MOST_DEPTH = 6
-VALUES = ORDERS * LEAST_DEPTH
-#: Regions with more documents than this are split by the next value.
-REGION = 1024
+VALUES = 40
+#: Regions with more documents than this have so many hubs.
+REGION, HUBS = 32, 6
 #: Orders whose direct neighbours are confirmed first.
 FIRST_ORDERS = 6
 #: Candidates that agree in less of their signature are over four standard errors below 0.75.
 LEAST_AGREEMENT = 0.45
 _MULTIPLIERS = mix(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
-#: For each order, which signature values it is sorted by: two of its own, then others'.
-_PLACES = np.array([[(LEAST_DEPTH * t + d * (1 if d < LEAST_DEPTH else 7)) % VALUES
-                     for d in range(MOST_DEPTH)] for t in range(ORDERS)])
+#: For each order, which signature values it is sorted by; no two orders begin with the same pair.
+_PLACES = np.array([[(t + 7 * d) % VALUES for d in range(MOST_DEPTH)] for t in range(ORDERS)])
 
 
 def signatures(batch: TextBatch, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -111,48 +112,49 @@ def _in_orders(representatives: DataFrame, orders: int) -> DataFrame:
         run, "key binary, doc_id bigint, component bigint, sketch binary")
 
 
-def regions(keys: np.ndarray, most: int = REGION) -> tuple[np.ndarray, np.ndarray]:
-    """(region of each sorted key, length of the prefix it shares with the key before it).
+def hubs(ids: np.ndarray, sketches: np.ndarray) -> np.ndarray:
+    """Positions of the sketches that agree most with the commonest value of each place.
 
-    Keys of a region share two values, or as many more as it takes to have at
-    most ``most`` of them; where even whole keys are equal, they are cut in blocks.
+    Ties go to the smallest id, so that regions of a group have the same hubs in all orders.
     """
-    same = keys[1:] == keys[:-1]
-    shared = np.zeros(len(keys), dtype=np.int64)
-    parts = np.concatenate((same[:, :1], same[:, 1:].reshape(len(same), MOST_DEPTH, 4).all(axis=2)),
-                           axis=1)
-    shared[1:] = np.cumprod(parts, axis=1).sum(axis=1) - 1
-    opens = shared < LEAST_DEPTH
-    for depth in range(LEAST_DEPTH + 1, MOST_DEPTH + 1):
-        region = np.cumsum(opens)
-        opens |= (np.bincount(region)[region] > most) & (shared < depth)
-    starts = np.flatnonzero(opens)
-    within = np.arange(len(keys)) - starts[np.cumsum(opens) - 1]
-    return np.cumsum(opens | (within % most == 0)), shared
-
-
-def neighbours(keys: np.ndarray, components: np.ndarray, sketches: np.ndarray,
-               steps: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of positions in one region, ``steps`` apart at most, that may be similar.
-
-    Their components differ, and they agree in enough of their sketches.
+    common = [np.bincount(column).argmax() for column in sketches.T]
+    return np.lexsort((ids, -(sketches == common).sum(axis=1)))[:HUBS]
+
+
+def neighbours(keys: np.ndarray, ids: np.ndarray, components: np.ndarray, sketches: np.ndarray,
+               first_only: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of positions in the sorted ``keys`` that may be similar.
+
+    They share two leading values or more, their components differ, and they agree
+    in enough of their sketches.  In crowded regions one of them is a hub.  With
+    ``first_only`` direct neighbours are taken everywhere, and no others but hubs.
     """
-    region, shared = regions(keys)
-    left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for step in range(1, min(steps + 1, len(keys))):
+    lead = keys[:, :1 + 4 * LEAST_DEPTH]
+    opens = np.ones(len(keys), dtype=bool)
+    opens[1:] = (lead[1:] != lead[:-1]).any(axis=1)
+    region = np.cumsum(opens) - 1
+    sizes = np.bincount(region)
+    crowded = sizes[region] > REGION
+    left, right = [], []
+    for step in range(1, min(2 if first_only else REGION, len(keys))):
         together = region[step:] == region[:-step]
-        if step == 1:
-            together |= shared[1:] == MOST_DEPTH
-        if not together.any():
-            break
-        i = np.flatnonzero(together & (components[step:] != components[:-step]))
-        i = i[(sketches[i] == sketches[i + step]).mean(axis=1) >= LEAST_AGREEMENT]
-        left.append(i)
-        right.append(i + step)
-    return np.concatenate(left), np.concatenate(right)
-
-
-def candidates(representatives: DataFrame, orders: int = ORDERS, steps: int = REGION) -> DataFrame:
+        if not first_only:
+            together &= ~crowded[step:]
+        left.append(np.flatnonzero(together))
+        right.append(left[-1] + step)
+    for start in np.flatnonzero(opens & crowded):
+        end = start + sizes[region[start]]
+        centres = start + hubs(ids[start:end], sketches[start:end])
+        left.append(np.tile(np.arange(start, end), len(centres)))
+        right.append(np.repeat(centres, end - start))
+    i, j = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (left, right))
+    apart = components[i] != components[j]
+    i, j = i[apart], j[apart]
+    alike = (sketches[i] == sketches[j]).mean(axis=1) >= LEAST_AGREEMENT
+    return i[alike], j[alike]
+
+
+def candidates(representatives: DataFrame, orders: int = ORDERS, first_only: bool = False) -> DataFrame:
     """(a, b): pairs of different ``component`` that share a region of an order, ``a`` below ``b``.
 
     A region on the edge between two tasks may lose pairs in that order; the
@@ -162,7 +164,7 @@ def candidates(representatives: DataFrame, orders: int = ORDERS, steps: int = RE
         held: list[np.ndarray] = []
 
         def pairs(keys: np.ndarray, ids: np.ndarray, *rest: np.ndarray) -> pa.RecordBatch:
-            i, j = neighbours(keys, *rest, steps)
+            i, j = neighbours(keys, ids, *rest, first_only)
             return pa.RecordBatch.from_arrays([pa.array(np.minimum(ids[i], ids[j])),
                                                pa.array(np.maximum(ids[i], ids[j]))], ["a", "b"])
 
@@ -223,21 +225,38 @@ def confirmed(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def _components(links: DataFrame) -> DataFrame:
-    """(id, component) of what ``links`` (``src``, ``dst``) connects."""
-    links = stored(links)
-    nodes = links.select(F.col("src").alias("id")).union(links.select("dst")).distinct()
-    return stored(connected_components(nodes, links).select("id", "component"))
+    """(id, component) of what ``links`` (``src``, ``dst``) connects: the smallest id of each part.
+
+    In every round each node joins its first neighbour in a random order, and
+    links within the joined parts go, so later rounds have ever fewer of them.
+    """
+    ends = links.select("src", "dst").union(links.select("dst", "src"))
+    left = stored(ends.where("src <> dst").distinct())
+    parts = stored(left.select(F.col("src").alias("id"), F.col("src").alias("part")).distinct())
+    salt = 0
+    while not left.isEmpty():
+        salt += 1
+        rank = [F.struct(F.xxhash64(F.lit(salt), c).alias("h"), F.col(c).alias("to")) for c in ("src", "dst")]
+        joined = stored(left.groupBy("src").agg(F.least(F.first(rank[0]), F.min(rank[1])).alias("at"))
+                        .select(F.col("src").alias("of"), "at.to"))
+        parts = stored(parts.join(joined, F.col("part") == F.col("of"), "left")
+                       .select("id", F.coalesce("to", "part").alias("part")))
+        left = stored(left.join(joined.toDF("src", "a"), "src").join(joined.toDF("dst", "b"), "dst")
+                      .where("a <> b").select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct())
+    least = parts.groupBy("part").agg(F.min("id").alias("component"))
+    return stored(parts.join(least, "part").select("id", "component"))
 
 
 def link_groups(docs: DataFrame, representatives: DataFrame) -> DataFrame:
     """(doc_id, component) of the ``representatives``: the smallest id that links lead to."""
     alone = representatives.withColumn("component", F.col("doc_id"))
-    near = confirmed(docs, candidates(alone, FIRST_ORDERS, steps=1))
+    tried = stored(candidates(alone, FIRST_ORDERS, first_only=True))
+    near = confirmed(docs, tried)
     groups = _components(near.select(F.col("a").alias("src"), F.col("b").alias("dst")))
     grouped = stored(alone.drop("component").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
                      .withColumn("component", F.coalesce("component", "doc_id")))
     component = grouped.select("doc_id", "component")
-    more = (confirmed(docs, candidates(grouped))
+    more = (confirmed(docs, candidates(grouped).join(tried, ["a", "b"], "left_anti"))
             .join(component.toDF("a", "src"), "a").join(component.toDF("b", "dst"), "b"))
     merged = _components(more.select("src", "dst")).toDF("component", "merged")
     return (component.join(merged, "component", "left")

@@ -29,8 +29,9 @@ class Sieve(NamedTuple):
 def sieve_of(rows: DataFrame, column: str) -> Sieve:
     """A sieve for the values of ``column``, a bigint; the bits are joined on the executors."""
     low = F.col(column).bitwiseAND((1 << BITS) - 1)
+    bit = F.expr(f"shiftleft(1L, cast({column} & 63 as int))")
     bits = (rows.where(F.col(column).isNotNull())
-            .select(F.shiftright(low, 6).alias("word"), F.expr(f"shiftleft(1L, cast({column} & 63 as int))").alias("bit"))
+            .select(F.shiftright(low, 6).alias("word"), bit.alias("bit"))
             .groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas())
     words = np.zeros(1 << (BITS - 6), dtype=np.uint64)
     words[bits["word"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64).view(np.uint64)

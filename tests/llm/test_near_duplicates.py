@@ -75,17 +75,20 @@ def test_odd_rows(spark, odd_docs):
     assert nd.find_groups(odd_docs.limit(0)).collect() == []
 
 
-def test_regions_split_until_small():
+def test_neighbours_of_sorted_keys():
     rng = np.random.RandomState(0)
-    values = rng.randint(0, 2, (500, nd.MOST_DEPTH)).astype(">u4")
-    keys = np.concatenate((np.zeros((500, 1), np.uint8), values.view(np.uint8).reshape(500, -1)), axis=1)
-    keys = np.array(sorted(map(tuple, keys.tolist())), dtype=np.uint8)
-    region, shared = nd.regions(keys, most=10)
-    assert np.bincount(region).max() <= 10
-    for i in range(1, 500):
-        same = [tuple(keys[i][1 + 4 * d:5 + 4 * d]) == tuple(keys[i - 1][1 + 4 * d:5 + 4 * d])
-                for d in range(nd.MOST_DEPTH)]
-        assert shared[i] == (same + [False]).index(False)
+    values = np.sort(rng.randint(0, 40, 500)).repeat(nd.MOST_DEPTH).reshape(500, -1).astype(">u4")
+    values[:200] = 0  # a crowded region
+    keys = np.concatenate((np.zeros((500, 1), np.uint8), values.view(np.uint8)), axis=1)
+    sketches = rng.randint(0, 2, (500, 20)).astype(np.uint8)
+    component = np.arange(500) // 2
+    i, j = nd.neighbours(keys, np.arange(500), component, sketches)
+    centres = set(nd.hubs(np.arange(200), sketches[:200]).tolist())
+    wanted = {(a, b) for a in range(500) for b in range(a + 1, 500)
+              if (keys[a] == keys[b]).all() and component[a] != component[b]
+              and (a >= 200 or a in centres or b in centres)
+              and (sketches[a] == sketches[b]).mean() >= nd.LEAST_AGREEMENT}
+    assert {(min(p), max(p)) for p in zip(i.tolist(), j.tolist(), strict=True)} == wanted
 
 
 def test_signatures_estimate_similarity():
