@@ -34,7 +34,9 @@ LENGTH = 200
 #: Share of a string that its pick takes.
 PICK = 0.4
 #: Blocks with more different pieces than this are split.
-MOST_PIECES = 1000
+MOST_PIECES = 5000
+#: Blocks are sorted together up to about so many pieces.
+_AT_ONCE = 2000
 #: Every distance below ``PERIOD`` is a difference of two of its members, modulo ``PERIOD``.
 COVER, PERIOD = (0, 1, 3), 7
 _PLACE = np.uint64((1 << 24) - 1)
@@ -214,10 +216,13 @@ def _sorted_blocks(texts: DataFrame, length: int) -> DataFrame:
                 continue
             rows = pa.concat_batches([*held, rows])
             picks = rows.column("pick").to_numpy()
-            last = int(np.searchsorted(picks, picks[-1]))  # its block may go on
-            if last:
-                yield spans(rows.slice(0, last))
-            held = [rows.slice(last)]
+            edges = np.flatnonzero(np.diff(picks)) + 1  # the last block may go on
+            start = 0
+            while len(edges) and start < edges[-1]:
+                end = int(edges[min(np.searchsorted(edges, start + _AT_ONCE), len(edges) - 1)])
+                yield spans(rows.slice(start, end - start))
+                start = end
+            held = [rows.slice(start)]
         if held:
             yield spans(held[0])
 
