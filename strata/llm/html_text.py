@@ -65,7 +65,7 @@ def _is_other(name: str, attributes: str) -> bool:
         value, key = "".join(values), key.lower()
         if (key == "hidden" or key == "aria-hidden" and value.lower() == "true"
                 or key == "style" and re.search(r"display\s*:\s*none", value, re.I)
-                or key in ("class", "id", "role") and _OTHER.search(value)):
+                or key in ("class", "id", "role") and name not in _INLINE and _OTHER.search(value)):
             return True
     return False
 

@@ -21,7 +21,7 @@ def test_page_without_semantic_markup():
 def test_marked_article():
     page = f"""<header><h1>Site</h1></header><nav>Menu</nav><main><article class="post ad-free">
     <header><h1>Title</h1></header><p>Short.<aside>{LONG}</aside><form>{LONG}<input></form>
-    <p>Last &lt;line&gt; a<b>b</b>c</article><article class="comment">{LONG}{LONG}</article></main>
+    <p>Last &lt;line&gt; a<a class="share">b</a>c</article><article class="comment">{LONG}{LONG}</article></main>
     <script>document.write("<p>{LONG}</p>")</script><footer>{LONG}</footer>"""
     assert h.main_text(page) == "Title\nShort.\nLast <line> abc"
 
