@@ -9,10 +9,15 @@ then with the region's hubs, the documents most like all others there.  Copies t
 were changed in different places are less like each other than like those that
 were hardly changed, so hubs find the links that neighbours miss.
 
-Candidates are confirmed on the full sets in two steps.  Direct neighbours in a few
+Candidates are confirmed on the full sets in steps.  Direct neighbours in a few
 orders come first and already join most of a large group.  After that only
 candidates from different groups can change anything, so that even a group that
 holds much of the corpus forms few pairs.
+
+Pages from one template crowd together too, but only some of them are linked, and
+neither neighbours nor hubs tell which.  So at last all documents of crowded regions
+that are still in different groups are compared with each other, in cells of
+bounded size that are spread over the tasks.
 """
 
 from __future__ import annotations
@@ -37,6 +42,8 @@ MOST_DEPTH = 6
 VALUES = 40
 #: Regions with more documents than this have so many hubs.
 REGION, HUBS = 32, 6
+#: Documents that are all compared with each other are dealt to cells of up to about twice as many.
+CELL = 400
 #: Orders whose direct neighbours are confirmed first.
 FIRST_ORDERS = 6
 #: Candidates that agree in less of their signature are over four standard errors below 0.75.
@@ -247,20 +254,101 @@ def _components(links: DataFrame) -> DataFrame:
     return stored(parts.join(least, "part").select("id", "component"))
 
 
+def _in_cells(rows: DataFrame, group: str, above: int = 1) -> DataFrame:
+    """``rows`` with ``low`` and ``high``: any two rows of a ``group`` share a cell.
+
+    Groups of one component, or without more than ``above`` rows, are left out.
+    """
+    sizes = (rows.groupBy(group).agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("least"),
+                                     F.max("component").alias("most"))
+             .where((F.col("n") > above) & (F.col("least") < F.col("most")))
+             .select(group, F.ceil(F.col("n") / CELL).alias("parts")))
+    own = F.pmod(F.xxhash64("doc_id"), "parts")
+    return (rows.join(sizes, group).withColumn("own", own)
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+            .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
+            .drop("parts", "own", "other"))
+
+
+def families(ids: np.ndarray, components: np.ndarray, sketches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(id, another id of its family): what pairs of different components with similar sketches connect."""
+    agreeing = np.zeros((len(ids), len(ids)), dtype=np.uint8)
+    for column in sketches.T:
+        agreeing += column[:, None] == column
+    alike = (agreeing >= LEAST_AGREEMENT * sketches.shape[1]) & (components[:, None] != components)
+    root = np.full(len(ids), -1)
+    for start in np.flatnonzero(alike.any(axis=1)):
+        reached = np.array([start]) if root[start] < 0 else np.zeros(0, np.int64)
+        while len(reached):
+            root[reached] = start
+            reached = np.flatnonzero(alike[reached].any(axis=0) & (root < 0))
+    found = np.flatnonzero(root >= 0)
+    return ids[found], ids[root[found]]
+
+
+def linked_components(components: np.ndarray, sets: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of different ``components`` with similar enough ``sets``, by comparing all of them."""
+    sizes = sets.value_lengths().to_numpy(False).astype(np.int64)
+    starts = np.cumsum(sizes) - sizes
+    kinds, codes = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for i in range(len(sizes) - 1):
+        own = np.zeros(len(kinds), dtype=bool)
+        own[codes[starts[i]:starts[i + 1]]] = True
+        shared = np.add.reduceat(own[codes[starts[i + 1]:]], starts[i + 1:] - starts[i + 1], dtype=np.int64)
+        near = 100 * shared >= round(100 * SIMILARITY) * (sizes[i] + sizes[i + 1:] - shared)
+        right.append(np.unique(components[i + 1:][near & (components[i + 1:] != components[i])]))
+        left.append(np.full(len(right[-1]), components[i]))
+    return np.concatenate(left), np.concatenate(right)
+
+
+def crowded_links(docs: DataFrame, grouped: DataFrame) -> DataFrame:
+    """(src, dst): components with similar documents in a crowded region of any order.
+
+    Families of similar sketches are found first, so that the full sets are
+    compared once and not in every order.
+    """
+    def related(cell: pa.Table) -> pa.Table:
+        cell = cell.combine_chunks()
+        sketches = _bytes(cell.column("sketch").chunk(0), VALUES)
+        ids, others = families(cell.column("doc_id").to_numpy(), cell.column("component").to_numpy(), sketches)
+        return pa.table({"src": ids, "dst": others})
+
+    def linked(cell: pa.Table) -> pa.Table:
+        cell = cell.combine_chunks()
+        src, dst = linked_components(cell.column("component").to_numpy(), cell.column("shingles").chunk(0))
+        return pa.table({"src": src, "dst": dst})
+
+    region = F.xxhash64(F.substring("key", 1, 1 + 4 * LEAST_DEPTH)).alias("region")
+    placed = stored(_in_orders(grouped, ORDERS).select(region, "doc_id", "component", "sketch"))
+    related_ids = (_in_cells(placed, "region", REGION).groupBy("region", "low", "high")
+                   .applyInArrow(related, "src bigint, dst bigint"))
+    family = _components(related_ids).toDF("doc_id", "family")
+    members = stored(family.join(grouped.select("doc_id", "component").distinct(), "doc_id"))
+    sets = shingles(docs, stored(members.select("doc_id")))
+    return (_in_cells(members, "family").join(sets, "doc_id").groupBy("family", "low", "high")
+            .applyInArrow(linked, "src bigint, dst bigint").distinct())
+
+
+def _merged(grouped: DataFrame, links: DataFrame) -> DataFrame:
+    """``grouped`` after joining the components that ``links`` (``src``, ``dst``) connect."""
+    merged = _components(links).toDF("component", "merged")
+    return stored(grouped.join(merged, "component", "left")
+                  .withColumn("component", F.coalesce("merged", "component")).drop("merged"))
+
+
 def link_groups(docs: DataFrame, representatives: DataFrame) -> DataFrame:
     """(doc_id, component) of the ``representatives``: the smallest id that links lead to."""
     alone = representatives.withColumn("component", F.col("doc_id"))
     tried = stored(candidates(alone, FIRST_ORDERS, first_only=True))
     near = confirmed(docs, tried)
-    groups = _components(near.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    grouped = stored(alone.drop("component").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-                     .withColumn("component", F.coalesce("component", "doc_id")))
+    grouped = _merged(alone, near.select(F.col("a").alias("src"), F.col("b").alias("dst")))
     component = grouped.select("doc_id", "component")
     more = (confirmed(docs, candidates(grouped).join(tried, ["a", "b"], "left_anti"))
             .join(component.toDF("a", "src"), "a").join(component.toDF("b", "dst"), "b"))
-    merged = _components(more.select("src", "dst")).toDF("component", "merged")
-    return (component.join(merged, "component", "left")
-            .groupBy("doc_id").agg(F.min(F.coalesce("merged", "component")).alias("component")))
+    grouped = _merged(grouped, more.select("src", "dst"))
+    return (_merged(grouped, crowded_links(docs, grouped))
+            .groupBy("doc_id").agg(F.min("component").alias("component")))
 
 
 def find_groups(docs: DataFrame) -> DataFrame:

@@ -63,6 +63,23 @@ def test_groups_equal_all_pairs(spark):
     assert len(set(wanted.values())) > 40
 
 
+def test_pages_of_one_template(spark):
+    """All pages are much alike, but only two and two are similar enough; most cells hold one of two."""
+    rng = random.Random(5)
+    frame = [f"t{rng.randrange(10**6)}" for _ in range(420)]
+    texts = {}
+    for i in range(0, 900, 2):
+        shared = [f"s{i}x{k}" for k in range(20)]
+        for j in (i, i + 1):
+            texts[j] = " ".join([*frame, *shared, *(f"o{j}x{k}" for k in range(60))])
+    sets = [shingle_set(texts[i]) for i in range(3)]
+    assert len(sets[0] & sets[1]) / len(sets[0] | sets[1]) > 0.77
+    assert len(sets[0] & sets[2]) / len(sets[0] | sets[2]) < 0.74
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string").repartition(5)
+    found = {r["doc_id"]: r["component_id"] for r in nd.find_groups(docs).collect()}
+    assert found == {i: i - i % 2 for i in texts}
+
+
 def test_odd_rows(spark, odd_docs):
     rows = nd.find_groups(odd_docs).collect()
     assert len(rows) == len(ODD_TEXTS) + 1
