@@ -3,7 +3,8 @@
 Texts become templates: numbers, names and units turn into typed placeholders, and
 case and punctuation go.  Windows of a few words are joined by hash.  Where a
 document holds enough of a question's windows in place, the values in its slots
-must follow from those of the question one to one, as in a re-parameterised copy.
+must follow from those of the question, as in a re-parameterised copy: equal values stay
+equal, while different ones may become equal.
 """
 
 from __future__ import annotations
@@ -121,11 +122,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_COVER
                    .groupBy("doc_id", "item_id", "n_windows", (F.col("at") - F.col("asked_at")).alias("shift"))
                    .agg(F.array_sort(F.collect_set("asked_at")).alias("windows"),
                         F.array_distinct(F.flatten(F.collect_set(values))).alias("slots")))
-    one_to_one = F.expr("size(slots) = size(array_distinct(slots.asked)) "
-                        "and size(slots) = size(array_distinct(slots.said))")
+    consistent = F.expr("size(slots) = size(array_distinct(slots.asked))")
     changed = F.exists("slots", lambda s: s.asked != s.said)
     held = F.size(F.array_distinct(F.flatten(F.collect_set("windows"))))
-    return (occurrences.where(one_to_one).withColumn("changed", changed)
+    return (occurrences.where(consistent).withColumn("changed", changed)
             .groupBy("doc_id", "item_id", "n_windows")
             .agg(held.alias("held"), F.min("changed").alias("changed"))
             .withColumn("coverage", F.col("held") / F.col("n_windows")).where(F.col("coverage") >= least)

@@ -36,6 +36,11 @@ def test_copies_and_changed_values(spark):
     assert (1, 0) in got
 
 
+def test_different_values_may_become_equal(spark):
+    asked = "There are 12 boys and 15 girls in the class and all of them share the apples from one large basket"
+    assert _leaks(spark, [asked.replace("12", "15")], [asked]) == {(0, 0): (1.0, True)}
+
+
 def test_tables_of_numbers_need_equal_numbers(spark):
     table = " ".join(str(i * i) for i in range(40))
     assert _leaks(spark, [" ".join(str(i * 7) for i in range(99)), f"a {table} b"], [table]) == {
