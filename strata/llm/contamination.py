@@ -1,7 +1,8 @@
 """Benchmark questions in documents, also with other numbers, names and units.
 
 Texts become templates: numbers, names and units turn into typed placeholders, and
-case and punctuation go.  Windows of a few words are joined by hash.  Where a
+case and punctuation go.  Windows of a few words are joined by hash, as templates and
+word by word, since names are only known by their capitals.  Where a
 document holds enough of a question's windows in place, the values in its slots
 must follow from those of the question, as in a re-parameterised copy: equal values stay
 equal, while different ones may become equal.
@@ -23,6 +24,10 @@ from strata.llm.textbatch import TextBatch, mix
 
 WINDOW = 8
 LEAST_COVERAGE = 0.5
+#: So many windows in a row (13 words) are reported whatever their share of the question.
+RUN = 6
+#: So is this share of the words, which a changed word in the middle of a short question leaves.
+LEAST_WORDS = 0.75
 #: Count as units after a number.
 UNITS = ("mm cm m km inches inch feet foot yards yard miles mile g kg mg grams gram kilograms ounces "
          "pounds lb oz tons l ml litres liters gallons cups s ms seconds minutes hours days weeks months "
@@ -58,8 +63,13 @@ def template(batch: TextBatch) -> Template:
     at = place[start]
     following = data[np.minimum(at + 1, len(data) - 1)] if len(data) else data
     before, further = data[np.maximum(at - 1, 0)], data[np.maximum(at - 2, 0)]
-    name = ((data[at] >= 65) & (data[at] <= 90) & (following >= 97) & (following <= 122)
-            & (before == 32) & ((_KEPT[further] & (further > 32)) | (further == 44)) & ~opens)
+    within = (before == 32) & ((_KEPT[further] & (further > 32)) | (further == 44))
+    if len(start):  # after any white space, with nothing but a comma before it
+        last = words.words[1][np.maximum(np.arange(len(start)) - 1, 0)] - 1
+        marks = (at - place[last]) - (start - last)
+        comma = data[np.minimum(place[last] + 1, len(data) - 1)] == 44
+        within |= (before <= 32) & ((marks == 0) | ((marks == 1) & comma))
+    name = ((data[at] >= 65) & (data[at] <= 90) & (following >= 97) & (following <= 122) & within & ~opens)
     unit = np.isin(literal, _UNIT_HASHES)
     unit[1:] &= number[:-1]
     unit &= ~opens
@@ -67,17 +77,22 @@ def template(batch: TextBatch) -> Template:
     return Template(words, typed, number | unit | name)
 
 
-def _windows(found: Template) -> tuple[np.ndarray, np.ndarray]:
-    """(first word, hash) of each window; one that is mostly slots keeps its literal words."""
+def _windows(found: Template) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first word, hash, whether it is literal): each window word by word, and those with slots as templates.
+
+    A window that is mostly slots is no template.
+    """
     first, typed = found.words.shingles(WINDOW, found.hashes)
     _, literal = found.words.shingles(WINDOW)
     slots = np.concatenate(([0], np.cumsum(found.slots)))
-    mostly = 2 * (slots[first + WINDOW] - slots[first]) > WINDOW
-    return first, np.where(mostly, literal, typed)
+    held = slots[first + WINDOW] - slots[first]
+    some = (held > 0) & (2 * held <= WINDOW)
+    return (np.concatenate((first, first[some])), np.concatenate((literal, typed[some])),
+            np.arange(len(first) + some.sum()) < len(first))
 
 
 def template_windows(texts: DataFrame, key: str, only: Sieve | None = None) -> DataFrame:
-    """(key, at, hash, slots, n_windows): windows of every text, and the values of their slots.
+    """(key, at, hash, literal, slots, n_windows): windows of every text, and the values of their slots.
 
     ``only`` leaves out most windows whose hash it does not hold.
     """
@@ -85,11 +100,11 @@ def template_windows(texts: DataFrame, key: str, only: Sieve | None = None) -> D
         for rows in batches:
             for begin, _, chunk in TextBatch.from_arrow(rows.column("text")).chunks():
                 found = template(chunk)
-                first, value = _windows(found)
+                first, value, literal = _windows(found)
                 bounds = found.words.word_bounds
                 if only is not None:
                     wanted = only.may_hold(value)
-                    first, value = first[wanted], value[wanted]
+                    first, value, literal = first[wanted], value[wanted], literal[wanted]
                 text = np.searchsorted(bounds, first, side="right") - 1
                 start, end = found.words.words
                 values = [[found.words.data[start[w]:end[w]].tobytes().decode("utf-8", "replace")
@@ -97,38 +112,42 @@ def template_windows(texts: DataFrame, key: str, only: Sieve | None = None) -> D
                 total = np.maximum(np.diff(bounds) - WINDOW + 1, 0)[text]
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(key).take(pa.array(begin + text)), pa.array(first - bounds[text]),
-                     pa.array(value.view(np.int64)), pa.array(values, pa.list_(pa.string())),
-                     pa.array(total)], [key, "at", "hash", "slots", "n_windows"])
+                     pa.array(value.view(np.int64)), pa.array(literal), pa.array(values, pa.list_(pa.string())),
+                     pa.array(total)], [key, "at", "hash", "literal", "slots", "n_windows"])
 
     return texts.select(F.col(key).cast("long"), "text").mapInArrow(
-        run, f"{key} bigint, at bigint, hash bigint, slots array<string>, n_windows bigint")
+        run, f"{key} bigint, at bigint, hash bigint, literal boolean, slots array<string>, n_windows bigint")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_COVERAGE) -> DataFrame:
     """(doc_id, item_id, coverage, changed): questions of ``benchmark`` that documents hold.
 
-    ``coverage`` is the share of the question's windows in the document, ``least``
-    or more; ``changed`` tells that slots have other values.  Questions of fewer than
+    ``coverage`` is the share of the question's windows in the document.  It is
+    ``least`` or more, unless the document holds a long run or most words of the
+    question; ``changed`` tells that slots have other values.  Questions of fewer than
     eight words are too short to tell from chance and are never reported, and
     neither are null texts.  Repeated rows are reported once.
     """
     items = stored(template_windows(benchmark, "item_id"))
-    asked = items.select("item_id", "hash", "n_windows", F.col("at").alias("asked_at"),
+    asked = items.select("item_id", "hash", "literal", "n_windows", F.col("at").alias("asked_at"),
                          F.col("slots").alias("asked_slots")).distinct()
     hits = template_windows(docs, "doc_id", sieve_of(items, "hash")).drop("n_windows")
-    values = F.zip_with("asked_slots", "slots",
-                        lambda a, s: F.struct(a.alias("asked"), s.alias("said")))
-    occurrences = (hits.join(asked, "hash")
+    said = F.when(F.col("literal"), F.col("asked_slots")).otherwise(F.col("slots"))
+    values = F.zip_with("asked_slots", said, lambda a, s: F.struct(a.alias("asked"), s.alias("said")))
+    occurrences = (hits.join(asked, ["hash", "literal"])
                    .groupBy("doc_id", "item_id", "n_windows", (F.col("at") - F.col("asked_at")).alias("shift"))
                    .agg(F.array_sort(F.collect_set("asked_at")).alias("windows"),
                         F.array_distinct(F.flatten(F.collect_set(values))).alias("slots")))
     consistent = F.expr("size(slots) = size(array_distinct(slots.asked))")
     changed = F.exists("slots", lambda s: s.asked != s.said)
-    held = F.size(F.array_distinct(F.flatten(F.collect_set("windows"))))
-    return (occurrences.where(consistent).withColumn("changed", changed)
+    run = F.exists("windows", lambda w: F.size(F.array_intersect("windows", F.sequence(w, w + RUN - 1))) == RUN)
+    windows = F.array_distinct(F.flatten(F.collect_set("windows")))
+    words = F.size(F.array_distinct(F.flatten(F.transform("windows", lambda w: F.sequence(w, w + WINDOW - 1)))))
+    enough = (F.col("coverage") >= least) | F.col("run") | (words >= LEAST_WORDS * (F.col("n_windows") + WINDOW - 1))
+    return (occurrences.where(consistent).withColumn("changed", changed).withColumn("run", run)
             .groupBy("doc_id", "item_id", "n_windows")
-            .agg(held.alias("held"), F.min("changed").alias("changed"))
-            .withColumn("coverage", F.col("held") / F.col("n_windows")).where(F.col("coverage") >= least)
+            .agg(windows.alias("windows"), F.min("changed").alias("changed"), F.max("run").alias("run"))
+            .withColumn("coverage", F.size("windows") / F.col("n_windows")).where(enough)
             .select("doc_id", "item_id", "coverage", "changed"))
 
 

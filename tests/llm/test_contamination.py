@@ -41,6 +41,21 @@ def test_different_values_may_become_equal(spark):
     assert _leaks(spark, [asked.replace("12", "15")], [asked]) == {(0, 0): (1.0, True)}
 
 
+def test_names_in_other_case_or_on_new_lines(spark):
+    asked = "On the way home Anna gives Boris some of the pears that Clara had put in a box"
+    texts = [asked.replace(" Anna", "\nAnna").replace(" Boris", "\n\nBoris").replace(" Clara", "\tClara"),
+             asked.lower(), asked.upper(), asked.replace(" ", "\n").replace("Anna", "Dora")]
+    assert _leaks(spark, texts, [asked]) == {(i, 0): (1.0, i == 3) for i in range(4)}
+
+
+def test_long_excerpts_and_a_changed_word(spark):
+    long = " ".join(f"word{i}" for i in range(80))
+    short = " ".join(f"other{i}" for i in range(20))
+    found = _leaks(spark, [" ".join(long.split()[30:45]), short.replace("other9 ", "new "),
+                           " ".join(long.split()[30:40])], [long, short])
+    assert set(found) == {(0, 0), (1, 1)}
+
+
 def test_tables_of_numbers_need_equal_numbers(spark):
     table = " ".join(str(i * i) for i in range(40))
     assert _leaks(spark, [" ".join(str(i * 7) for i in range(99)), f"a {table} b"], [table]) == {
