@@ -53,6 +53,19 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:-rest], values[rest:]) if rest else values
 
 
+def _least_places(drawn: np.ndarray, width: int) -> np.ndarray:
+    """Where the smallest of every ``width`` neighbours is, by their upper bits; the first of equal ones.
+
+    The lower bits hold places, so longer arrays are taken in overlapping windows.
+    """
+    step, found = int(_PLACE) + 2 - width, []
+    for first in range(0, len(drawn) - width + 1, step):
+        part = drawn[first:first + step + width - 1]
+        placed = (part & ~_PLACE) | np.arange(len(part), dtype=np.uint64)
+        found.append((_least(placed, width) & _PLACE).astype(np.int64) + first)
+    return np.concatenate(found)
+
+
 class Pieces(NamedTuple):
     """Runs of strings with the same pick: bytes ``start`` to ``end`` of text ``text``."""
 
@@ -71,7 +84,7 @@ def pieces(batch: TextBatch, length: int = LENGTH) -> Pieces:
         return Pieces(none, none, none, none, none)
     every = np.arange(n - pick + 1)
     drawn = batch.hashes(every, every + pick)
-    chosen = (_least((drawn & ~_PLACE) | every.astype(np.uint64), length - pick + 1) & _PLACE).astype(np.int64)
+    chosen = _least_places(drawn, length - pick + 1)
     at = every[:len(chosen)]
     text = np.repeat(np.arange(len(batch)), np.diff(batch.offsets))[:len(at)]
     whole = at + length <= batch.offsets[text + 1]

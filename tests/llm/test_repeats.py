@@ -65,6 +65,14 @@ def test_split_blocks_give_the_same(spark):
     _check(spark, 30, most_pieces=2)
 
 
+def test_texts_longer_than_places_reach(monkeypatch):
+    data = np.random.RandomState(4).randint(97, 123, 5000).astype(np.uint8)
+    batch = TextBatch(data, np.array([0, len(data)]))
+    wanted = r.pieces(batch, 40)
+    monkeypatch.setattr(r, "_PLACE", np.uint64(255))
+    assert all(np.array_equal(x, y) for x, y in zip(r.pieces(batch, 40), wanted, strict=True))
+
+
 def test_suffix_sorting_finds_equal_strings():
     rng = np.random.RandomState(3)
     data = rng.randint(97, 99, 3000).astype(np.uint8)
