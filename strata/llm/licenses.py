@@ -36,6 +36,18 @@ the above copyright notice, this list of conditions and the following disclaimer
 binary form must reproduce the above copyright notice, this list of conditions and the following
 disclaimer in the documentation and/or other materials provided with the distribution."""
 
+
+
+def _gnu(what: str, name: str, version: str) -> str:
+    """The notice that the GNU licenses share but for their names and versions."""
+    return f"""This {what} is free software: you can redistribute it and/or modify it under the terms of the
+GNU {name} as published by the Free Software Foundation, either version {version} of the License, or (at
+your option) any later version."""
+
+
+#: What tells licenses with the same notice apart; it has to be there word by word.
+_TELLING = re.compile(r"GNU (?:\w+ )?General Public License|version [\d.]+ of")
+
 #: License texts without their variable parts, the notices that stand for them, and short references.
 TEMPLATES: dict[str, tuple[str, ...]] = {
     "MIT": (f"""Permission is hereby granted, free of charge, to any person obtaining a copy of this
@@ -58,12 +70,18 @@ http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or
 software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR
 CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language
 governing permissions and limitations under the License.""", "under the Apache License, Version 2.0"),
-    "GPL-2.0": ("under the GNU General Public License, version 2",),
-    "GPL-3.0": ("""This program is free software: you can redistribute it and/or modify it under the
-terms of the GNU General Public License as published by the Free Software Foundation, either version 3
-of the License, or (at your option) any later version.""",
+    "GPL-2.0": (_gnu("program", "General Public License", "2"),
+                "under the GNU General Public License, version 2"),
+    "GPL-3.0": (_gnu("program", "General Public License", "3"),
                 "under the GNU General Public License, version 3"),
-    "LGPL-3.0": ("under the GNU Lesser General Public License, version 3",),
+    "LGPL-2.0": (_gnu("library", "Library General Public License", "2"),
+                 "under the GNU Library General Public License, version 2"),
+    "LGPL-2.1": (_gnu("library", "Lesser General Public License", "2.1"),
+                 "under the GNU Lesser General Public License, version 2.1"),
+    "LGPL-3.0": (_gnu("program", "Lesser General Public License", "3"),
+                 "under the GNU Lesser General Public License, version 3"),
+    "AGPL-3.0": (_gnu("program", "Affero General Public License", "3"),
+                 "under the GNU Affero General Public License, version 3"),
     "MPL-2.0": ("""This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
 If a copy of the MPL was not distributed with this file, You can obtain one at
 http://mozilla.org/MPL/2.0/.""", "under the Mozilla Public License, version 2.0"),
@@ -147,11 +165,19 @@ class Scanner:
             every[name] = [*templates[name], f"SPDX-License-Identifier: {name}"]
         self.templates = [(name, [w.lower() for w in _WORD.findall(text)])
                           for name, texts in every.items() for text in texts]
+        self.telling = [[(len(_WORD.findall(text[:m.start()])), len(_WORD.findall(text[:m.end()])))
+                         for m in _TELLING.finditer(text)] for texts in every.values() for text in texts]
         self.seeds: dict[tuple[str, ...], list[tuple[int, int]]] = defaultdict(list)
         for t, (_, words) in enumerate(self.templates):
             for k in range(len(words) - _SEED + 1):
                 self.seeds[tuple(words[k:k + _SEED])].append((t, k))
 
+    def _told(self, t: int, pairs: list[tuple[int, int]]) -> bool:
+        """Whether the telling words of template ``t`` are aligned, with no others between them."""
+        at = {j: i for i, j in pairs}
+        return all(first in at and at.get(j) == at[first] + j - first
+                   for first, end in self.telling[t] for j in range(first, end))
+
     def scan(self, text: str) -> list[dict]:
         """Licenses in ``text`` by place; of overlapping ones the one with most aligned words."""
         spans = [(m.start(), m.end()) for m in _WORD.finditer(text)]
@@ -171,7 +197,7 @@ class Scanner:
                 low = max(0, start - (slack if len(template) >= SHORT else 0))
                 pairs = align(words[low:start + len(template) + 2 * slack], template)
                 coverage = len(pairs) / len(template)
-                if coverage >= (LEAST_COVERAGE if len(template) >= SHORT else 1.0):
+                if coverage >= (LEAST_COVERAGE if len(template) >= SHORT else 1.0) and self._told(t, pairs):
                     matches.append(Match(len(pairs), name, coverage, low + pairs[0][0],
                                          low + pairs[-1][0]))
         chosen: list[Match] = []

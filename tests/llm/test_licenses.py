@@ -52,6 +52,20 @@ def test_texts_and_references():
     assert _names(" ".join([MIT] * 3)) == ["MIT"] * 3
 
 
+def test_notices_that_differ_in_a_few_words():
+    notice = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} "
+              "as published by the Free Software Foundation; either version {} of the License, or (at your "
+              "option) any later version.")
+    for name, *parts in [("GPL-2.0", "program", "General Public License", "2"),
+                         ("GPL-3.0", "program", "General Public License", "3"),
+                         ("LGPL-2.0", "library", "Library General Public License", "2"),
+                         ("LGPL-2.1", "library", "Lesser General Public License", "2.1"),
+                         ("LGPL-3.0", "library", "Lesser General Public License", "3"),
+                         ("AGPL-3.0", "program", "Affero General Public License", "3")]:
+        assert _names(f"Copyright. {notice.format(*parts)} More.") == [name]
+    assert _names(notice.format("program", "General Public License", "7")) == []
+
+
 def test_every_template_is_found_in_its_own_text(spark):
     rows = [(name, text) for name, texts in li.TEMPLATES.items() for text in texts]
     docs = spark.createDataFrame([(n, f"Some words. {t} More.") for n, t in rows],
