@@ -68,19 +68,31 @@ def render(turns: DataFrame, template: str = TURN) -> DataFrame:
     return turns.groupBy("conv_id").agg(F.array_join(F.transform(ordered, lambda t: t.text), "").alias("text"))
 
 
+def _each_on_its_own(turns: DataFrame) -> DataFrame:
+    """``turns`` with a key for ``conv_id`` that differs between rows without one, unless they say the same.
+
+    Keys of named conversations are the smaller ones.
+    """
+    lone = F.isnull("conv_id")
+    own = F.when(lone, F.xxhash64("role", "text", F.isnull("text")))
+    return turns.select(F.struct(lone.alias("lone"), "conv_id", own.alias("own")).alias("conv_id"),
+                        F.when(~lone, F.col("turn")).alias("turn"), "role", "text")
+
+
 def format_conversations(turns: DataFrame, template: str = TURN) -> DataFrame:
     """(conv_id, n_turns, text) of every maximal conversation in ``turns``.
 
-    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``.  Rows without
-    ``conv_id`` count as one conversation.  A null text is an empty one.
+    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``.  Each row without
+    ``conv_id`` is a conversation of its own.  A null text is an empty one.
     """
+    turns = _each_on_its_own(turns)
     kept = stored(maximal_conversations(turns))
     own = kept.select(F.col("conv_id").alias("_kept"))
     left = turns.select("conv_id", "turn", "role", "text").join(
         own, F.col("conv_id").eqNullSafe(F.col("_kept")), "left_semi")
     lengths = kept.select(F.col("conv_id").alias("_kept"), F.col("length").cast("long").alias("n_turns"))
     return (render(left, template).join(lengths, F.col("conv_id").eqNullSafe(F.col("_kept")))
-            .select("conv_id", "n_turns", "text"))
+            .select("conv_id.conv_id", "n_turns", "text"))
 
 
 def conversation_texts(spark: SparkSession, folder: str) -> DataFrame:

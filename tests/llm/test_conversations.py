@@ -46,3 +46,12 @@ def test_odd_turns(spark):
                    None: (1, _render([("user", "lost < |im_end|>")])),
                    3: (1, _render([("user", "")])), 4: (1, _render([("user", "")]))}
     assert c.format_conversations(turns.limit(0)).collect() == []
+
+
+def test_rows_without_conversation_stand_alone(spark):
+    rows = [(None, 0, "user", "one"), (None, 1, "user", "two"), (None, 2, "user", "two"), (None, 0, "user", "hi"),
+            (None, 0, "user", "same"), (7, 0, "user", "same"), (8, 0, "user", "hi"), (8, 1, "assistant", "yes")]
+    got = c.format_conversations(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r["conv_id"] or 0, r["n_turns"], r["text"]) for r in got) == [
+        (0, 1, _render([("user", "one")])), (0, 1, _render([("user", "two")])),
+        (7, 1, _render([("user", "same")])), (8, 2, _render([("user", "hi"), ("assistant", "yes")]))]
