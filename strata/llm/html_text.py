@@ -3,7 +3,8 @@
 Markup is stripped to one line per block.  Lines that the markup declares to be
 something else (menus, adverts, forms, comments), or that are mostly links, count
 as empty.  Text lengths are summed over a sliding window of lines; the main text
-lies between the points where the sums surge from nothing and dive back.
+lies between the points where the sums surge from nothing and dive back.  Where a
+page marks articles, their lines weigh more and all others less.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 WINDOW = 3
-#: A surge below this many characters is a stray line, unless the page marks its article.
+#: A surge of no more characters than this is a stray line.  Lines in marked articles weigh more by
+#: this factor, so that any surges, and others on such pages less.
 LEAST = 60
 
 _MARKUP = re.compile(
@@ -48,12 +50,12 @@ _RIGHTS = re.compile(r"(?:©|\(c\)|copyright\b)|\ball rights reserved\b", re.I)
 
 
 class Line(NamedTuple):
-    """A block's text, how much of it is links, whether it can be main text, and its article."""
+    """A block's text, how much of it is links, whether it can't be main text, and whether an article holds it."""
 
     text: str
     linked: int
     other: bool
-    article: int
+    article: bool
 
 
 def _is_other(name: str, attributes: str) -> bool:
@@ -74,8 +76,8 @@ def lines(html: str) -> list[Line]:
     """The page's blocks in order, without markup; markup left open ends with what holds it."""
     found: list[Line] = []
     pieces: list[str] = []
-    linked = articles = at = 0
-    holders: list[tuple[str, bool, int]] = [("", False, 0)]  # name, other, article
+    linked = at = 0
+    holders: list[tuple[str, bool, bool]] = [("", False, False)]  # name, other, article
 
     def add(raw: str) -> None:
         nonlocal linked
@@ -118,10 +120,7 @@ def lines(html: str) -> list[Line]:
             mine = other or _is_other(name, m["attributes"]) or (name == "header" and not article)
             if mine != other:
                 end_block()
-            if name in ("article", "main") and not mine:
-                articles += 1
-                article = articles
-            holders.append((name, mine, article))
+            holders.append((name, mine, article or name in ("article", "main")))
     add(html[at:])
     end_block()
     return found
@@ -145,21 +144,19 @@ def between_surge_and_dive(lengths: list[int], least: int, window: int = WINDOW)
 def main_text(html: str | None) -> str:
     """The page's main text, a line per block; empty if it has none."""
     found = lines(html or "")
-    sizes: dict[int, int] = {}
-    for x in found:
-        if x.article and not x.other:
-            sizes[x.article] = sizes.get(x.article, 0) + len(x.text)
-    chosen = max(sizes, key=lambda a: (sizes[a], -a), default=0)
+    marked = any(x.article and not x.other for x in found)
 
     def length(x: Line) -> int:
-        if x.other or x.article != chosen:
+        if x.other:
             return 0
-        if chosen:
-            return len(x.text)
-        return 0 if 2 * x.linked > len(x.text) or _RIGHTS.match(x.text) else len(x.text)
+        if x.article:
+            return len(x.text) * (LEAST + 1)
+        if 2 * x.linked > len(x.text) or _RIGHTS.match(x.text):
+            return 0
+        return len(x.text) // LEAST if marked else len(x.text)
 
     lengths = [length(x) for x in found]
-    keep = between_surge_and_dive(lengths, 0 if chosen else LEAST)
+    keep = between_surge_and_dive(lengths, LEAST)
     return "\n".join(x.text for x, n, k in zip(found, lengths, keep, strict=True) if n and k)
 
 

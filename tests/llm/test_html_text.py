@@ -26,6 +26,13 @@ def test_marked_article():
     assert h.main_text(page) == "Title\nShort.\nLast <line> abc"
 
 
+def test_articles_share_a_region():
+    assert h.main_text("<main><h1>Title</h1><p>Lead</p><article>Body</article></main>") == "Title\nLead\nBody"
+    assert h.main_text("<article>Part one</article><article>Two</article>") == "Part one\nTwo"
+    page = f"<p>Site</p><p>{LONG}</p><article>Body</article><p>a</p><p>b</p><p>c</p><p>{LONG}</p>"
+    assert h.main_text(page) == f"{LONG}\nBody"
+
+
 def test_windows():
     assert h.between_surge_and_dive([0, 0, 5, 0, 0, 0, 90, 0], 60, 2) == [
         False, False, False, False, False, True, True, False]
