@@ -10,6 +10,7 @@ page marks articles, their lines weigh more and all others less.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from itertools import accumulate
@@ -40,44 +41,84 @@ _NOT_TEXT = frozenset("nav footer aside form dialog menu search fieldset button
 _ATTRIBUTE = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden|style)\b
                         (?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I | re.X)
 #: Words in class, id and role that tell what else than the article an element holds.
-_OTHER = re.compile(
-    r"(?:^|[\s_-])(?:nav|navbar|navigation|menu|breadcrumbs?|banner|sidebar|complementary|"
-    r"contentinfo|footer|masthead|ad|ads|advert|adverts|advertisement|sponsor|sponsored|promo|"
-    r"cookie|cookies|consent|gdpr|notice|alert|popup|modal|overlay|newsletter|subscribe|signup|"
-    r"login|search|share|sharing|social|related|recommended|widget|pagination|pager|toolbar|"
-    r"comment|comments|disqus|replies|respond|hidden)(?=$|[\s_-]|\d)", re.I)
+_OTHER = frozenset(
+    "nav navbar navigation menu breadcrumb breadcrumbs banner sidebar complementary contentinfo footer "
+    "masthead promo alert popup modal overlay newsletter subscribe signup login search share sharing social "
+    "related recommended widget pagination pager toolbar".split())
+#: Those of elements that are never the page itself, however much they hold.
+_NEVER = frozenset("ad ads advert adverts advertisement sponsor sponsored cookie cookies consent gdpr notice "
+                   "comment comments disqus replies respond hidden".split())
+#: Words that such names may have besides; with any others they tell something else, as no-sidebar does.
+_BESIDES = frozenset(
+    "site page main top bottom left right global primary secondary section area box block container wrapper "
+    "wrap inner outer bar list item items link links button buttons icons form posts articles stories text "
+    "title header head body slot unit".split())
 _RIGHTS = re.compile(r"(?:©|\(c\)|copyright\b)|\ball rights reserved\b", re.I)
 
 
 class Line(NamedTuple):
-    """A block's text, how much of it is links, whether it can't be main text, and whether an article holds it."""
+    """A block's text, how much of it is links, whether it can't be main text, and whether an article holds it.
+
+    While a page is read, ``other`` has the numbers of the elements that speak against main text.
+    """
 
     text: str
     linked: int
-    other: bool
+    other: tuple[int, ...] | bool
     article: bool
 
 
-def _is_other(name: str, attributes: str) -> bool:
-    if name in _NOT_TEXT:
-        return True
+def _named(value: str) -> int:
+    """Whether one of the names in ``value`` tells of other content: 2 if that is never the page itself."""
+    found = 0
+    for name in value.lower().split():
+        parts = {p.rstrip("0123456789") for p in re.split("[-_]+", name)} - {""}
+        if parts <= _OTHER | _NEVER | _BESIDES:
+            found = max(found, 2 if parts & _NEVER else 1 if parts & _OTHER else 0)
+    return found
+
+
+def _is_other(name: str, attributes: str) -> int:
+    """Whether an element holds other content: 1 if it may yet wrap the page, 2 if not."""
+    found = 0 if name not in _NOT_TEXT else 1 if name in ("form", "fieldset") else 2
     if not attributes or name in ("html", "body", "article", "main"):
-        return bool(attributes) and name == "article" and "comment" in attributes.lower()
+        return 2 if attributes and name == "article" and "comment" in attributes.lower() else found
     for key, *values in _ATTRIBUTE.findall(attributes):
         value, key = "".join(values), key.lower()
         if (key == "hidden" or key == "aria-hidden" and value.lower() == "true"
-                or key == "style" and re.search(r"display\s*:\s*none", value, re.I)
-                or key in ("class", "id", "role") and name not in _INLINE and _OTHER.search(value)):
-            return True
-    return False
+                or key == "style" and re.search(r"display\s*:\s*none", value, re.I)):
+            return 2
+        if key in ("class", "id", "role") and name not in _INLINE:
+            found = max(found, _named(value))
+    return found
+
+
+def _without_wrappers(found: list[Line], may_wrap: set[int]) -> list[Line]:
+    """``found`` with ``other`` settled: elements that hold most of the page's text don't count.
+
+    They only can where no article stands outside of them.
+    """
+    wrappers: set[int] = set()
+    if not any(x.article and not x.other for x in found):
+        held: Counter[int] = Counter()
+        total = 0
+        for x in found:
+            if may_wrap.issuperset(x.other):
+                # what an article holds counts for more than anything else on the page
+                size = (len(x.text) - min(x.linked, len(x.text))) * (1000 if x.article else 1)
+                total += size
+                held.update({i: size for i in x.other})
+        wrappers = {i for i, size in held.items() if 2 * size > total}
+    return [x._replace(other=not wrappers.issuperset(x.other)) for x in found]
 
 
 def lines(html: str) -> list[Line]:
     """The page's blocks in order, without markup; markup left open ends with what holds it."""
     found: list[Line] = []
     pieces: list[str] = []
-    linked = at = 0
-    holders: list[tuple[str, bool, bool]] = [("", False, False)]  # name, other, article
+    linked = at = numbers = 0
+    may_wrap: set[int] = set()
+    holders: list[tuple[str, tuple[int, ...], bool]] = [("", (), False)]  # name, other, article
 
     def add(raw: str) -> None:
         nonlocal linked
@@ -117,13 +158,17 @@ def lines(html: str) -> list[Line]:
                 del holders[place:]
         elif not m["attributes"].endswith("/"):
             _, other, article = holders[-1]
-            mine = other or _is_other(name, m["attributes"]) or (name == "header" and not article)
-            if mine != other:
+            mine, sure = other, 2 if name == "header" and not article else _is_other(name, m["attributes"])
+            if sure:
                 end_block()
+                numbers += 1
+                mine = (*other, numbers)
+                if sure == 1:
+                    may_wrap.add(numbers)
             holders.append((name, mine, article or name in ("article", "main")))
     add(html[at:])
     end_block()
-    return found
+    return _without_wrappers(found, may_wrap)
 
 
 def between_surge_and_dive(lengths: list[int], least: int, window: int = WINDOW) -> list[bool]:

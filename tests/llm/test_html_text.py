@@ -33,6 +33,16 @@ def test_articles_share_a_region():
     assert h.main_text(page) == f"{LONG}\nBody"
 
 
+def test_wrappers_of_the_page():
+    for name in ("no-sidebar", "has-sidebar", "with-menu", "right-sidebar"):
+        assert h.main_text(f"<div class='{name}'><p>{LONG}</p><article>Body</article></div>") == f"{LONG}\nBody"
+        assert h.main_text(f"<div class='{name}'><div>{LONG}</div></div>") == LONG
+    page = f"<form id=aspnetForm><nav>Menu</nav><div>{LONG}</div><div class='site-footer'>{LONG[:40]}</div></form>"
+    assert h.main_text(page) == LONG
+    assert h.main_text(f"<div class='cookie-notice'>{LONG}</div>") == ""
+    assert h.main_text(f"<article>Body</article><div class='related'>{LONG}{LONG}</div>") == "Body"
+
+
 def test_windows():
     assert h.between_surge_and_dive([0, 0, 5, 0, 0, 0, 90, 0], 60, 2) == [
         False, False, False, False, False, True, True, False]
