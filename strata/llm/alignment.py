@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import sha256
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -78,33 +79,42 @@ def words(texts: TextBatch) -> pa.BinaryArray:
 class Words:
     """Different words, each starting with a blank, with their tokens of both kinds aligned."""
 
-    def __init__(self, found: list[bytes], tokenizers: str | None):
-        texts = [w.decode() for w in found]
+    def __init__(self, found: pa.Array, tokenizers: str | None):
         one, other = byte_level(tokenizers), marked_pieces(tokenizers)
-        a = [one.encode(t) for t in texts]
+        texts = found.cast(pa.string()).to_pylist()
+        a = list(map(one.encode, texts))
         # The other tokenizer adds the blank itself, but not to nothing.
-        b = [ids if text != " " else [other.blank] for ids, text in zip(
-            other.encode([t[1:] for t in texts]), texts, strict=True)]
-        self.whole = np.array([b"".join(map(one.token_bytes.__getitem__, x)) == w == b"".join(
-            map(other.token_bytes.__getitem__, y)) for x, y, w in zip(a, b, found, strict=True)], dtype=bool)
-        a = [x if ok else [] for x, ok in zip(a, self.whole, strict=True)]
-        b = [x if ok else [] for x, ok in zip(b, self.whole, strict=True)]
-        flat_a, flat_b = [i for x in a for i in x], [i for x in b for i in x]
-        ends_a = np.cumsum([len(one.token_bytes[i]) for i in flat_a], dtype=np.int64)
-        ends_b = np.cumsum([len(other.token_bytes[i]) for i in flat_b], dtype=np.int64)
-        groups = coalesce(ends_a, ends_b)
-        self.n_a, self.n_b = np.array([len(x) for x in a], np.int64), np.array([len(x) for x in b], np.int64)
+        b = [ids or [other.blank] for ids in other.encode([t[1:] for t in texts])]
+        self.whole = np.ones(len(texts), dtype=bool)
+        if b"".join(map(other.token_bytes.__getitem__, chain.from_iterable(b))) != b"".join(found.to_pylist()):
+            for i, word in enumerate(found.to_pylist()):
+                if b"".join(map(other.token_bytes.__getitem__, b[i])) != word:
+                    self.whole[i], a[i], b[i] = False, [], []
+        self.n_a, self.n_b = (np.fromiter(map(len, x), np.int64, len(x)) for x in (a, b))
+        flat_a, flat_b = list(chain.from_iterable(a)), list(chain.from_iterable(b))
+        ids_a, ids_b = np.array(flat_a, np.int64), np.array(flat_b, np.int64)
+        groups = coalesce(np.cumsum(one.token_sizes[ids_a]), np.cumsum(other.token_sizes[ids_b]))
         tokens = np.concatenate(([0], np.cumsum(self.n_a)))
         first = np.searchsorted(groups.first_a, tokens)
         self.n_groups = np.diff(first)
         self.n_links = np.diff(np.searchsorted(groups.link_a, tokens))
-        self.link_a = np.array(flat_a, np.int64)[groups.link_a]
-        self.link_b = np.array(flat_b, np.int64)[groups.link_b]
-        names_a, names_b = list(map(str, flat_a)), list(map(str, flat_b))
-        at_a, at_b = groups.first_a.tolist(), groups.first_b.tolist()
-        told = [",".join(names_a[i:j]) + "|" + ",".join(names_b[k:m]) for i, j, k, m in zip(
-            at_a, at_a[1:], at_b, at_b[1:], strict=False)]
-        self.told = np.array([";".join(told[i:j]) for i, j in zip(first, first[1:], strict=False)], dtype=object)
+        self.link_a, self.link_b = ids_a[groups.link_a], ids_b[groups.link_b]
+        self.told = np.array(_told(flat_a, flat_b, groups, first), dtype=object)
+
+
+def _told(ids_a: list[int], ids_b: list[int], groups: Groups, first: np.ndarray) -> list[str]:
+    """The groups of each word in writing: ``a1,a2|b1;a3|b2,b3``."""
+    last_a, last_b = np.zeros(len(ids_a), bool), np.zeros(len(ids_b), bool)
+    last_a[groups.first_a[1:] - 1] = last_b[groups.first_b[1:] - 1] = True
+    names_a = [f"{i}|" if last else f"{i}," for i, last in zip(ids_a, last_a.tolist(), strict=True)]
+    names_b = [f"{i};" if last else f"{i}," for i, last in zip(ids_b, last_b.tolist(), strict=True)]
+    # All names in order: those of a group's A tokens, then those of its B tokens.
+    group_a = np.cumsum(last_a) - last_a
+    group_b = np.cumsum(last_b) - last_b
+    order = np.argsort(np.concatenate((2 * group_a, 2 * group_b + 1)), kind="stable")
+    names = np.array([*names_a, *names_b], dtype=object)[order].tolist()
+    bounds = (groups.first_a + groups.first_b)[first].tolist() if len(names) else [0] * len(first)
+    return ["".join(names[i:j]) for i, j in zip(bounds, bounds[1:], strict=False)]
 
 
 def _places(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -116,7 +126,7 @@ def _places(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def _align(texts: TextBatch, tokenizers: str | None) -> list[pa.Array]:
     """Token, group and link columns of ``texts``, which are empty or begin with a blank."""
     coded = words(texts).dictionary_encode()
-    known = Words(coded.dictionary.to_pylist(), tokenizers)
+    known = Words(coded.dictionary, tokenizers)
     code = coded.indices.to_numpy().astype(np.int64)
     sizes = pc.binary_length(coded.dictionary).to_numpy(False)[code] if len(code) else code
     bounds = np.searchsorted(np.cumsum(sizes), texts.offsets, side="right")
@@ -124,7 +134,7 @@ def _align(texts: TextBatch, tokenizers: str | None) -> list[pa.Array]:
     whole = np.bincount(text[~known.whole[code]], minlength=len(texts)) == 0
     kept = whole[text]
     told = known.told[code].tolist()
-    digests = [sha256(";".join(told[i:j]).encode()).hexdigest() if ok and i < j else "" for ok, i, j in zip(
+    digests = [sha256("".join(told[i:j])[:-1].encode()).hexdigest() if ok and i < j else "" for ok, i, j in zip(
         whole.tolist(), bounds.tolist(), bounds[1:].tolist(), strict=False)]
     totals = [np.bincount(text[kept], of[code[kept]], len(texts)).astype(np.int32)
               for of in (known.n_a, known.n_b, known.n_groups)]

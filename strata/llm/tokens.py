@@ -11,6 +11,7 @@ import os
 import re
 from functools import lru_cache
 
+import numpy as np
 import tiktoken
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -38,6 +39,13 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+def _sizes(token_bytes: dict[int, bytes]) -> np.ndarray:
+    """How many bytes each id stands for."""
+    sizes = np.zeros(max(token_bytes) + 1, dtype=np.int64)
+    sizes[list(token_bytes)] = list(map(len, token_bytes.values()))
+    return sizes
+
+
 class ByteLevel:
     """Ids of a byte-level vocabulary, and the bytes of each id.
 
@@ -52,6 +60,8 @@ class ByteLevel:
         ranks = {bytes(letters[c] for c in token): i for token, i in told["model"]["vocab"].items()}
         marks = {t["content"]: t["id"] for t in told["added_tokens"]} if special else {}
         self.token_bytes = {i: token for token, i in ranks.items()}
+        self.token_sizes = _sizes(self.token_bytes)
+        self.special = special
         self._fast = tiktoken.Encoding("byte_level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=marks)
         self._plain = Tokenizer.from_file(path)
         self._plain.encode_special_tokens = not special
@@ -59,7 +69,9 @@ class ByteLevel:
     def encode(self, text: str) -> list[int]:
         if len(text) > 20000 and _LONG_BLANK.search(text):
             return self._plain.encode(text, add_special_tokens=False).ids
-        return self._fast.encode(text, allowed_special="all", disallowed_special=())
+        if self.special:
+            return self._fast.encode(text, allowed_special="all", disallowed_special=())
+        return self._fast.encode_ordinary(text)
 
 
 class MarkedPieces:
@@ -73,6 +85,7 @@ class MarkedPieces:
             byte = _BYTE_PIECE.fullmatch(piece)
             self.token_bytes[i] = (bytes([int(byte[1], 16)]) if byte
                                    else piece.replace("▁", " ").encode())
+        self.token_sizes = _sizes(self.token_bytes)
         self.blank = self._model.piece_to_id("▁")
 
     def encode(self, texts: list[str]) -> list[list[int]]:
