@@ -35,15 +35,16 @@ from strata.llm.textbatch import TextBatch, mix
 
 WIDTH = 5
 SIMILARITY = 0.75
-#: A pair of similarity 0.75 shares two leading values in none of 24 orders once in 400 million.
+#: A pair of similarity 0.75 shares two leading values in none of 24 orders about once in two million.
 ORDERS = 24
 LEAST_DEPTH = 2
 MOST_DEPTH = 6
 VALUES = 40
 #: Regions with more documents than this have so many hubs.
 REGION, HUBS = 32, 6
-#: Documents that are all compared with each other are dealt to cells of up to about twice as many.
-CELL = 400
+#: Documents that are all compared with each other are dealt to cells of up to about twice as many,
+#: with about twice as many shingles.
+CELL, CELL_SIZE = 2000, 1 << 20
 #: Orders whose direct neighbours are confirmed first.
 FIRST_ORDERS = 6
 #: Candidates that agree in less of their signature are over four standard errors below 0.75.
@@ -200,7 +201,7 @@ def candidates(representatives: DataFrame, orders: int = ORDERS, first_only: boo
 
 
 def shingles(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """(doc_id, shingles): the full set of each document in ``ids``."""
+    """(doc_id, shingles): the full set of each document in ``ids``, or several if its id has several texts."""
     wanted = sieve_of(ids, "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,7 +216,8 @@ def shingles(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
     named = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     sets = named.mapInArrow(run, "doc_id bigint, shingles array<bigint>")
-    return sets.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return (sets.join(ids, "doc_id", "left_semi").withColumn("digest", F.xxhash64("shingles"))
+            .dropDuplicates(["doc_id", "digest"]).drop("digest"))
 
 
 def confirmed(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -228,7 +230,7 @@ def confirmed(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     shared = F.size(F.array_intersect("of_a", "of_b"))
     union = F.size("of_a") + F.size("of_b") - shared
     return (pairs.join(one, "a").join(other, "b")
-            .where(100 * shared >= round(100 * SIMILARITY) * union).select("a", "b"))
+            .where(100 * shared >= round(100 * SIMILARITY) * union).select("a", "b").distinct())
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -254,52 +256,85 @@ def _components(links: DataFrame) -> DataFrame:
     return stored(parts.join(least, "part").select("id", "component"))
 
 
-def _in_cells(rows: DataFrame, group: str, above: int = 1) -> DataFrame:
-    """``rows`` with ``low`` and ``high``: any two rows of a ``group`` share a cell.
+def _in_cells(rows: DataFrame, group: str, above: int = 1, size: str | None = None) -> DataFrame:
+    """``rows`` with ``own``, ``low``, ``high`` and ``home``: two rows of a ``group`` share a cell.
 
+    Only rows of different components have to meet.  So those of a group's largest
+    component are dealt to parts of their own, which meet all other parts but not each
+    other.  Cells hold two parts, and every row has one cell that is its ``home``.
+    Parts have up to about ``CELL`` rows, and ``CELL_SIZE`` in their ``size`` column.
     Groups of one component, or without more than ``above`` rows, are left out.
     """
-    sizes = (rows.groupBy(group).agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("least"),
-                                     F.max("component").alias("most"))
-             .where((F.col("n") > above) & (F.col("least") < F.col("most")))
-             .select(group, F.ceil(F.col("n") / CELL).alias("parts")))
-    own = F.pmod(F.xxhash64("doc_id"), "parts")
+    weight = F.col(size).cast("double") * CELL / CELL_SIZE if size else F.lit(0.0)
+    owned = rows.groupBy(group, "component").agg(F.count(F.lit(1)).alias("n"), F.sum(weight).alias("weight"))
+    sizes = (owned.withColumn("load", F.greatest("n", "weight")).groupBy(group)
+             .agg(F.sum("n").alias("n"), F.sum("load").alias("all"), F.max(F.struct("load", "component")).alias("most"),
+                  F.count(F.lit(1)).alias("components"))
+             .where((F.col("n") > above) & (F.col("components") > 1))
+             .select(group, F.col("most.component").alias("main"),
+                     F.ceil(F.col("most.load") / CELL).cast("int").alias("mains"),
+                     F.ceil((F.col("all") - F.col("most.load")) / CELL).cast("int").alias("others")))
+    of_main = F.col("component") == F.col("main")
+    own = F.when(of_main, F.col("others") + F.pmod(F.xxhash64("doc_id"), "mains")).otherwise(
+        F.pmod(F.xxhash64("doc_id"), "others")).cast("int")
+    met = F.when(of_main, F.col("others")).otherwise(F.col("others") + F.col("mains"))
     return (rows.join(sizes, group).withColumn("own", own)
-            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), met - 1))).where("own <> other")
             .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
-            .drop("parts", "own", "other"))
+            .withColumn("home", F.col("other") == F.when(F.col("own") == 0, 1).otherwise(0))
+            .drop("main", "mains", "others", "other"))
 
 
-def families(ids: np.ndarray, components: np.ndarray, sketches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(id, another id of its family): what pairs of different components with similar sketches connect."""
-    agreeing = np.zeros((len(ids), len(ids)), dtype=np.uint8)
-    for column in sketches.T:
-        agreeing += column[:, None] == column
-    alike = (agreeing >= LEAST_AGREEMENT * sketches.shape[1]) & (components[:, None] != components)
-    root = np.full(len(ids), -1)
+def _roots(alike: np.ndarray) -> np.ndarray:
+    """For each place the first one that ``alike`` places lead to, or -1 if it is like none."""
+    root = np.full(len(alike), -1)
     for start in np.flatnonzero(alike.any(axis=1)):
         reached = np.array([start]) if root[start] < 0 else np.zeros(0, np.int64)
         while len(reached):
             root[reached] = start
             reached = np.flatnonzero(alike[reached].any(axis=0) & (root < 0))
-    found = np.flatnonzero(root >= 0)
-    return ids[found], ids[root[found]]
+    return root
+
+
+def families(ids: np.ndarray, components: np.ndarray, sketches: np.ndarray, own: np.ndarray,
+             home: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(id, another id of its family): what pairs of different components with similar sketches connect.
+
+    Each part of the cell (``own``) has families of its own, known by their smallest
+    id.  Their members are told in the ``home`` cell alone; all cells tell which
+    families belong together.
+    """
+    order = np.argsort(ids, kind="stable")
+    ids, components, sketches, own, home = (x[order] for x in (ids, components, sketches, own, home))
+    agreeing = np.zeros((len(ids), len(ids)), dtype=np.uint8)
+    for column in sketches.T:
+        agreeing += column[:, None] == column
+    alike = (agreeing >= LEAST_AGREEMENT * sketches.shape[1]) & (components[:, None] != components)
+    root = _roots(alike)
+    within = _roots(alike & (own[:, None] == own))
+    first = np.where(within < 0, np.arange(len(ids)), within)
+    tell = np.flatnonzero((root >= 0) & (first == np.arange(len(ids))))
+    member = np.flatnonzero((within >= 0) & home)
+    return ids[np.concatenate((tell, member))], ids[np.concatenate((root[tell], within[member]))]
 
 
 def linked_components(components: np.ndarray, sets: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of different ``components`` with similar enough ``sets``, by comparing all of them."""
+    """Pairs of ``components`` that join all those with similar enough ``sets``, by comparing all of them."""
     sizes = sets.value_lengths().to_numpy(False).astype(np.int64)
     starts = np.cumsum(sizes) - sizes
     kinds, codes = np.unique(sets.flatten().to_numpy(), return_inverse=True)
-    left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    joined = components.copy()
+    left, right = [], []
     for i in range(len(sizes) - 1):
         own = np.zeros(len(kinds), dtype=bool)
         own[codes[starts[i]:starts[i + 1]]] = True
         shared = np.add.reduceat(own[codes[starts[i + 1]:]], starts[i + 1:] - starts[i + 1], dtype=np.int64)
         near = 100 * shared >= round(100 * SIMILARITY) * (sizes[i] + sizes[i + 1:] - shared)
-        right.append(np.unique(components[i + 1:][near & (components[i + 1:] != components[i])]))
-        left.append(np.full(len(right[-1]), components[i]))
-    return np.concatenate(left), np.concatenate(right)
+        for other in np.unique(joined[i + 1:][near & (joined[i + 1:] != joined[i])]).tolist():
+            left.append(joined[i])
+            right.append(other)
+            joined[joined == other] = joined[i]
+    return np.array(left, np.int64), np.array(right, np.int64)
 
 
 def crowded_links(docs: DataFrame, grouped: DataFrame) -> DataFrame:
@@ -311,7 +346,8 @@ def crowded_links(docs: DataFrame, grouped: DataFrame) -> DataFrame:
     def related(cell: pa.Table) -> pa.Table:
         cell = cell.combine_chunks()
         sketches = _bytes(cell.column("sketch").chunk(0), VALUES)
-        ids, others = families(cell.column("doc_id").to_numpy(), cell.column("component").to_numpy(), sketches)
+        ids, others = families(*(cell.column(c).to_numpy() for c in ("doc_id", "component")), sketches,
+                               *(cell.column(c).to_numpy() for c in ("own", "home")))
         return pa.table({"src": ids, "dst": others})
 
     def linked(cell: pa.Table) -> pa.Table:
@@ -324,9 +360,10 @@ def crowded_links(docs: DataFrame, grouped: DataFrame) -> DataFrame:
     related_ids = (_in_cells(placed, "region", REGION).groupBy("region", "low", "high")
                    .applyInArrow(related, "src bigint, dst bigint"))
     family = _components(related_ids).toDF("doc_id", "family")
-    members = stored(family.join(grouped.select("doc_id", "component").distinct(), "doc_id"))
+    members = stored(family.join(grouped.groupBy("doc_id", "component").agg(
+        F.sum("n_shingles").alias("n_shingles")), "doc_id"))
     sets = shingles(docs, stored(members.select("doc_id")))
-    return (_in_cells(members, "family").join(sets, "doc_id").groupBy("family", "low", "high")
+    return (_in_cells(members, "family", size="n_shingles").join(sets, "doc_id").groupBy("family", "low", "high")
             .applyInArrow(linked, "src bigint, dst bigint").distinct())
 
 
@@ -356,7 +393,8 @@ def find_groups(docs: DataFrame) -> DataFrame:
 
     Groups are named by their smallest ``doc_id``, and that document is kept.  A
     document without words is a group of its own.  One without ``doc_id`` is kept
-    and belongs to no group.  Repeated rows get equal results.
+    and belongs to no group.  Repeated rows get equal results.  Rows with one id and
+    different texts are one document, linked with whatever any of them is linked with.
     """
     all_signed = stored(signed(docs))
     named = all_signed.where("doc_id is not null and n_shingles > 0")

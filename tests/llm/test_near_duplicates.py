@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from brute_text import ODD_TEXTS, shingle_set
 
 from strata.llm import near_duplicates as nd
@@ -80,6 +81,30 @@ def test_pages_of_one_template(spark):
     assert found == {i: i - i % 2 for i in texts}
 
 
+@pytest.mark.parametrize("cell", [40, 2000])
+def test_crowds_are_dealt_to_cells(spark, monkeypatch, cell):
+    """The same groups, whether a crowd fits into one cell or not."""
+    monkeypatch.setattr(nd, "CELL", cell)
+    rng = random.Random(6)
+    frame = [f"t{rng.randrange(10**6)}" for _ in range(210)]
+    texts = {i: " ".join([*frame, *(f"s{i // 2}x{k}" for k in range(10)), *(f"o{i}x{k}" for k in range(30))])
+             for i in range(200)}
+    copies = {i: " ".join([*frame[:-1], f"c{i}", *frame[:40]]) for i in range(300, 420)}
+    docs = spark.createDataFrame(list((texts | copies).items()), "doc_id bigint, text string").repartition(5)
+    found = {r["doc_id"]: r["component_id"] for r in nd.find_groups(docs).collect()}
+    assert found == _groups(texts | copies)
+
+
+def test_one_id_with_two_texts(spark):
+    """A near copy of either text belongs to the id's group."""
+    rng = random.Random(9)
+    one, other = ([f"w{rng.randrange(10**6)}" for _ in range(60)] for _ in range(2))
+    rows = [(5, one), (5, other), (7, [*one[:-1], "x"]), (8, [*other[:-1], "y"]), (9, other[:20])]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id bigint, text string")
+    found = {r["doc_id"]: r["component_id"] for r in nd.find_groups(docs).collect()}
+    assert found == {5: 5, 7: 5, 8: 5, 9: 9}
+
+
 def test_odd_rows(spark, odd_docs):
     rows = nd.find_groups(odd_docs).collect()
     assert len(rows) == len(ODD_TEXTS) + 1
