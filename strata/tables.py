@@ -90,12 +90,16 @@ class Catalog:
     until an action runs, and unused columns are pruned from the scans.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, delivered: Mapping[str, DataFrame] | None = None):
+        """``delivered`` gives the rows of some tables in place of those in the folder."""
         self.spark = spark
         self.root = root
+        self._delivered = delivered or {}
         self._current: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
+        if name in self._delivered:
+            return self._delivered[name]
         return read_table(self.spark, self.root, name)
 
     def current(self, name: str) -> DataFrame:
