@@ -10,11 +10,14 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.session import checkpoint_dir
+from strata.sinks.widening import by_schema, union_sql
 
 
 def with_stamp(df: DataFrame, column: str) -> DataFrame:
@@ -38,15 +41,39 @@ def load_to_bronze(df: DataFrame, path: str, stamp: str = "_bronze_created_at")
 def read_merged(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
     """A Parquet table read with the union of its files' schemas.
 
-    A column absent from some files reads as NULL in their rows.
+    A column absent from some files reads as NULL in their rows.  One that deliveries
+    brought in different types has the widest of them.
     """
-    df = spark.read.option("mergeSchema", True).parquet(path).drop("_delivery")
+    query = widened_query(spark, path)
+    df = spark.sql(query) if query else spark.read.option("mergeSchema", True).parquet(path).drop("_delivery")
     if columns:
         first = [c for c in columns if c in df.columns]
         df = df.select(*first, *[c for c in df.columns if c not in first])
     return df
 
 
+def subfolders(spark: SparkSession, path: str, start: str) -> list[str]:
+    """Names of the folders right below ``path`` that begin with ``start``, sorted."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return []
+    names = [f.getPath().getName() for f in fs.listStatus(jpath) if f.isDirectory()]
+    return sorted(n for n in names if n.startswith(start))
+
+
+def widened_query(spark: SparkSession, path: str) -> str | None:
+    """SQL for the table at ``path`` if its deliveries have columns in different types, else None."""
+    try:
+        spark.read.option("mergeSchema", True).parquet(path)
+        return None
+    except (PySparkException, Py4JJavaError) as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+    folders = [(n, spark.read.parquet(f"{path.rstrip('/')}/{n}").schema) for n in subfolders(spark, path, "_delivery=")]
+    return union_sql((f"{path.rstrip('/')}/{{{','.join(names)}}}", schema) for names, schema in by_schema(folders))
+
+
 def published(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as the table at ``path``, in place of its earlier version, and read it back."""
     df.write.mode("overwrite").parquet(path)
@@ -84,9 +111,16 @@ def register_table(spark: SparkSession, database: str, table: str, path: str) ->
     """Register the Parquet folder ``path`` as ``database.table``, or bring the entry up to date.
 
     A table that is there already gains the columns and deliveries that came
-    since.  Returns True when the table was created by this call.
+    since.  One whose deliveries have columns in different types is registered as a
+    view that casts them.  Returns True when the table was created by this call.
     """
     name = f"`{database}`.`{table}`"
+    if query := widened_query(spark, path):
+        created = not spark.catalog.tableExists(name)
+        if not created and spark.catalog.getTable(name).tableType != "VIEW":
+            spark.sql(f"DROP TABLE {name}")  # the entry alone: the files belong to the folder
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+        return created
     stored = spark.read.option("mergeSchema", True).parquet(path).schema
     created = not spark.catalog.tableExists(name)
     if created:
@@ -113,7 +147,7 @@ def table_row_counts(spark: SparkSession, database: str) -> DataFrame:
     The table list is catalog metadata; the counts are one Spark aggregate
     per table, unioned into a single plan.
     """
-    names = sorted(t.name for t in spark.catalog.listTables(database))
+    names = sorted(t.name for t in spark.catalog.listTables(database) if not t.isTemporary)
     parts = [spark.table(f"`{database}`.`{n}`").agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(database).alias("database"), F.lit(n).alias("table_name"),
                      "row_count")

@@ -5,7 +5,7 @@
   restarted query only reads files it has not committed, however old they are.
 * ``bronze_file_sink`` appends each micro-batch to a bronze table, in a folder
   named by the batch, so an interrupted batch is replaced on restart.
-* ``load_new_files`` is both at once, for scheduled loads.
+* ``load_new_files`` appends what has landed since the last run, for scheduled loads.
 * ``distinct_versions`` passes each (key, version) once, remembering the
   versions it has seen in checkpointed state.
 * ``release_dates_upsert_sink`` keeps a silver release-date table current.
@@ -13,14 +13,18 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from strata.functions import epoch_text
-from strata.sinks.merge import read_keyed_table
+from strata.session import apply_required_conf
+from strata.sinks.merge import read_keyed_table, write_delivery
+from strata.sinks.tables import subfolders
 from strata.schemas import declared_schema
 from strata.streaming.upsert import append_sink, upsert_sink
 
@@ -73,13 +77,39 @@ def bronze_file_sink(stream: DataFrame, path: str, checkpoint: str,
     return append_sink(stream, path, checkpoint, stamp)
 
 
+def _literally(path: str) -> str:
+    """A path that readers don't take for a pattern."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
+
+
 def load_new_files(spark: SparkSession, landing: str, path: str, checkpoint: str, table: str | None = None,
                    fmt: str = "json", stamp: str = BRONZE_STAMP) -> None:
-    """Append the files below ``landing`` that no earlier run loaded to the table at ``path``."""
-    schema = infer_landing_schema(spark, landing, fmt, table)
-    stream = landing_file_stream(spark, landing, schema, fmt, options={"recursiveFileLookup": "true"})
-    query = bronze_file_sink(stream, path, checkpoint, stamp).trigger(availableNow=True).start()
-    query.awaitTermination()
+    """Append the files below ``landing`` that no earlier run loaded to the table at ``path``.
+
+    Only new files are opened, also to find their columns.  They become one delivery,
+    in the types they came in.  What was loaded is recorded below ``checkpoint`` once
+    the delivery is written, so a run that stopped is repaired by the next one.
+    """
+    record = f"{checkpoint.rstrip('/')}/files"
+    loads = subfolders(spark, record, "load=")
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(landing)
+             .select("path"))
+    if loads:
+        files = files.join(spark.read.parquet(record), "path", "left_anti")
+    new = sorted(r["path"] for r in files.collect())
+    if not new:
+        return
+    reader = spark.read.format(fmt)
+    if fmt == "json":
+        reader = reader.option("multiLine", True).option("mode", "FAILFAST")
+    else:
+        reader = reader.option("mergeSchema", True)
+    paths = [_literally(p) for p in new]
+    schema = declared_schema(table, reader.load(paths).schema)
+    number = f"{len(loads) + 1:09d}"
+    write_delivery(reader.schema(schema).load(paths).withColumn(stamp, F.current_timestamp()), path, number)
+    spark.createDataFrame([(p,) for p in new], "path string").write.mode("overwrite").parquet(
+        f"{record}/load={number}")
 
 
 def distinct_versions(stream: DataFrame, keys: Sequence[str] = ("id", "updated_at")) -> DataFrame:
@@ -100,6 +130,7 @@ def release_dates_upsert_sink(stream: DataFrame, path: str, checkpoint: str) ->
     """Keep one row per release id, its greatest ``updated_at``, with
     ``release_date_ts`` (UTC text of ``date``); a late older version never
     replaces a newer one."""
+    apply_required_conf(stream.sparkSession)
     return upsert_sink(stream, path, ["id"], ["updated_at"], checkpoint,
                        prepare=_with_date_text)
 
