@@ -70,8 +70,17 @@ def widened_query(spark: SparkSession, path: str) -> str | None:
     except (PySparkException, Py4JJavaError) as error:
         if "CANNOT_MERGE_SCHEMAS" not in str(error):
             raise
-    folders = [(n, spark.read.parquet(f"{path.rstrip('/')}/{n}").schema) for n in subfolders(spark, path, "_delivery=")]
-    return union_sql((f"{path.rstrip('/')}/{{{','.join(names)}}}", schema) for names, schema in by_schema(folders))
+    return _deliveries_sql(spark, path, subfolders(spark, path, "_delivery="))
+
+
+def _deliveries_sql(spark: SparkSession, path: str, names: Sequence[str]) -> str:
+    folders = [(n, spark.read.parquet(f"{path.rstrip('/')}/{n}").schema) for n in names]
+    return union_sql((f"{path.rstrip('/')}/{{{','.join(same)}}}", schema) for same, schema in by_schema(folders))
+
+
+def read_deliveries(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    """The rows of some deliveries (names of subfolders) of the table at ``path``, and of no others."""
+    return spark.sql(_deliveries_sql(spark, path, names))
 
 
 def published(df: DataFrame, path: str) -> DataFrame:
