@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.plans.silver.profiles import added_columns, apply_transformations
 from strata.sinks.merge import DELIVERY, delivery_path, merge_latest, read_keyed_table, write_delivery
-from strata.sinks.tables import path_exists, read_deliveries, subfolders
+from strata.sinks.tables import MERGED, path_exists, read_deliveries, subfolders
 from strata.tables import TABLES, current_rows, read_table, table_spec
 
 STAMP = "_silver_created_at"
@@ -65,7 +65,7 @@ def catch_up(spark: SparkSession, bronze: str, silver: str, entity: str) -> Data
     told = [r for n in loads[-1:] for r in spark.read.parquet(f"{record}/{n}").select("silver_rows").take(1)]
     stored_rows = told[0]["silver_rows"] if told else 0
     taken = {r["delivery"] for r in spark.read.parquet(record).select("delivery").collect()} if loads else set()
-    new = [n for n in subfolders(spark, bronze, f"{DELIVERY}=") if n not in taken]
+    new = [n for n in subfolders(spark, bronze, f"{DELIVERY}=") if n not in taken and not n.startswith(MERGED)]
     counts = (0, 0, 0, stored_rows)
     if new:
         delivered = read_deliveries(spark, bronze, new)

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.current import keep_latest
+from strata.sinks.tables import live_deliveries
 
 DELIVERY = "_delivery"
 
@@ -42,8 +43,13 @@ def merge_latest(delivered: DataFrame, path: str, keys: Sequence[str],
 
 
 def withdraw_delivery(spark: SparkSession, path: str, name: str) -> None:
-    """Take a delivery's rows out of the table as if it had never arrived."""
+    """Take a delivery's rows out of the table as if it had never arrived.
+
+    Not possible once its files were merged with those of others.
+    """
     folder = delivery_path(path, name)
+    if folder.rsplit("/", 1)[-1] not in live_deliveries(spark, path):
+        raise ValueError(f"delivery {name} of {path} is not there on its own")
     empty = spark.createDataFrame([], spark.read.parquet(folder).schema)
     empty.write.mode("overwrite").parquet(folder)
 

@@ -17,8 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.session import checkpoint_dir
+from strata.sinks.versions import data_folders
 from strata.sinks.widening import by_schema, union_sql
 
+#: Folders that hold the rows of several deliveries in few files begin like this.
+MERGED = "_delivery=merged-"
+
 
 def with_stamp(df: DataFrame, column: str) -> DataFrame:
     """Add a load stamp: one timestamp shared by every row of this run."""
@@ -45,7 +49,7 @@ def read_merged(spark: SparkSession, path: str, columns: Sequence[str] | None =
     brought in different types has the widest of them.
     """
     query = widened_query(spark, path)
-    df = spark.sql(query) if query else spark.read.option("mergeSchema", True).parquet(path).drop("_delivery")
+    df = spark.sql(query) if query else _read(spark, path).drop("_delivery")
     if columns:
         first = [c for c in columns if c in df.columns]
         df = df.select(*first, *[c for c in df.columns if c not in first])
@@ -62,15 +66,30 @@ def subfolders(spark: SparkSession, path: str, start: str) -> list[str]:
     return sorted(n for n in names if n.startswith(start))
 
 
+def live_deliveries(spark: SparkSession, path: str) -> list[str]:
+    """The folders that make up a table of deliveries: all but those that merged files have replaced."""
+    told = {f.rsplit("/", 1)[-1] for f in data_folders(spark, path)}
+    return [n for n in subfolders(spark, path, "_delivery=")
+            if (n in told if n.startswith(MERGED) else f"-{n}" not in told)]
+
+
+def _read(spark: SparkSession, path: str) -> DataFrame:
+    """The table's files with the union of their columns."""
+    reader = spark.read.option("mergeSchema", True)
+    if not data_folders(spark, path):
+        return reader.parquet(path)
+    return reader.option("basePath", path).parquet(*[f"{path.rstrip('/')}/{n}" for n in live_deliveries(spark, path)])
+
+
 def widened_query(spark: SparkSession, path: str) -> str | None:
     """SQL for the table at ``path`` if its deliveries have columns in different types, else None."""
     try:
-        spark.read.option("mergeSchema", True).parquet(path)
+        _read(spark, path)
         return None
     except (PySparkException, Py4JJavaError) as error:
         if "CANNOT_MERGE_SCHEMAS" not in str(error):
             raise
-    return _deliveries_sql(spark, path, subfolders(spark, path, "_delivery="))
+    return _deliveries_sql(spark, path, live_deliveries(spark, path))
 
 
 def _deliveries_sql(spark: SparkSession, path: str, names: Sequence[str]) -> str:
@@ -130,7 +149,7 @@ def register_table(spark: SparkSession, database: str, table: str, path: str) ->
             spark.sql(f"DROP TABLE {name}")  # the entry alone: the files belong to the folder
         spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
         return created
-    stored = spark.read.option("mergeSchema", True).parquet(path).schema
+    stored = _read(spark, path).schema
     created = not spark.catalog.tableExists(name)
     if created:
         by = " PARTITIONED BY (_delivery)" if "_delivery" in stored.names else ""
@@ -141,7 +160,12 @@ def register_table(spark: SparkSession, database: str, table: str, path: str) ->
         if new := [f for f in stored.fields if f.name not in known]:
             spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({_ddl(new)})")
     if "_delivery" in stored.names:
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        known = {r["partition"] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        live = set(live_deliveries(spark, path))
+        for verb, changed in (("ADD IF NOT EXISTS", live - known), ("DROP IF EXISTS", known - live)):
+            if changed:
+                parts = [f"PARTITION (_delivery = '{n.split('=')[1]}')" for n in sorted(changed)]
+                spark.sql(f"ALTER TABLE {name} {verb} {(' ' if verb.startswith('ADD') else ', ').join(parts)}")
     spark.catalog.refreshTable(name)
     return created
 
