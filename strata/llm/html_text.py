@@ -26,12 +26,15 @@ WINDOW = 3
 #: this factor, so that any surges, and others on such pages less.
 LEAST = 60
 
+#: A quote opens a value only after an equals sign, and a tag that isn't closed ends where the next one
+#: begins.  Nothing is matched again in another way, so the time follows the length of the page.
+_ATTRIBUTES = r"""(?:[^<>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|title|iframe|svg|select|object)\b[^>]*"
-    r"(?:/>|>.*?(?:</(?P=raw)\s*>|\Z))"
-    r"|<(?P<close>/?)(?P<name>[a-z][a-z0-9-]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>"
-    r"|<[!?/][^>]*>", re.IGNORECASE | re.DOTALL)
+    r"|<(?P<raw>script|style|noscript|template|textarea|title|iframe|svg|select|object)\b" + _ATTRIBUTES
+    + r"(?:(?<=/)>|>.*?(?:</(?P=raw)\s*+>|\Z))"
+    r"|<(?P<close>/?)(?P<name>[a-z][a-z0-9-]*+)(?P<attributes>" + _ATTRIBUTES + r")(?:>|(?=<)|\Z)"
+    r"|<[!?/][^<>]*+(?:>|(?=<)|\Z)", re.IGNORECASE | re.DOTALL)
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark "
                     "q s samp small span strike strong sub sup time tt u var wbr br".split())
 #: Elements that hold others and are tracked until they are closed.
@@ -46,8 +49,11 @@ _OTHER = frozenset(
     "masthead promo alert popup modal overlay newsletter subscribe signup login search share sharing social "
     "related recommended widget pagination pager toolbar".split())
 #: Those of elements that are never the page itself, however much they hold.
-_NEVER = frozenset("ad ads advert adverts advertisement sponsor sponsored cookie cookies consent gdpr notice "
-                   "comment comments disqus replies respond hidden".split())
+_NEVER = frozenset("sponsor cookie cookies consent gdpr notice replies respond hidden".split())
+#: Names with these parts tell of adverts and readers' comments whatever else they say, unless they deny it.
+_TELLING = frozenset("ad ads adsbygoogle advert adverts advertisement advertisements sponsored comment comments "
+                     "disqus discussion discussions".split())
+_DENYING = frozenset("no not non without free has with open closed enabled disabled".split())
 #: Words that such names may have besides; with any others they tell something else, as no-sidebar does.
 _BESIDES = frozenset(
     "site page main top bottom left right global primary secondary section area box block container wrapper "
@@ -59,12 +65,12 @@ _RIGHTS = re.compile(r"(?:©|\(c\)|copyright\b)|\ball rights reserved\b", re.I)
 class Line(NamedTuple):
     """A block's text, how much of it is links, whether it can't be main text, and whether an article holds it.
 
-    While a page is read, ``other`` has the numbers of the elements that speak against main text.
+    While a page is read, ``other`` is the number of the innermost element that speaks against main text.
     """
 
     text: str
     linked: int
-    other: tuple[int, ...] | bool
+    other: int | bool
     article: bool
 
 
@@ -73,6 +79,8 @@ def _named(value: str) -> int:
     found = 0
     for name in value.lower().split():
         parts = {p.rstrip("0123456789") for p in re.split("[-_]+", name)} - {""}
+        if parts & _TELLING and not parts & _DENYING:
+            return 2
         if parts <= _OTHER | _NEVER | _BESIDES:
             found = max(found, 2 if parts & _NEVER else 1 if parts & _OTHER else 0)
     return found
@@ -93,39 +101,44 @@ def _is_other(name: str, attributes: str) -> int:
     return found
 
 
-def _without_wrappers(found: list[Line], may_wrap: set[int]) -> list[Line]:
+def _without_wrappers(found: list[Line], outer: list[int], never: list[bool]) -> list[Line]:
     """``found`` with ``other`` settled: elements that hold most of the page's text don't count.
 
-    They only can where no article stands outside of them.
+    They only can where no article stands outside of them.  Elements are numbered from
+    1 in their order; ``outer`` has the one around each, and ``never`` whether it or one
+    around it is surely not the page itself.
     """
-    wrappers: set[int] = set()
+    counts = [False] * len(outer)  # whether lines in this element are other content
+    held, total = [0] * len(outer), 0
     if not any(x.article and not x.other for x in found):
-        held: Counter[int] = Counter()
-        total = 0
         for x in found:
-            if may_wrap.issuperset(x.other):
+            if not never[x.other]:
                 # what an article holds counts for more than anything else on the page
                 size = (len(x.text) - min(x.linked, len(x.text))) * (1000 if x.article else 1)
                 total += size
-                held.update({i: size for i in x.other})
-        wrappers = {i for i, size in held.items() if 2 * size > total}
-    return [x._replace(other=not wrappers.issuperset(x.other)) for x in found]
+                held[x.other] += size
+        for i in range(len(outer) - 1, 0, -1):
+            held[outer[i]] += held[i]
+    for i in range(1, len(outer)):
+        counts[i] = never[i] or counts[outer[i]] or 2 * held[i] <= total
+    return [x._replace(other=counts[x.other]) for x in found]
 
 
 def lines(html: str) -> list[Line]:
     """The page's blocks in order, without markup; markup left open ends with what holds it."""
     found: list[Line] = []
     pieces: list[str] = []
-    linked = at = numbers = 0
-    may_wrap: set[int] = set()
-    holders: list[tuple[str, tuple[int, ...], bool]] = [("", (), False)]  # name, other, article
+    linked = at = 0
+    outer, never = [0], [False]
+    holders: list[tuple[str, int, bool]] = [("", 0, False)]  # name, other, article
+    opened: Counter[str] = Counter()
 
     def add(raw: str) -> None:
         nonlocal linked
         if raw:
             text = unescape(raw)
             pieces.append(text)
-            if any(h[0] == "a" for h in holders):
+            if opened["a"]:
                 linked += len(text.strip())
 
     def end_block() -> None:
@@ -136,6 +149,13 @@ def lines(html: str) -> list[Line]:
         pieces.clear()
         linked = 0
 
+    def opening(name: str) -> int:
+        """The place of the element that ``</name>`` closes, or 0; inline ones end with their block."""
+        place = len(holders) - 1 if opened[name] else 0
+        while place and holders[place][0] != name:
+            place = 0 if name in _INLINE and holders[place][0] not in _INLINE else place - 1
+        return place
+
     for m in _MARKUP.finditer(html):
         add(html[at:m.start()])
         at = m.end()
@@ -145,37 +165,40 @@ def lines(html: str) -> list[Line]:
         if name == "br":
             pieces.append(" ")
             continue
-        inline = name in _INLINE
-        if not inline:
+        if name not in _INLINE:
             end_block()
         if name not in _HOLDERS:
             continue
         if m["close"]:
-            place = next((i for i in range(len(holders) - 1, 0, -1) if holders[i][0] == name), 0)
-            if place and not (inline and any(h[0] not in _INLINE for h in holders[place:])):
+            if place := opening(name):
                 if holders[place][1] != holders[place - 1][1]:
                     end_block()
+                opened.subtract(h[0] for h in holders[place:])
                 del holders[place:]
         elif not m["attributes"].endswith("/"):
             _, other, article = holders[-1]
-            mine, sure = other, 2 if name == "header" and not article else _is_other(name, m["attributes"])
+            sure = 2 if name == "header" and not article else _is_other(name, m["attributes"])
             if sure:
                 end_block()
-                numbers += 1
-                mine = (*other, numbers)
-                if sure == 1:
-                    may_wrap.add(numbers)
-            holders.append((name, mine, article or name in ("article", "main")))
+                outer.append(other)
+                never.append(never[other] or sure == 2)
+                other = len(outer) - 1
+            holders.append((name, other, article or name in ("article", "main")))
+            opened[name] += 1
     add(html[at:])
     end_block()
-    return _without_wrappers(found, may_wrap)
+    return _without_wrappers(found, outer, never)
 
 
 def between_surge_and_dive(lengths: list[int], least: int, window: int = WINDOW) -> list[bool]:
-    """Which lines lie where sums over ``window`` lines rise from zero to above ``least``."""
+    """Which lines lie where sums over ``window`` lines rise from zero to above ``least``.
+
+    Where none do, the highest surge is all there is, and its lines count.
+    """
     totals = [0, *accumulate(lengths)]
     sums = [totals[min(i + window, len(lengths))] - totals[i] for i in range(len(lengths))]
     keep, start = [False] * len(lengths), 0
+    least = min(least, max(sums, default=0) - 1)
     while start < len(sums):
         end = start
         while end < len(sums) and sums[end] > 0:

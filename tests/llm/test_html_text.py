@@ -2,8 +2,11 @@ from __future__ import annotations
 
 import os
 import re
+import time
 from html import unescape
 
+import pytest
+
 from strata.llm import html_text as h
 
 LONG = "This paragraph is long enough to stand for the main text of a page, as it goes on and on."
@@ -43,6 +46,36 @@ def test_wrappers_of_the_page():
     assert h.main_text(f"<article>Body</article><div class='related'>{LONG}{LONG}</div>") == "Body"
 
 
+def test_short_pages():
+    assert h.main_text("<p>Hello world, a short article.</p>") == "Hello world, a short article."
+    assert h.main_text(f"<p>Hi</p><hr><nav>Menu</nav><nav>x</nav><nav>y</nav><p>{LONG}</p>") == LONG
+
+
+def test_names_of_comments_and_adverts():
+    for name in ("reader-comments", "comment-thread", "discussion", "ad-slot-300x250", "adsbygoogle"):
+        assert h.main_text(f"<div>{LONG}</div><section class='{name}'>{LONG} Other.</section>") == LONG, name
+    assert h.main_text(f"<div class='comments-closed ad-free'>{LONG}</div>") == LONG
+
+
+def test_broken_tags():
+    assert h.main_text(f"<p data-x=don't>{LONG}</p><p title = 'a > b'>{LONG}</p>") == f"{LONG}\n{LONG}"
+    assert h.main_text(f"<p class=\"open>{LONG}</p>") == LONG
+    assert h.main_text(f"<div <p>{LONG}</p>") == LONG
+
+
+@pytest.mark.parametrize("piece", ["<a b", "<div>", "<div class=sidebar>", "<script ", "<!", "<a b='", "<b></i>", "</div>", "< ",
+                                   "<p>&", "<!--", "<span><div></span>"])
+def test_time_follows_length(piece):
+    """A page of 1 MB of broken or open tags takes no longer than ten times one of 100 KB, or so."""
+    times = []
+    for size in (100_000, 1_000_000):
+        page = piece * (size // len(piece))
+        start = time.process_time()
+        h.main_text(page)
+        times.append(time.process_time() - start)
+    assert times[1] < 0.5 + 25 * times[0]
+
+
 def test_windows():
     assert h.between_surge_and_dive([0, 0, 5, 0, 0, 0, 90, 0], 60, 2) == [
         False, False, False, False, False, True, True, False]
@@ -55,7 +88,7 @@ def test_odd_pages(spark):
     df = spark.createDataFrame([(1, p, "t") for p in pages] * 2, "page_id int, html string, text string")
     got = [r["text"] for r in h.extract_text(df).collect()]
     assert got == [h.main_text(p) for p in pages] * 2
-    assert got[:8] == ["", "", "", "", "", "a", "", ""] and got[8] == " ".join(["é"] * 200_000)
+    assert got[:8] == ["", "", "no markup", "", "<", "a", "", ""] and got[8] == " ".join(["é"] * 200_000)
     assert h.extract_text(df.limit(0)).collect() == []
 
 
