@@ -29,7 +29,7 @@ from strata.llm.textbatch import TextBatch
 from strata.llm.tokens import byte_level, marked_pieces
 
 #: Texts are aligned in runs of about so many bytes.
-AT_ONCE = 6 << 20
+AT_ONCE = 3 << 20
 #: At most so many links are sent to every task: about 20 MB.
 FREQUENT = 1 << 18
 _FOUND = ("doc_id bigint, n_a int, n_b int, n_groups int, groups_sha256 string, "
