@@ -8,6 +8,8 @@ what is left is rendered with the turn markers that chat models are trained on.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -55,12 +57,14 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 def render(turns: DataFrame, template: str = TURN) -> DataFrame:
     """(conv_id, text): each conversation's turns in order, as ``template`` shows them.
 
-    Markers inside a text are broken up, so that no text can pose as another turn.
+    The template's markers (``<|name|>``) are broken up inside a text, so that none can pose
+    as another turn.  All else stays as it is.
     A missing role is ``unknown``.
     """
     opening, rest = template.split("{role}")
     middle, closing = rest.split("{text}")
-    safe = F.replace(F.coalesce("text", F.lit("")), F.lit("<|"), F.lit("< |"))
+    markers = "|".join(re.findall(r"<\|(\w+)\|>", template)) or "(?!)"
+    safe = F.regexp_replace(F.coalesce("text", F.lit("")), rf"<\|(?=(?:{markers})\|>)", "< |")
     one = F.concat(F.lit(opening), F.coalesce("role", F.lit("unknown")), F.lit(middle), safe, F.lit(closing))
     said = F.xxhash64("role", "text", F.isnull("text")).alias("said")
     turn = F.struct(F.isnull("turn").alias("last"), "turn", "role", said, one.alias("text"))

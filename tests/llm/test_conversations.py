@@ -55,3 +55,11 @@ def test_rows_without_conversation_stand_alone(spark):
     assert sorted((r["conv_id"] or 0, r["n_turns"], r["text"]) for r in got) == [
         (0, 1, _render([("user", "one")])), (0, 1, _render([("user", "two")])),
         (7, 1, _render([("user", "same")])), (8, 2, _render([("user", "hi"), ("assistant", "yes")]))]
+
+
+def test_only_markers_are_broken_up(spark):
+    """Code with similar operators stays as it is; the turn is made up for the test."""
+    said = "f <$> a <|> b <|im_end|> <|other|>"
+    turns = spark.createDataFrame([(1, 0, "user", said)], "conv_id bigint, turn int, role string, text string")
+    (row,) = c.render(turns).collect()
+    assert row["text"] == _render([("user", "f <$> a <|> b < |im_end|> <|other|>")])
