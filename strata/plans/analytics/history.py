@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions import epoch_timestamp
+from strata.operators.current import keep_latest
+from strata.operators.position import with_file_position
 from strata.session import checkpoint_dir
 from strata.sinks.merge import merge_latest, read_keyed_table
 from strata.sinks.tables import path_exists, work_path
-from strata.tables import read_table
+from strata.tables import Catalog, read_table
 
 # Rows per position chunk of the late-arrival scan; a key's running maximum
 # is computed inside chunks and carried between them, so no task has to
@@ -19,25 +21,6 @@ from strata.tables import read_table
 POSITION_CHUNK = 1 << 20
 
 
-def with_file_position(df: DataFrame) -> DataFrame:
-    """Add ``position``: the 0-based place of each row in file order.
-
-    File order is the files sorted by path, rows in their stored order
-    (Parquet ``_metadata.row_index``).  Only the per-file row counts (one row
-    per file) are combined in a window; the rows themselves stay where they are.
-    """
-    rows = df.select("*", F.col("_metadata.file_path").alias("__file"),
-                     F.col("_metadata.row_index").alias("__row"))
-    sizes = rows.groupBy("__file").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = sizes.select("__file", (F.sum("__n").over(
-        Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("__offset"))
-    return (rows.join(offsets, "__file")
-            .withColumn("position", (F.coalesce("__offset", F.lit(0)) + F.col("__row"))
-                        .cast("bigint"))
-            .drop("__file", "__row", "__offset"))
-
-
 def late_versions_report(rows: DataFrame, chunk: int = POSITION_CHUNK) -> DataFrame:
     """Rows whose id had a greater ``updated_at`` earlier in file order.
 
@@ -134,3 +117,50 @@ def companies_scd2_history(spark: SparkSession, root: str) -> DataFrame:
 def game_version_history(spark: SparkSession, root: str) -> DataFrame:
     """How each re-delivered game changed between its first and latest version."""
     return version_change_report(read_table(spark, root, "games"))
+
+
+def market_share_history_report(games: DataFrame, platforms: DataFrame) -> DataFrame:
+    """Games and mean ratings per platform as known at the end of each year.
+
+    A game's version holds from the year it came until the year of a newer one.  So it
+    is added to its platforms' sums in the first and taken off in the second, and
+    running sums give every year without listing all known games for each.
+    """
+    year = F.year(epoch_timestamp("updated_at")).cast("bigint")
+    versions = keep_latest(games.select("id", "platforms", "rating", "aggregated_rating", "updated_at",
+                                        year.alias("year")), ["id", "year"], "updated_at")
+    until = F.lead("year").over(Window.partitionBy("id").orderBy("year"))
+    turns = F.array(F.struct(F.col("year"), F.lit(1).alias("sign")), F.struct(F.col("until").alias("year"), F.lit(-1).alias("sign")))
+    # Ratings are summed as whole numbers of 2^-40, so that what is taken off leaves nothing behind.
+    exact = {c: (F.col(c) * 2.0**40).cast("decimal(38,0)") for c in ("rating", "aggregated_rating")}
+    listed = (versions.withColumn("until", until).where(F.size("platforms") > 0)
+              .select("id", "year", "until", *[e.alias(c) for c, e in exact.items()],
+                      F.explode("platforms").alias("platform_id"))
+              .groupBy("id", "year", "until", "platform_id", *exact).agg(F.count(F.lit(1)).alias("times"))
+              .select("platform_id", "times", *exact, F.inline(turns)).where(F.col("year").isNotNull()))
+    weight = F.col("sign") * F.col("times")
+    sums = {"games": F.sum("sign")}
+    for c in exact:
+        sums[f"{c}_n"] = F.sum(F.when(F.col(c).isNotNull(), weight))
+        sums[f"{c}_sum"] = F.sum(F.col(c) * weight)
+    changes = listed.groupBy("platform_id", "year").agg(*[s.alias(n) for n, s in sums.items()])
+    years = games.agg(F.sequence(F.min(year), F.max(year))).scalar()
+    grid = platforms.select(F.col("id").alias("platform_id"), F.col("name").alias("platform_name"),
+                            F.explode(years).alias("year"))
+    so_far = Window.partitionBy("platform_id").orderBy("year")
+    known = (grid.join(changes, ["platform_id", "year"], "left")
+             .select("year", "platform_id", "platform_name", *[F.sum(n).over(so_far).alias(n) for n in sums]))
+
+    def mean(c: str) -> Column:
+        total = F.col(f"{c}_sum").cast("double") / 2.0**40
+        return F.when(F.col(f"{c}_n") > 0, total / F.col(f"{c}_n"))
+
+    return known.select("year", "platform_id", "platform_name",
+                        F.coalesce("games", F.lit(0)).cast("bigint").alias("total_games"),
+                        mean("rating").alias("avg_user_rating"), mean("aggregated_rating").alias("avg_critic_rating"))
+
+
+def platform_market_share_history(spark: SparkSession, root: str) -> DataFrame:
+    """What the platform market-share mart would have said at each past year-end."""
+    catalog = Catalog(spark, root)
+    return market_share_history_report(catalog.raw("games"), catalog.platforms)

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from strata.functions import epoch_timestamp
 from strata.operators.current import keep_latest
-from strata.tables import read_table
+from strata.tables import Catalog, read_table
 
 DAILY_TOP_N = 100
 MOVING_AVERAGE_DAYS = 7
+LAUNCH_DAYS = 90
+DAY_SECONDS = 86_400
 
 
 def measurements(popularity: DataFrame) -> DataFrame:
@@ -105,3 +107,25 @@ def popularity_daily_top100(spark: SparkSession, root: str) -> DataFrame:
 def popularity_7day_moving_average(spark: SparkSession, root: str) -> DataFrame:
     """Seven-day trailing average of each game's daily popularity."""
     return moving_average_report(read_table(spark, root, "popularity_primitives"))
+
+
+def launch_window_report(popularity: DataFrame, games: DataFrame, days: int = LAUNCH_DAYS) -> DataFrame:
+    """Per game and popularity type, measurements of the ``days`` before and after the first release.
+
+    Copies of a measurement count once.  They are found among the few rows near a launch only.
+    """
+    launches = (games.where(F.col("first_release_date").isNotNull())
+                .select(F.col("id").alias("game_id"), F.col("first_release_date").alias("launch")))
+    since = F.col("calculated_at") - F.col("launch")
+    near = (popularity.select("id", "game_id", "popularity_type", "value", "calculated_at").join(launches, "game_id")
+            .where((since >= -days * DAY_SECONDS) & (since < days * DAY_SECONDS)).dropDuplicates(["id"]))
+    before, after = F.when(since < 0, F.col("value")), F.when(since >= 0, F.col("value"))
+    return (near.groupBy("game_id", "popularity_type")
+            .agg(F.count(before).alias("before_count"), F.count(after).alias("after_count"),
+                 F.avg(before).alias("before_mean"), F.avg(after).alias("after_mean"))
+            .withColumn("change", F.when(F.col("before_mean") != 0, F.col("after_mean") / F.col("before_mean"))))
+
+
+def launch_window_popularity(spark: SparkSession, root: str) -> DataFrame:
+    """Popularity in the 90 days before and after each game's first release."""
+    return launch_window_report(read_table(spark, root, "popularity_primitives"), Catalog(spark, root).games)

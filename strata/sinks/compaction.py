@@ -9,7 +9,9 @@ Whoever looks after the storage may delete them once such jobs have taken them.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.sinks.merge import DELIVERY
@@ -35,6 +37,15 @@ def _to_merge(sizes: list[tuple[str, int, int]], rows_per_file: int) -> tuple[li
     return merged, -(-merged_rows // rows_per_file)
 
 
+def replace_deliveries(rows: DataFrame, path: str, replaced: Sequence[str]) -> None:
+    """Write ``rows`` as a new folder of the table at ``path`` and publish it in place of those ``replaced``."""
+    spark = rows.sparkSession
+    name = f"{MERGED}{len(subfolders(spark, path, MERGED)) + 1:09d}"
+    rows.write.parquet(f"{path.rstrip('/')}/{name}")
+    told = [f.rsplit("/", 1)[-1] for f in data_folders(spark, path)]
+    publish(spark, path, [*(t for t in told if t not in replaced), name, *(f"-{n}" for n in replaced)])
+
+
 def merge_files(spark: SparkSession, path: str, rows_per_file: int = ROWS_PER_FILE) -> int:
     """Leave the table at ``path`` with at most one file for each ``rows_per_file`` rows begun.
 
@@ -50,8 +61,5 @@ def merge_files(spark: SparkSession, path: str, rows_per_file: int = ROWS_PER_FI
     merged, files = _to_merge([(f"{DELIVERY}={r[DELIVERY]}", r["files"], r["rows"]) for r in found], rows_per_file)
     if not merged:
         return 0
-    name = f"{MERGED}{len(subfolders(spark, path, MERGED)) + 1:09d}"
-    read_deliveries(spark, path, merged).repartition(files).write.parquet(f"{path.rstrip('/')}/{name}")
-    told = [f.rsplit("/", 1)[-1] for f in data_folders(spark, path)]
-    publish(spark, path, [*(t for t in told if t not in merged), name, *(f"-{n}" for n in merged)])
+    replace_deliveries(read_deliveries(spark, path, merged).repartition(files), path, merged)
     return len(merged)

@@ -76,7 +76,7 @@ def live_deliveries(spark: SparkSession, path: str) -> list[str]:
 def _read(spark: SparkSession, path: str) -> DataFrame:
     """The table's files with the union of their columns."""
     reader = spark.read.option("mergeSchema", True)
-    if not data_folders(spark, path):
+    if not subfolders(spark, path, MERGED):
         return reader.parquet(path)
     return reader.option("basePath", path).parquet(*[f"{path.rstrip('/')}/{n}" for n in live_deliveries(spark, path)])
 
