@@ -10,7 +10,7 @@ equal, while different ones may become equal.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +28,8 @@ LEAST_COVERAGE = 0.5
 RUN = 6
 #: So is this share of the words, which a changed word in the middle of a short question leaves.
 LEAST_WORDS = 0.75
+#: Questions too short for a window are matched whole; with fewer words than this they'd be everywhere.
+LEAST_WHOLE = 4
 #: Count as units after a number.
 UNITS = ("mm cm m km inches inch feet foot yards yard miles mile g kg mg grams gram kilograms ounces "
          "pounds lb oz tons l ml litres liters gallons cups s ms seconds minutes hours days weeks months "
@@ -119,14 +121,46 @@ def template_windows(texts: DataFrame, key: str, only: Sieve | None = None) -> D
         run, f"{key} bigint, at bigint, hash bigint, literal boolean, slots array<string>, n_windows bigint")
 
 
+def _runs(texts: DataFrame, key: str, widths: Iterable[int], whole: bool, only: Sieve | None = None) -> DataFrame:
+    """(key, width, hash): runs of ``widths`` words, word by word; with ``whole`` those that are all of a text."""
+    widths = sorted(widths)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            for begin, _, chunk in TextBatch.from_arrow(rows.column("text")).chunks():
+                words = template(chunk).words
+                for width in widths:
+                    first, value = words.shingles(width)
+                    text = np.searchsorted(words.word_bounds, first, side="right") - 1
+                    wanted = np.ones(len(first), dtype=bool) if only is None else only.may_hold(value)
+                    if whole:
+                        wanted &= np.diff(words.word_bounds)[text] == width
+                    text, value = text[wanted], value[wanted]
+                    yield pa.RecordBatch.from_arrays(
+                        [rows.column(key).take(pa.array(begin + text)), pa.array(np.full(len(text), width)),
+                         pa.array(value.view(np.int64))], [key, "width", "hash"])
+
+    return texts.select(F.col(key).cast("long"), "text").mapInArrow(run, f"{key} bigint, width bigint, hash bigint")
+
+
+def _short_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame | None:
+    """(doc_id, item_id) of questions too short for a window; None if there are no such questions."""
+    asked = stored(_runs(benchmark, "item_id", range(LEAST_WHOLE, WINDOW), whole=True))
+    widths = [r["width"] for r in asked.select("width").distinct().collect()]
+    if not widths:
+        return None
+    said = _runs(docs, "doc_id", widths, whole=False, only=sieve_of(asked, "hash"))
+    return said.distinct().join(asked.distinct(), ["width", "hash"]).select("doc_id", "item_id")
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_COVERAGE) -> DataFrame:
     """(doc_id, item_id, coverage, changed): questions of ``benchmark`` that documents hold.
 
     ``coverage`` is the share of the question's windows in the document.  It is
     ``least`` or more, unless the document holds a long run or most words of the
-    question; ``changed`` tells that slots have other values.  Questions of fewer than
-    eight words are too short to tell from chance and are never reported, and
-    neither are null texts.  Repeated rows are reported once.
+    question; ``changed`` tells that slots have other values.  Questions of four to seven
+    words are reported where a document holds them word by word.  Shorter ones, which chance
+    brings about, are never reported, and neither are null texts.  Repeated rows are reported once.
     """
     items = stored(template_windows(benchmark, "item_id"))
     asked = items.select("item_id", "hash", "literal", "n_windows", F.col("at").alias("asked_at"),
@@ -144,11 +178,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_COVER
     windows = F.array_distinct(F.flatten(F.collect_set("windows")))
     words = F.size(F.array_distinct(F.flatten(F.transform("windows", lambda w: F.sequence(w, w + WINDOW - 1)))))
     enough = (F.col("coverage") >= least) | F.col("run") | (words >= LEAST_WORDS * (F.col("n_windows") + WINDOW - 1))
-    return (occurrences.where(consistent).withColumn("changed", changed).withColumn("run", run)
+    long = (occurrences.where(consistent).withColumn("changed", changed).withColumn("run", run)
             .groupBy("doc_id", "item_id", "n_windows")
             .agg(windows.alias("windows"), F.min("changed").alias("changed"), F.max("run").alias("run"))
             .withColumn("coverage", F.size("windows") / F.col("n_windows")).where(enough)
             .select("doc_id", "item_id", "coverage", "changed"))
+    short = _short_leaks(docs, benchmark)
+    if short is None:
+        return long
+    return long.unionByName(short.select("*", F.lit(1.0).alias("coverage"), F.lit(False).alias("changed")))
 
 
 def leak_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,6 +56,13 @@ def test_long_excerpts_and_a_changed_word(spark):
     assert set(found) == {(0, 0), (1, 1)}
 
 
+def test_short_questions_are_matched_whole(spark):
+    questions = ["Who wrote the red book?", "What is it?", "How many legs do 3 spiders have?", ASKED]
+    texts = ["They asked: who wrote the\nRED book? Nobody knew.", "Who wrote the blue book? What is it?",
+             "how many legs do 3 spiders have", "How many legs do 4 spiders have?", "Who wrote the red", ASKED]
+    assert _leaks(spark, texts, questions) == {(0, 0): (1.0, False), (2, 2): (1.0, False), (5, 3): (1.0, False)}
+
+
 def test_tables_of_numbers_need_equal_numbers(spark):
     table = " ".join(str(i * i) for i in range(40))
     assert _leaks(spark, [" ".join(str(i * 7) for i in range(99)), f"a {table} b"], [table]) == {
@@ -66,11 +73,11 @@ def test_odd_rows(spark, odd_docs):
     items = odd_docs.select("doc_id", "text").withColumnRenamed("doc_id", "item_id")
     odd = odd_docs.withColumnRenamed("kept", "item_id").withColumnRenamed("hash", "n_windows")
     found = {(r["doc_id"], r["item_id"]) for r in c.find_leaks(odd, items).collect()}
-    assert found == {(7, 7), (11, 11)}
+    assert found == {(7, 7), (11, 11), (4, 4), (4, 5), (5, 4), (5, 5), (8, 8)}
     assert c.find_leaks(odd, items.limit(0)).collect() == []
     assert c.find_leaks(odd.limit(0), items).collect() == []
     left = c.drop_leaks(odd, items)
-    assert left.columns == odd.columns and left.count() == odd.count() - 2
+    assert left.columns == odd.columns and left.count() == odd.count() - 5
 
 
 def test_whole_questions_in_documents(spark):
