@@ -41,6 +41,7 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 #: Says which texts are worth the exact patterns.
 _WORTH_A_LOOK = (r"(?i:password|passwd|secret|token|api_?key)[\"']? *[:=]"
                  r"|AKIA[A-Z0-9]{12}|[0-9a-f]{32}")
+_SOME_DIGIT = re.compile("[0-9]")
 _UUID = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
 
 
@@ -123,19 +124,23 @@ class Token(NamedTuple):
 
 
 def tokens_to_test(batch: TextBatch) -> Iterator[Token]:
-    """Long tokens with letters and digits: place in bytes, length band, and -4 log2 of the chance."""
+    """Long tokens with letters, and with digits or both cases, as random ones have.
+
+    Each with its place in bytes, its length band, and -4 log2 of the chance.
+    """
     inside = _TOKEN_BYTE[batch.data]
     edge = np.diff(np.concatenate(([0], inside.view(np.int8), [0])))
     start, end = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
     digits = np.concatenate(([0], np.cumsum(_DIGIT[batch.data])))
     n_digits = digits[end] - digits[start]
-    worth = (end - start >= MIN_TOKEN) & (n_digits > 0) & (n_digits < end - start)
+    worth = (end - start >= MIN_TOKEN) & (n_digits < end - start)
     for s, e in zip(start[worth].tolist(), end[worth].tolist(), strict=True):
         first, last = np.searchsorted(batch.offsets, [s, e - 1], side="right") - 1
         for i in range(first, last + 1):  # a token of one text may touch that of the next
             lo, hi = max(s, int(batch.offsets[i])), min(e, int(batch.offsets[i + 1]))
-            if hi - lo >= MIN_TOKEN:
-                chance = chance_as_text(batch.data[lo:hi].tobytes().decode())
+            token = batch.data[lo:hi].tobytes().decode()
+            if hi - lo >= MIN_TOKEN and (_SOME_DIGIT.search(token) or token not in (token.lower(), token.upper())):
+                chance = chance_as_text(token)
                 yield Token(i, lo, hi, (hi - lo).bit_length(),
                             min(400, int(-4 * math.log2(max(chance, 1e-300)))))
 

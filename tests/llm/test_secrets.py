@@ -85,3 +85,16 @@ def test_report_digest(spark, tmp_path):
                          for a, k, b in _plain(TEXTS[row["doc_id"]]))
         assert row["base_sha256"] == hashlib.sha256(spans.encode()).hexdigest()
         assert row["n_assign"] == spans.count("assign")
+
+
+def test_random_tokens_without_digits(spark):
+    """The tokens are drawn at random here; the other names are made up."""
+    rng, letters = random.Random(5), "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    keys = ["".join(rng.choices(letters, k=44)) for _ in range(60)]
+    names = ["AbstractConnectionFactoryBeanListener", "thisisalongwordwithoutanyblanksinit", "-" * 40,
+             "SOME_CONSTANT_NAME_IN_CAPITAL_LETTERS", "docs/Guide/Getting-Started/Installation"]
+    texts = [f"key {k} end" for k in keys] + [f"see {n} here" for n in names * 20]
+    rows = s.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    found = {r["doc_id"] for r in rows if r["secrets"]}
+    assert len(found & set(range(60))) >= 50
+    assert len(found - set(range(60))) == 0
