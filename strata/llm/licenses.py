@@ -88,6 +88,21 @@ http://mozilla.org/MPL/2.0/.""", "under the Mozilla Public License, version 2.0"
     "Unlicense": ("""This is free and unencumbered software released into the public domain. Anyone is
 free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code
 form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.""",),
+    "Zlib": ("""This software is provided 'as-is', without any express or implied warranty. In no event will
+the authors be held liable for any damages arising from the use of this software. Permission is granted to
+anyone to use this software for any purpose, including commercial applications, and to alter it and
+redistribute it freely, subject to the following restrictions:""", "under the zlib License"),
+    "BSL-1.0": ("""Permission is hereby granted, free of charge, to any person or organization obtaining a copy
+of the software and accompanying documentation covered by this license (the "Software") to use, reproduce,
+display, distribute, execute, and transmit the Software, and to prepare derivative works of the Software, and
+to permit third-parties to whom the Software is furnished to do so, all subject to the following:""",
+                "under the Boost Software License, Version 1.0"),
+    "EPL-2.0": ("""This program and the accompanying materials are made available under the terms of the Eclipse
+Public License 2.0 which is available at""", "under the Eclipse Public License 2.0",
+                "under the Eclipse Public License v. 2.0"),
+    "CC0-1.0": ("""To the extent possible under law, the author(s) have dedicated all copyright and related and
+neighboring rights to this software to the public domain worldwide. This software is distributed without any
+warranty.""", "under CC0 1.0", "CC0 1.0 Universal License"),
     "CC-BY-4.0": ("under CC BY 4.0", "under a Creative Commons Attribution 4.0 International License"),
     "CC-BY-SA-4.0": ("under CC BY-SA 4.0",
                      "under a Creative Commons Attribution-ShareAlike 4.0 International License"),
@@ -98,6 +113,20 @@ form or as a compiled binary, for any purpose, commercial or non-commercial, and
     "CC-BY-NC-ND-4.0": ("under CC BY-NC-ND 4.0",),
 }
 
+#: What people call licenses for short.
+SHORT_NAMES: dict[str, tuple[str, ...]] = {
+    "MIT": ("MIT",), "ISC": ("ISC",), "BSD-2-Clause": ("BSD-2-Clause", "2-Clause BSD"),
+    "BSD-3-Clause": ("BSD-3-Clause", "BSD 3-Clause", "3-Clause BSD"), "Apache-2.0": ("Apache 2.0", "Apache-2", "Apache v2"),
+    "GPL-2.0": ("GPLv2", "GPL v2", "GPL-2.0"), "GPL-3.0": ("GPLv3", "GPL v3", "GPL-3.0"),
+    "LGPL-2.1": ("LGPLv2.1", "LGPL v2.1", "LGPL-2.1"), "LGPL-3.0": ("LGPLv3", "LGPL v3", "LGPL-3.0"),
+    "AGPL-3.0": ("AGPLv3", "AGPL v3", "AGPL-3.0"), "MPL-2.0": ("MPL 2.0", "MPLv2"), "EPL-2.0": ("EPL 2.0", "EPLv2"),
+    "BSL-1.0": ("BSL-1.0",), "CC0-1.0": ("CC0",), "Unlicense": ("Unlicense",), "Zlib": ("zlib",),
+}
+for _license, _names in SHORT_NAMES.items():
+    TEMPLATES[_license] += tuple(form.format(n) for n in _names for form in (
+        "licensed under {}", "licensed under the {}", "released under {}", "under the {} license", "License: {}"))
+    TEMPLATES[_license] += tuple(f"under {n}" for n in _names if _license.startswith(("GPL", "LGPL", "AGPL")))
+
 FOUND = T.ArrayType(T.StructType([
     T.StructField("license", T.StringType()), T.StructField("coverage", T.DoubleType()),
     T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
@@ -157,7 +186,7 @@ class Match(NamedTuple):
 
 
 class Scanner:
-    """Templates as words, with the runs of three words that lead to them."""
+    """Templates as words, with the runs of three words (two in the shortest) that lead to them."""
 
     def __init__(self, templates: Mapping[str, Sequence[str]] = TEMPLATES):
         every = {**templates}
@@ -169,8 +198,9 @@ class Scanner:
                          for m in _TELLING.finditer(text)] for texts in every.values() for text in texts]
         self.seeds: dict[tuple[str, ...], list[tuple[int, int]]] = defaultdict(list)
         for t, (_, words) in enumerate(self.templates):
-            for k in range(len(words) - _SEED + 1):
-                self.seeds[tuple(words[k:k + _SEED])].append((t, k))
+            size = min(_SEED, len(words))
+            for k in range(len(words) - size + 1):
+                self.seeds[tuple(words[k:k + size])].append((t, k))
 
     def _told(self, t: int, pairs: list[tuple[int, int]]) -> bool:
         """Whether the telling words of template ``t`` are aligned, with no others between them."""
@@ -183,9 +213,10 @@ class Scanner:
         spans = [(m.start(), m.end()) for m in _WORD.finditer(text)]
         words = [text[s:e].lower() for s, e in spans]
         origins: dict[int, list[int]] = defaultdict(list)
-        for i in range(len(words) - _SEED + 1):
-            for t, k in self.seeds.get(tuple(words[i:i + _SEED]), ()):
-                origins[t].append(i - k)
+        for size in (_SEED - 1, _SEED):
+            for i in range(len(words) - size + 1):
+                for t, k in self.seeds.get(tuple(words[i:i + size]), ()):
+                    origins[t].append(i - k)
         matches = []
         for t, starts in origins.items():
             name, template = self.templates[t]
@@ -208,8 +239,14 @@ class Scanner:
                  "end": spans[m.last][1]} for m in sorted(chosen, key=lambda m: m.first)]
 
 
+def templates_of(table: DataFrame) -> dict[str, tuple[str, ...]]:
+    """Own templates from a table with the columns ``license`` and ``text``, a row for each text."""
+    rows = table.where("license IS NOT NULL AND text IS NOT NULL").distinct().orderBy("license", "text").collect()
+    return {name: tuple(r["text"] for r in rows if r["license"] == name) for name in {r["license"] for r in rows}}
+
+
 #: Every template has one of these.
-_HINT = r"(?i)licen[sc]e|permission|redistribut|free software|public domain|\bunder (a|cc)\b"
+_HINT = r"(?i)licen[sc]e|released under|permission|redistribut|free software|public domain|\bunder (a\b|cc|[al]?gpl)"
 
 
 def find_licenses(docs: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES,

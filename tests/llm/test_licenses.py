@@ -52,6 +52,24 @@ def test_texts_and_references():
     assert _names(" ".join([MIT] * 3)) == ["MIT"] * 3
 
 
+def test_short_forms():
+    for text, name in [("Code is licensed under MIT.", "MIT"), ("License: MIT", "MIT"), ("free under GPLv3!", "GPL-3.0"),
+                       ("released under Apache 2.0", "Apache-2.0"), ("under the BSD 3-Clause License", "BSD-3-Clause"),
+                       ("Licensed under the Boost Software License, Version 1.0.", "BSL-1.0"),
+                       ("dedicated under CC0 1.0", "CC0-1.0"), ("It is licensed under LGPL-2.1 now", "LGPL-2.1")]:
+        assert _names(text) == [name], text
+    assert _names("The MIT license office moved; a license under review is no license.") == []
+
+
+def test_own_templates(spark):
+    table = spark.createDataFrame([("House", "for use in this house alone"), ("House", None), (None, "x"),
+                                   ("House", "see the rules of the house")], "license string, text string")
+    own = li.templates_of(table)
+    assert own == {"House": ("for use in this house alone", "see the rules of the house")}
+    docs = spark.createDataFrame([("Given for use in this house alone.",)], "text string")
+    assert [x["license"] for x in li.find_licenses(docs, own, "house").first()["licenses"]] == ["House"]
+
+
 def test_notices_that_differ_in_a_few_words():
     notice = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} "
               "as published by the Free Software Foundation; either version {} of the License, or (at your "
