@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from strata.llm.sieve import Sieve, sieve_of
 from strata.llm.stored import stored
-from strata.llm.textbatch import TextBatch
+from strata.llm.textbatch import TextBatch, repeated
 
 LENGTH = 200
 #: Share of a string that its pick takes.
@@ -163,15 +163,31 @@ def _picks(docs: DataFrame, length: int) -> DataFrame:
 
 
 def _placed_pieces(docs: DataFrame, length: int, shared: Sieve) -> DataFrame:
-    """Place, pick and content of the pieces whose pick may be in ``shared``."""
+    """Place, pick, content and ``times`` of the pieces whose pick may be in ``shared``.
+
+    Pieces that a text holds more than once give one row (``times`` is 2) and, without
+    a pick, one for each stretch that they cover.  So a text that repeats itself all
+    along, such as a million blanks, gives a few rows.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, chunk, found in _each_piece(batches, length):
             which = np.flatnonzero(shared.may_hold(found.pick))
+            again, before = repeated(found.text[which], found.content[which])
+            own = which[~before]
             yield pa.RecordBatch.from_pydict({
-                **_place(rows, chunk, found, which), "pick": pa.array(found.pick[which]),
-                "content": pa.array(found.content[which])})
+                **_place(rows, chunk, found, own), "pick": pa.array(found.pick[own]),
+                "content": pa.array(found.content[own]), "times": pa.array(1 + again[~before].astype(np.int64))})
+            sure = which[again]
+            opens = np.ones(len(sure) + 1, dtype=bool)
+            opens[1:-1] = ((found.start[sure[1:]] > found.end[sure[:-1]])
+                           | (found.text[sure[1:]] != found.text[sure[:-1]]))
+            edges = np.flatnonzero(opens)
+            stretch = _place(rows, chunk, found, sure[edges[:-1]])
+            stretch["end"] = _place(rows, chunk, found, sure[edges[1:] - 1])["end"]
+            none = pa.nulls(len(edges) - 1, pa.int64())
+            yield pa.RecordBatch.from_pydict({**stretch, "pick": none, "content": none, "times": none})
 
-    return docs.mapInArrow(run, f"{_PLACED}, pick bigint, content bigint")
+    return docs.mapInArrow(run, f"{_PLACED}, pick bigint, content bigint, times bigint")
 
 
 def _piece_texts(docs: DataFrame, length: int, picks: Sieve, places: Sieve) -> DataFrame:
@@ -269,8 +285,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, most_pieces: int = MOS
     """
     shared = sieve_of(_picks(docs, length).groupBy("pick").count().where("count > 1"), "pick")
     placed = stored(_placed_pieces(docs, length, shared))
-    contents = stored(placed.groupBy("pick", "content").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.col("version").bitwiseXOR(F.col("first"))).alias("place")))
+    contents = stored(placed.where("pick IS NOT NULL").groupBy("pick", "content").agg(
+        F.sum("times").alias("n"), F.min(F.col("version").bitwiseXOR(F.col("first"))).alias("place")))
     blocks = (contents.groupBy("pick").agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("least"))
               .where("kinds > 1 and least = 1"))
     unsure = stored(contents.join(blocks, "pick").select("pick", "place", "kinds"))
@@ -278,6 +294,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, most_pieces: int = MOS
     large = stored(unsure.where(F.col("kinds") > most_pieces).select("pick").distinct())
     whole = placed.join(contents.where("n > 1").select("pick", "content"), ["pick", "content"])
     return (whole.select("doc_id", "version", "first", "end")
+            .unionByName(placed.where("pick IS NULL").select("doc_id", "version", "first", "end"))
             .unionByName(_sorted_blocks(texts.join(large, "pick", "left_anti"), length))
             .unionByName(_counted_strings(texts.join(large, "pick", "left_semi"), length)))
 

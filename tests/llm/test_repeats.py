@@ -65,6 +65,15 @@ def test_split_blocks_give_the_same(spark):
     _check(spark, 30, most_pieces=2)
 
 
+def test_texts_that_repeat_themselves_give_few_rows(spark):
+    texts = [" " * 1_000_000, "ab\n" * 100_000, "x"]
+    docs = spark.createDataFrame([(i, i, t) for i, t in enumerate(texts)], "doc_id long, version long, text string")
+    every = r.Sieve(np.full(1 << 18, ~np.uint64(0)))
+    assert r._placed_pieces(docs, r.LENGTH, every).count() < 500
+    kept = {row["doc_id"]: bytes(row["kept"]) for row in r.remove_repeats(docs).collect()}
+    assert kept == {0: b"", 1: b"", 2: b"x"}
+
+
 def test_texts_longer_than_places_reach(monkeypatch):
     data = np.random.RandomState(4).randint(97, 123, 5000).astype(np.uint8)
     batch = TextBatch(data, np.array([0, len(data)]))
