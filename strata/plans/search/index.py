@@ -5,15 +5,18 @@ the word adds to the document's score, and one row per word with its greatest an
 its tenth greatest weight.  Rows are partitioned by a hash of the word, so a search
 opens only the partitions of the words asked for.
 
-A search need not score every document that holds a word.  Ten documents reach at
-least the tenth greatest weight of any word asked for, so the greatest of these is a
-score that the answers reach too.  A document is only looked at if one of its words
-could lift it there, were it to hold all other words at their greatest weights.
-Common words such as "the" then only add to scores and bring no candidates.
+A search deals the documents into blocks, and each block gives its ten best documents
+for a request, so the scores of all others stay where they are computed.  Not every
+block need be scored.  Ten documents reach at least the tenth greatest weight of any
+word asked for, so the greatest of these is a score that the answers reach too.  A
+block is passed over if its documents can't get there with the greatest weights that
+the words have in it.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +30,8 @@ ANSWERS = 10
 PARTITIONS = 32
 #: Scores are rounded to six decimals, so a document may rise by this much.
 ROUNDING = 1e-6
+#: About so many rows of the index, and so many requests, are searched at a time.
+BLOCK_ROWS, BLOCK_REQUESTS = 1_000_000, 20_000
 
 
 def _partition(word: Column | str) -> Column:
@@ -66,30 +71,59 @@ def build_index(texts: DataFrame, path: str) -> None:
      .repartition("part").write.partitionBy("part").parquet(f"{path}/words"))
 
 
+def _best_of_block(requests: pa.Table, postings: pa.Table) -> pa.Table:
+    """The ten best documents of a block for each request (``asked``, ``goal``) that may reach its goal there."""
+    ids, document = np.unique(postings["id"].to_numpy(), return_inverse=True)
+    held = postings["word"].combine_chunks().dictionary_encode()
+    number = held.indices.to_numpy()
+    order = np.argsort(number, kind="stable")
+    ends = np.cumsum(np.bincount(number, minlength=len(held.dictionary)))[:-1]
+    lists = dict(zip(held.dictionary.to_pylist(), zip(np.split(document[order], ends),
+                                                      np.split(postings["weight"].to_numpy()[order], ends))))
+    greatest = {word: weights.max() for word, (_, weights) in lists.items()}
+    rows, found, scores = [], [], []
+    for row, (asked, goal) in enumerate(zip(requests["asked"].to_pylist(), requests["goal"].to_pylist())):
+        asked = [word for word in asked if word in lists]
+        if not asked or sum(greatest[word] for word in asked) < goal:
+            continue
+        total = np.zeros(len(ids))
+        for word in asked:
+            documents, weights = lists[word]
+            total[documents] += weights
+        best = np.flatnonzero(total >= max(goal, np.nextafter(0, 1)))
+        if len(best) > ANSWERS:  # all that may be among them once scores are rounded
+            best = best[total[best] >= np.partition(total[best], -ANSWERS)[-ANSWERS] - ROUNDING]
+        rounded = total[best].round(6)
+        first = np.argsort(-rounded, kind="stable")[:ANSWERS]
+        rows.append(np.full(len(first), row))
+        found.append(best[first])
+        scores.append(rounded[first])
+    rows, found = (np.concatenate([np.empty(0, int), *x]).astype(int) for x in (rows, found))
+    return pa.table({"asked": requests["asked"].take(pa.array(rows)),
+                     "id": pa.array(ids[found], postings["id"].type),
+                     "score": np.concatenate([np.empty(0), *scores])})
+
+
 def search(spark: SparkSession, path: str, requests: DataFrame) -> DataFrame:
     """The ten best documents for each request (``request_id`` and ``words``, an array).
 
     Requests for the same words are answered once.  Equal scores go by the smaller id.
     """
     asked = requests.select("request_id", F.sort_array(F.array_distinct("words")).alias("asked"))
-    known = _stored(spark, path, "words")
-    request = Window.partitionBy("asked")
-    reach = (asked.select("asked").distinct().select("asked", F.explode("asked").alias("word"))
-             .withColumn("part", _partition("word")).join(known, ["part", "word"])
-             .withColumn("goal", F.coalesce(F.max("tenth").over(request), F.lit(0.0)) - ROUNDING)
-             .withColumn("all", F.sum("greatest").over(request))
-             # words up to here can't reach the goal, not even together
-             .withColumn("so_far", F.sum("greatest").over(request.orderBy("greatest", "word")))
-             .select("asked", "part", "word", "so_far", "goal",
-                     (F.col("goal") - (F.col("all") - F.col("greatest"))).alias("least")))
+    words_asked = asked.select("asked").distinct().select("asked", F.explode("asked").alias("word"))
+    goals = (words_asked.withColumn("part", _partition("word")).join(_stored(spark, path, "words"), ["part", "word"])
+             .groupBy("asked").agg((F.coalesce(F.max("tenth"), F.lit(0.0)) - ROUNDING).alias("goal")))
     postings = _stored(spark, path, "postings")
-    found = (postings.join(reach.where(F.col("so_far") >= F.col("goal")), ["part", "word"])
-             .where(F.col("weight") >= F.col("least"))
-             .select("asked", "id").distinct())
-    scored = (found.select("asked", "id", F.explode("asked").alias("word"))
-              .withColumn("part", _partition("word"))
-              .join(postings, ["part", "word", "id"])
-              .groupBy("asked", "id").agg(F.round(F.sum("weight"), 6).alias("score")))
+    blocks, shares = -(-postings.count() // BLOCK_ROWS) or 1, -(-goals.count() // BLOCK_REQUESTS) or 1
+    dealt = (goals.withColumn("share", F.pmod(F.xxhash64("asked"), F.lit(shares)))
+             .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<bigint>"))))
+    known = words_asked.select(_partition("word").alias("part"), "word").distinct()
+    held = (postings.where(F.col("id").isNotNull()).join(known, ["part", "word"], "left_semi")
+            .select("word", "id", "weight", F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"),
+                    F.explode(F.sequence(F.lit(0), F.lit(shares - 1)).cast("array<bigint>")).alias("share")))
+    ids = held.schema["id"].dataType.simpleString()
+    scored = (dealt.groupBy("block", "share").cogroup(held.groupBy("block", "share"))
+              .applyInArrow(_best_of_block, f"asked array<string>, id {ids}, score double"))
     order = Window.partitionBy("asked").orderBy(F.desc("score"), "id")
     best = scored.withColumn("position", F.row_number().over(order)).where(F.col("position") <= ANSWERS)
     return asked.join(best, "asked").select("request_id", F.col("position").cast("bigint"), "id", "score")

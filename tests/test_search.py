@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from frames import data_dir, duckdb_result
+from strata.plans.search import index
 from strata.plans.search.index import build_index, game_search_top10, search
 from strata.plans.search.words import search_terms_report, text_words
 from strata.sinks.tables import work_path
@@ -66,6 +68,21 @@ def test_common_words_only_add_to_scores(spark):
     _check(search(spark, path, asked).collect(), _full_scan(texts, requests))
 
 
+def test_only_the_best_of_a_block_leave_it(spark, monkeypatch):
+    texts = {i: ["the"] * (i % 7 + 1) + [f"w{i % 3}"] for i in range(300)}
+    requests = {i: ["the", f"w{i}"] for i in range(4)}
+    postings = pa.table({"word": ["the"] * 300, "id": range(300), "weight": [1.0 + i % 7 for i in range(300)]})
+    best = index._best_of_block(pa.table({"asked": [["the"], ["the", "w9"]], "goal": [0.0, 8.0]}), postings)
+    assert best.to_pydict() == {"asked": [["the"]] * 10, "id": list(range(6, 76, 7)), "score": [7.0] * 10}
+
+    monkeypatch.setattr(index, "BLOCK_ROWS", 100)
+    monkeypatch.setattr(index, "BLOCK_REQUESTS", 2)
+    path = work_path(spark, "test-search")
+    build_index(spark.createDataFrame(list(texts.items()), "id long, words array<string>"), path)
+    asked = spark.createDataFrame(list(requests.items()), "request_id long, words array<string>")
+    _check(search(spark, path, asked).collect(), _full_scan(texts, requests))
+
+
 def test_no_documents(spark):
     path = work_path(spark, "test-search")
     build_index(spark.createDataFrame([(1, [])], "id long, words array<string>"), path)
