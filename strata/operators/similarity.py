@@ -5,7 +5,8 @@ and aggregates), so signatures are computed in the JVM without Python UDFs.
 
 Pipeline for a similarity join at Jaccard threshold ``t``:
 
-1. shingle sets: consecutive ``k``-word sequences of the lower-cased text;
+1. shingle sets: consecutive ``k``-word sequences of the lower-cased text, stored
+   once as 64-bit hashes;
 2. identical sets are grouped first (their pairs are exact answers);
 3. for each distinct set, ``bands * rows`` MinHash values; the set goes to
    one bucket per band keyed by that band's values;
@@ -21,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.sinks.tables import published, work_path
+
 SHINGLE_WORDS = 5
 BANDS = 20
 ROWS_PER_BAND = 5
@@ -60,18 +63,20 @@ def similar_pairs(docs: DataFrame, threshold: float, bands: int = BANDS,
     ``min(xxhash64(seed, shingle))`` aggregates, which compile into
     whole-stage code, with partial aggregation per set.
     """
-    d = docs.where(F.col("shingles").isNotNull() & (F.size("shingles") > 0))
+    # The sets are made once and stored as sorted 64-bit hashes of their shingles:
+    # every later step reads these instead of taking the texts apart again.
+    hashed = F.sort_array(F.array_distinct(F.transform("shingles", lambda s: F.xxhash64(s))))
+    sets = published(docs.select("id", hashed.alias("set")), work_path(docs.sparkSession, "shingles"))
     # Identical sets collapse to one representative, keyed by two
     # independent 64-bit hashes of the sorted set; members of a group pair
     # with each other at Jaccard 1.
-    keyed = d.select("id", F.sort_array("shingles").alias("set"))
-    keyed = keyed.select("id", "set", F.xxhash64("set").alias("k1"),
-                         F.xxhash64(F.lit(-1), "set").alias("k2"))
+    keyed = (sets.where(F.size("set") > 0)
+             .select("id", "set", F.xxhash64("set").alias("k1"), F.xxhash64(F.lit(-1), "set").alias("k2")))
     reps = keyed.groupBy("k1", "k2").agg(F.min("id").alias("rep"), F.first("set").alias("set"))
-    members = keyed.join(reps.select("k1", "k2", "rep"), ["k1", "k2"]).select("id", "rep")
+    members = (keyed.select("id", "k1", "k2").join(reps.select("k1", "k2", "rep"), ["k1", "k2"])
+               .select("id", "rep"))
 
-    # Each shingle text is hashed once; the signature hashes the number again.
-    tokens = reps.select("rep", F.explode(F.transform("set", lambda s: F.xxhash64(s))).alias("sh"))
+    tokens = reps.select("rep", F.explode("set").alias("sh"))
     n = bands * rows
     sig = tokens.groupBy("rep").agg(*[F.min(F.xxhash64(F.lit(i), "sh")).alias(f"h{i}")
                                       for i in range(n)])

@@ -47,6 +47,19 @@ def test_similar_pairs_built_rows(spark):
     assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
 
 
+def test_texts_are_taken_apart_once(spark):
+    taken = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<string>")
+    def shingled(i):
+        taken.add(1)
+        return [f"s{i // 2}-{j}" for j in range(9)]
+
+    docs = spark.range(20).select("id", shingled("id").alias("shingles"))
+    assert {(r.id_a, r.id_b) for r in similar_pairs(docs, 0.8).collect()} == {(i, i + 1) for i in range(0, 20, 2)}
+    assert taken.value == 20
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
 def test_rating_regression_beats_mean(spark, scale):
     games = Catalog(spark, data_dir(scale)).current("games")
