@@ -6,9 +6,10 @@ brought to the driver are the handful of counts of the non-null gate.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.plans.silver.refine import refine
@@ -223,30 +224,56 @@ def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return published(report_from_summaries(summaries), work_path(spark, "quality-report"))
 
 
-def arrival_lag_report(table: str, rows: DataFrame) -> DataFrame:
-    """One row: how many rows of a landing table were re-sent, and how late its rows arrive.
+#: Delays are ranked in spans of this many seconds.
+DELAY_SPAN = 1 << 16
+
+
+def _delay_ranks(delays: DataFrame) -> DataFrame:
+    """Per table the exact delays at each percentage, from ``table_name`` and ``delay`` of every row.
+
+    Rows are counted per delay.  The sums of wide spans of delays then tell how many
+    rows come before each span, so that every span is ranked on its own.
+    """
+    counts = (delays.where(F.col("delay").isNotNull()).groupBy("table_name", "delay")
+              .agg(F.count(F.lit(1)).alias("n")).withColumn("span", F.floor(F.col("delay") / DELAY_SPAN)))
+    in_order = Window.partitionBy("table_name").orderBy("span")
+    spans = (counts.groupBy("table_name", "span").agg(F.sum("n").alias("in_span"))
+             .select("table_name", "span", (F.sum("in_span").over(in_order) - F.col("in_span")).alias("before"),
+                     F.sum("in_span").over(Window.partitionBy("table_name")).alias("total")))
+    within = Window.partitionBy("table_name", "span").orderBy("delay")
+    ranked = (counts.join(spans, ["table_name", "span"])
+              .withColumn("up_to", F.col("before") + F.sum("n").over(within)))
+    return ranked.groupBy("table_name").agg(
+        *[F.min(F.when(F.col("up_to") * 100 >= F.col("total") * p, F.col("delay"))).alias(f"delay_p{p}")
+          for p in (50, 90, 99)],
+        F.max("delay").alias("delay_max"))
+
+
+def arrival_lag_report(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per landing table: how many rows were re-sent, and how late its rows arrive.
 
     The delay runs from creation to the update that was delivered; measurements
     are created when they arrive, so theirs runs from when they were taken.
     """
-    spec = TABLES[table]
-    since = "calculated_at" if "calculated_at" in rows.columns else "created_at"
-    delay = f"updated_at - {since}" if spec.sequence else "CAST(NULL AS BIGINT)"
+    sizes, delays = [], []
+    for table, rows in tables.items():
+        spec, name = TABLES[table], F.lit(table).alias("table_name")
+        sizes.append(rows.agg(F.count(F.lit(1)).alias("delivered_rows"),
+                              F.countDistinct(F.struct(*spec.keys)).alias("ids")).select(name, "*"))
+        if spec.sequence:
+            since = "calculated_at" if "calculated_at" in rows.columns else "created_at"
+            delays.append(rows.select(name, (F.col("updated_at") - F.col(since)).cast("bigint").alias("delay")))
     resent = F.col("delivered_rows") - F.col("ids")
-    return (rows.agg(F.count(F.lit(1)).alias("delivered_rows"),
-                     F.countDistinct(F.struct(*spec.keys)).alias("ids"),
-                     *[F.expr(f"percentile_disc({p / 100}) WITHIN GROUP (ORDER BY {delay})")
-                       .cast("bigint").alias(f"delay_p{p}") for p in (50, 90, 99)],
-                     F.max(F.expr(delay)).alias("delay_max"))
-            .select(F.lit(table).alias("table_name"), "delivered_rows", resent.alias("resent_rows"),
+    return (reduce(DataFrame.unionByName, sizes)
+            .join(_delay_ranks(reduce(DataFrame.unionByName, delays)), "table_name", "left")
+            .select("table_name", "delivered_rows", resent.alias("resent_rows"),
                     F.try_divide(resent, "delivered_rows").alias("resent_share"),
                     "delay_p50", "delay_p90", "delay_p99", "delay_max"))
 
 
 def landing_arrival_lag_report(spark: SparkSession, root: str) -> DataFrame:
     """Arrival delays and re-sent rows of every landing table."""
-    return reduce(DataFrame.unionByName,
-                  [arrival_lag_report(t, read_table(spark, root, t)) for t in TABLES])
+    return arrival_lag_report({t: read_table(spark, root, t) for t in TABLES})
 
 
 def orphan_reference_report(spark: SparkSession, root: str) -> DataFrame:

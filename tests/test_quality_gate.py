@@ -37,3 +37,18 @@ def test_quarantine_splits_the_current_rows(spark):
     assert good.count() + bad.count() == verdict.count() == cat.current("release_dates").count()
     assert bad.where("reject_reason is null").count() == 0 < bad.count()
     assert "release_date_ts" in good.columns
+
+
+def test_delays_are_ranked_in_spans(spark):
+    """No task gets all delays of a table: each ranks those of one span, and few in all."""
+    delays = [(i * i * 37) % 1_000_003 - 500_000 for i in range(997)] + [7] * 40
+    rows = spark.createDataFrame([("a", d) for d in delays] + [("a", None), ("b", 3)], "table_name string, delay long")
+    ranks = quality._delay_ranks(rows)
+    got = {r["table_name"]: tuple(r)[1:] for r in ranks.collect()}
+    exact = sorted(delays)
+    assert got == {"a": (*(exact[-(-len(exact) * p // 100) - 1] for p in (50, 90, 99)), exact[-1]), "b": (3,) * 4}
+
+
+def test_lag_report_keeps_no_list_of_delays(spark):
+    report = quality.landing_arrival_lag_report(spark, data_dir("sf0.001"))
+    assert "percentile" not in report._jdf.queryExecution().toString()
