@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from frames import assert_same_rows, data_dir
+from strata.plans.gold import MART_NAMES, marts
 from strata.plans.pipeline import load_settings, render, table_settings
 from strata.plans.silver.profiles import apply_transformations
 from strata.plans.pipeline import full_refresh, run_step
@@ -24,6 +25,7 @@ from strata.streaming.ingest import distinct_versions, landing_file_stream, \
     read_release_dates, release_dates_upsert_sink
 from strata.streaming.popularity import daily_windows_sink, latest_measurements_sink, \
     read_daily_windows, read_latest_measurements
+from strata.tables import TABLES, read_table
 
 DAY = 86400
 
@@ -218,6 +220,26 @@ def test_scheduled_load_may_run_again(spark):
     assert counts[0] == counts[1] and len(counts[0]) == 34
 
 
+def test_marts_are_rebuilt_only_for_new_silver_rows(spark):
+    root, lake, project = work_path(spark, "landing"), work_path(spark, "test-lake"), f"test_{uuid.uuid4().hex[:8]}"
+    for table in TABLES:
+        rows = read_table(spark, data_dir("sf0.001"), table)
+        (rows.where("id % 2 = 0") if table == "franchises" else rows).write.parquet(f"{root}/{table}.parquet")
+
+    def stamps():
+        full_refresh(spark, root, lake, project=project)
+        return {m: spark.read.parquet(f"{lake}/gold/{m}").agg(F.max("_gold_created_at")).first()[0] for m in MART_NAMES}
+
+    first = stamps()
+    assert stamps() == first
+    (read_table(spark, data_dir("sf0.001"), "franchises").where("id % 2 = 1")
+     .write.mode("append").parquet(f"{root}/franchises.parquet"))
+    third = stamps()
+    assert {m for m in MART_NAMES if third[m] != first[m]} == {"franchise_performance"}
+    assert spark.read.parquet(f"{lake}/gold/franchise_performance").count() == marts.franchise_performance(
+        spark, data_dir("sf0.001")).count()
+
+
 def test_a_mart_may_be_sql_text(spark):
     lake, project = work_path(spark, "test-lake"), f"test_{uuid.uuid4().hex[:8]}"
     spark.createDataFrame([(1, "a"), (2, "a")], "id int, kind string").createOrReplaceTempView("kinds_of_test")
